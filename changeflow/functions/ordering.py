@@ -17,41 +17,61 @@ from pyspark.sql import types as T
 
 
 def _local_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    seen = 0
+    # rows arrive in sort order; number them per group within this partition
+    seen: dict = {}
     for pdf in batches:
-        n = len(pdf)
-        pdf["_idx"] = pd.RangeIndex(seen, seen + n).to_numpy(dtype="int64")
-        seen += n
+        groups = pdf["_grp"]
+        local = groups.groupby(groups, sort=False, dropna=False).cumcount().to_numpy(dtype="int64")
+        start = groups.map(seen).fillna(0).to_numpy(dtype="int64")
+        pdf["_idx"] = start + local
+        for g, n in groups.value_counts(dropna=False).items():
+            seen[g] = seen.get(g, 0) + int(n)
         yield pdf
 
 
-def with_positions(df: DataFrame, order: Sequence[Column], out: str = "position") -> DataFrame:
-    """Adds ``out`` = 1, 2, ... following ``order``; ties keep an arbitrary but
-    fixed order. The result is returned sorted by ``out``.
+def with_positions(
+    df: DataFrame,
+    order: Sequence[Column],
+    out: str = "position",
+    group: str | None = None,
+    start: int = 1,
+    sort_result: bool = True,
+) -> DataFrame:
+    """Adds ``out`` = start, start+1, ... following ``order``, restarting per
+    value of ``group`` when given; ties keep an arbitrary but fixed order.
 
     The indexed rows are checkpointed so that the two passes (partition sizes
     and numbering) see the same partitioning; this needs ``spark.checkpoint.dir``.
     """
+    grp = F.col(group) if group else F.lit(0)
+    keyed = df.withColumn("_grp", grp)
+    sort_cols = ([F.col("_grp")] if group else []) + list(order)
     schema = T.StructType(
-        list(df.schema.fields)
+        list(keyed.schema.fields)
         + [T.StructField("_pid", T.IntegerType()), T.StructField("_idx", T.LongType())]
     )
     indexed = (
-        df.orderBy(*order)
+        keyed.orderBy(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
         .mapInPandas(_local_index, schema)
         .checkpoint(eager=True)
     )
-    sizes = indexed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = indexed.groupBy("_grp", "_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
+        "_grp",
         "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_base"),
+        (F.sum("_n").over(Window.partitionBy("_grp").orderBy("_pid")) - F.col("_n")).alias("_base"),
     )
-    # one row per partition of the sort: bounded by the partition count
-    numbered = indexed.join(F.broadcast(offsets), "_pid").withColumn(
-        out, (F.col("_base") + F.col("_idx") + 1).cast("bigint")
+    # one row per (group, sort partition). Groups are contiguous in the sort, so
+    # this table has at most (groups + partitions) rows; callers group by a
+    # small domain (topic partitions, batch numbers)
+    numbered = indexed.join(F.broadcast(offsets), ["_grp", "_pid"]).withColumn(
+        out, (F.col("_base") + F.col("_idx") + start).cast("bigint")
     )
-    return numbered.drop("_pid", "_idx", "_base").orderBy(out)
+    numbered = numbered.drop("_grp", "_pid", "_idx", "_base")
+    if not sort_result:
+        return numbered
+    return numbered.orderBy(*([F.col(group)] if group else []), out)
 
 
 def top_positions(df: DataFrame, order: Sequence[Column], k: int, out: str = "position") -> DataFrame:
