@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.session import materialize
+
 
 def _local_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     # rows arrive in sort order; number them per group within this partition
@@ -40,8 +42,8 @@ def with_positions(
     """Adds ``out`` = start, start+1, ... following ``order``, restarting per
     value of ``group`` when given; ties keep an arbitrary but fixed order.
 
-    The indexed rows are checkpointed so that the two passes (partition sizes
-    and numbering) see the same partitioning; this needs ``spark.checkpoint.dir``.
+    The indexed rows are written once to the shared folder so that the two
+    passes (partition sizes and numbering) read the same numbering.
     """
     grp = F.col(group) if group else F.lit(0)
     keyed = df.withColumn("_grp", grp)
@@ -50,11 +52,11 @@ def with_positions(
         list(keyed.schema.fields)
         + [T.StructField("_pid", T.IntegerType()), T.StructField("_idx", T.LongType())]
     )
-    indexed = (
+    indexed = materialize(
         keyed.orderBy(*sort_cols)
         .withColumn("_pid", F.spark_partition_id())
-        .mapInPandas(_local_index, schema)
-        .checkpoint(eager=True)
+        .mapInPandas(_local_index, schema),
+        "positions",
     )
     sizes = indexed.groupBy("_grp", "_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

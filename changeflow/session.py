@@ -2,29 +2,41 @@
 
 Streaming checkpoints and tables that cut a long lineage must live on storage
 every executor sees. The cluster names that place in ``spark.checkpoint.dir``;
-jobs read it from the session and never fall back to a machine-local folder.
+jobs read it from the session. Only a single-machine session (``local[...]``
+master) without that setting gets a fresh scratch folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _configured(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and working tables.
 
-    Raises when the session names none: a job must not invent a local one.
+    Uses ``spark.checkpoint.dir`` (and registers it for ``DataFrame.checkpoint``).
+    When it is unset on a local-mode session, names a new scratch folder;
+    on a cluster it raises instead of falling back to a machine-local path.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    found = _configured(spark)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that checkpoint or write working "
-            "tables need a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that checkpoint or write working "
+                "tables need a folder shared by all executors"
+            )
+        found = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(found)
     return found.rstrip("/")
 
 
@@ -33,14 +45,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Sets ``fallback`` as the checkpoint folder only when the session names none."""
-    current = spark.sparkContext.getCheckpointDir() or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
-    if current:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+def materialize(df: DataFrame, job: str, name: str = "part") -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared folder and reads it back.
+
+    Cuts the lineage of a result that later steps read more than once, so an
+    expensive decode runs once and a lost executor does not recompute it.
+    """
+    path = f"{run_dir(df.sparkSession, job)}/{name}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
