@@ -23,10 +23,14 @@ def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_B, bucket)
 
 
+def _cols(order: str | Sequence[str]) -> list[str]:
+    return [order] if isinstance(order, str) else list(order)
+
+
 def with_previous(
     df: DataFrame,
     keys: Sequence[str],
-    order: str,
+    order: str | Sequence[str],
     cols: Sequence[str],
     bucket: Column,
     prefix: str = "prev_",
@@ -38,11 +42,11 @@ def with_previous(
     but consistent order.
     """
     b = _bucketed(df, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(order)
+    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order))
     inner = b.withColumn("_rn", F.row_number().over(w)).withColumns(
         {prefix + c: F.lag(c).over(w) for c in cols}
     )
-    last = b.groupBy(*keys, _B).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_last"))
+    last = b.groupBy(*keys, _B).agg(F.max_by(F.struct(*cols), F.struct(*_cols(order))).alias("_last"))
     wb = Window.partitionBy(*keys).orderBy(_B)
     carry = last.select(*keys, _B, F.lag("_last").over(wb).alias("_carry"))
     joined = inner.join(carry, [*keys, _B], "left")
@@ -53,11 +57,11 @@ def with_previous(
 
 
 def with_prior_max(
-    df: DataFrame, keys: Sequence[str], order: str, col: str, bucket: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, bucket: Column, out: str
 ) -> DataFrame:
     """Adds ``out``: the greatest ``col`` on rows strictly before, per ``keys``."""
     b = _bucketed(df, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
     inner = b.withColumn("_in", F.max(col).over(w))
     per = b.groupBy(*keys, _B).agg(F.max(col).alias("_m"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,11 +71,11 @@ def with_prior_max(
 
 
 def with_running_sum(
-    df: DataFrame, keys: Sequence[str], order: str, col: str, bucket: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: str | Sequence[str], col: str, bucket: Column, out: str
 ) -> DataFrame:
     """Adds ``out``: the sum of ``col`` over rows up to and including this one, per ``keys``."""
     b = _bucketed(df, bucket)
-    w = Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(*keys, _B).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
     inner = b.withColumn("_in", F.sum(col).over(w))
     per = b.groupBy(*keys, _B).agg(F.sum(col).alias("_s"))
     wb = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
 from changeflow.operators import audit
-from changeflow.plans.common import MSG_CTE, full_log, music_log, sql_int, sql_long, sql_str
+from changeflow.plans.common import MSG_CTE, full_log, music_log, sql_env, sql_long, sql_str
 from changeflow.schemas import MUSIC_TOPIC
 from changeflow.session import materialize
 from changeflow.sources.log import publish_log
@@ -93,15 +93,6 @@ _ALL_MSG = """m AS (
 )"""
 
 
-def _env(path: str, kind: str = "str") -> str:
-    """Envelope field under payload, or at the top level when there is no object payload."""
-    f = {"str": sql_str, "int": sql_int, "long": sql_long}[kind]
-    return (
-        f"CASE WHEN json_type(j, '$.payload') = 'OBJECT' THEN {f('j', '$.payload.' + path)} "
-        f"ELSE {f('j', '$.' + path)} END"
-    )
-
-
 def _strict_str(path: str) -> str:
     return f"CASE WHEN json_type(j, '{path}') = 'VARCHAR' THEN json_extract_string(j, '{path}') END"
 
@@ -147,7 +138,7 @@ FROM {_KEYED}
 GROUP BY key, value HAVING COUNT(*) >= 2"""
 
 _TIMED = f"""{MSG_CTE}, t AS (
-  SELECT *, {_env('source.ts_ms', 'long')} AS ms FROM msg
+  SELECT *, {sql_env('source.ts_ms', 'long')} AS ms FROM msg
 ), d AS (
   SELECT *, (epoch_us("timestamp") - ms * 1000) / 1e6 AS delay FROM t WHERE ms IS NOT NULL
 )"""
@@ -161,15 +152,15 @@ FROM d GROUP BY day"""
 
 LATE_RECORD_REPORT_SQL = f"""WITH {_TIMED}
 SELECT partition, "offset",
-       CAST(COALESCE({_env('after.id', 'int')}, {_env('before.id', 'int')}) AS BIGINT) AS id,
-       {_env('op')} AS op, make_timestamp(ms * 1000) AS source_ts, "timestamp" AS record_ts, delay AS delay_s
+       CAST(COALESCE({sql_env('after.id', 'int')}, {sql_env('before.id', 'int')}) AS BIGINT) AS id,
+       {sql_env('op')} AS op, make_timestamp(ms * 1000) AS source_ts, "timestamp" AS record_ts, delay AS delay_s
 FROM d WHERE delay > 3600"""
 
 KEY_ORDER_VIOLATIONS_SQL = f"""WITH {MSG_CTE}, r AS (
   SELECT DISTINCT ON (partition, "offset") partition, "offset",
          {_KEY_ID.replace('kj', 'TRY_CAST(try(decode(key)) AS JSON)')} AS id,
-         {_env('source.lsn', 'long')} AS lsn
-  FROM msg WHERE {_env('source.lsn', 'long')} IS NOT NULL
+         {sql_env('source.lsn', 'long')} AS lsn
+  FROM msg WHERE {sql_env('source.lsn', 'long')} IS NOT NULL
 ), s AS (
   SELECT *, MAX(lsn) OVER (PARTITION BY partition, id ORDER BY "offset"
                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_prior_lsn FROM r
@@ -221,8 +212,8 @@ SELECT CAST(to_timestamp(ms / 1000.0) AS DATE) AS day, genero, COUNT(*) AS plays
 FROM t WHERE ms IS NOT NULL GROUP BY day, genero"""
 
 UPDATE_CHURN_PER_ROW_SQL = f"""WITH {MSG_CTE}, u AS (
-  SELECT DISTINCT CAST({_env('after.id', 'int')} AS BIGINT) AS id, {_env('source.lsn', 'long')} AS lsn
-  FROM msg WHERE {_env('op')} = 'u'
+  SELECT DISTINCT CAST({sql_env('after.id', 'int')} AS BIGINT) AS id, {sql_env('source.lsn', 'long')} AS lsn
+  FROM msg WHERE {sql_env('op')} = 'u'
 ), c AS (
   SELECT id, COUNT(*) AS updates FROM u WHERE id IS NOT NULL AND lsn IS NOT NULL GROUP BY id
 )

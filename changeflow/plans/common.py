@@ -58,6 +58,15 @@ def sql_str(j: str, path: str) -> str:
     return f"json_extract_string({j}, '{path}')"
 
 
+def sql_env(path: str, kind: str = "str", j: str = "j") -> str:
+    """Envelope field under payload, or at the top level when there is no object payload."""
+    f = {"str": sql_str, "int": sql_int, "long": sql_long}[kind]
+    return (
+        f"CASE WHEN json_type({j}, '$.payload') = 'OBJECT' THEN {f(j, '$.payload.' + path)} "
+        f"ELSE {f(j, '$.' + path)} END"
+    )
+
+
 MSG_CTE = f"""msg AS (
   SELECT key, value, topic, partition, "offset", "timestamp",
          CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j
@@ -81,3 +90,18 @@ def plays_cte(source: str = "msg") -> str:
 
 
 PLAYS_CTE = plays_cte()
+
+
+CHANGES_CTE = f"""{MSG_CTE}, e AS (
+  SELECT partition, "offset", {sql_env('op')} AS op, {sql_env('source.lsn', 'long')} AS lsn,
+         {sql_env('source.ts_ms', 'long')} AS ms,
+         {sql_env('after.id', 'int')} AS after_id, {sql_env('before.id', 'int')} AS before_id,
+         {sql_env('after.usuario')} AS usuario, {sql_env('after.nome')} AS nome,
+         {sql_env('after.artista')} AS artista, {sql_env('after.duracao', 'int')} AS duracao,
+         {sql_env('after.genero')} AS genero
+  FROM msg
+), chg AS (
+  SELECT partition, "offset", CAST(CASE WHEN op = 'd' THEN before_id ELSE after_id END AS BIGINT) AS id,
+         op, lsn, ms, usuario, nome, artista, duracao, genero
+  FROM e WHERE op IN ('r', 'c', 'u', 'd')
+)"""

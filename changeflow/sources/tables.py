@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.schemas import ROW_FIELDS
 
@@ -27,3 +29,30 @@ def read_table(
     reader = spark.read.format(fmt).options(**(options or {}))
     df = reader.load() if fmt == "jdbc" else reader.load(path)
     return df.select(*columns) if columns else df
+
+
+def upsert_rows(batch: DataFrame, target: str, keys, partition_col: str) -> None:
+    """Writes ``batch`` into the Parquet table at ``target``, replacing stored rows
+    with the same ``keys``; only the ``partition_col`` partitions the batch
+    touches are rewritten (dynamic partition overwrite). Applying the same
+    batch twice leaves the same table.
+    """
+    spark = batch.sparkSession
+    try:
+        current = spark.read.parquet(target)
+    except AnalysisException:  # first write: no table yet
+        current = None
+    rows = batch
+    if current is not None:
+        # distinct partition values of one batch: bounded by the batch's key range
+        touched = batch.select(partition_col).distinct()
+        stored = current.join(F.broadcast(touched), partition_col, "left_semi").join(
+            batch.select(*keys), list(keys), "left_anti"
+        )
+        rows = batch.unionByName(stored.select(*batch.columns))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col)
+        .parquet(target)
+    )
