@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
 from changeflow.operators import plays
-from changeflow.plans.common import PLAYS_CTE, music_log, plays_cte, table
+from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, plays_cte, sql_int, sql_str, table
 
 # --- decode path -------------------------------------------------------------
 
@@ -161,3 +161,12 @@ GENRE_COUNTS_CURRENT_SQL = "SELECT genero, COUNT(*) AS rows FROM music GROUP BY
 
 USER_DURATIONS_CURRENT_SQL = """SELECT usuario, CAST(SUM(duracao) AS BIGINT) AS total_duration,
        COUNT(*) AS rows FROM music GROUP BY usuario"""
+
+ENVELOPE_PARSE_SQL = f"""WITH {MSG_CTE}
+SELECT partition, "offset",
+       CASE WHEN json_type(j, '$.payload.after') = 'OBJECT' THEN struct_pack(
+         id := {sql_int('j', '$.payload.after.id')}, usuario := {sql_str('j', '$.payload.after.usuario')},
+         nome := {sql_str('j', '$.payload.after.nome')}, artista := {sql_str('j', '$.payload.after.artista')},
+         duracao := {sql_int('j', '$.payload.after.duracao')}, genero := {sql_str('j', '$.payload.after.genero')})
+       END AS after
+FROM msg"""

@@ -14,6 +14,8 @@ CASES = [
     (pv.user_genre_durations, pv.USER_GENRE_DURATIONS_SQL),
     (pv.artist_listener_counts, pv.ARTIST_LISTENER_COUNTS_SQL),
     (pv.after_image, pv.AFTER_IMAGE_SQL),
+    (pv.envelope_parse, pv.ENVELOPE_PARSE_SQL),
+    (pv.value_decode, pv.VALUE_DECODE_SQL),
     (pv.play_stats_final, pv.PLAY_STATS_FINAL_SQL),
     (pv.exactly_once_play_stats, pv.EXACTLY_ONCE_PLAY_STATS_SQL),
     (pv.genre_counts_current, pv.GENRE_COUNTS_CURRENT_SQL),
