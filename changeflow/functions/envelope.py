@@ -95,6 +95,27 @@ def value_text(value: str | Column = "value") -> Column:
     return F.try_validate_utf8(c.cast("string"))
 
 
+def _envelope_schema(fields: Mapping[str, str], unwrapped: bool, wrapped_flag: str | None) -> T.StructType:
+    paths = {f"payload.{p}": ENVELOPE_TYPES[p] for p in fields.values()}
+    if unwrapped:
+        paths.update({p: ENVELOPE_TYPES[p] for p in fields.values()})
+    if wrapped_flag and not fields:
+        paths["payload.op"] = T.StringType()
+    return schema_for(paths)
+
+
+def _fields_of(parsed: Column, fields: Mapping[str, str], unwrapped: bool, wrapped_flag: str | None) -> dict[str, Column]:
+    payload = parsed.getField("payload")
+    wrapped = payload.isNotNull()
+    out: dict[str, Column] = {}
+    for name, path in fields.items():
+        inner = _get(payload, path)
+        out[name] = F.when(wrapped, inner).otherwise(_get(parsed, path)) if unwrapped else inner
+    if wrapped_flag:
+        out[wrapped_flag] = F.coalesce(wrapped, F.lit(False))
+    return out
+
+
 def envelope_columns(
     fields: Mapping[str, str],
     value: str | Column = "value",
@@ -109,22 +130,26 @@ def envelope_columns(
     without an object ``payload`` is read as a bare envelope; otherwise such a
     value gives nulls. ``wrapped_flag`` names an extra boolean column telling
     whether the value is an object with an object ``payload``.
+
+    Use ``with_envelope`` when several fields are read: it parses once per row.
     """
-    paths = {f"payload.{p}": ENVELOPE_TYPES[p] for p in fields.values()}
-    if unwrapped:
-        paths.update({p: ENVELOPE_TYPES[p] for p in fields.values()})
-    if wrapped_flag and not fields:
-        paths["payload.op"] = T.StringType()
-    parsed = F.from_json(value_text(value), schema_for(paths))
-    payload = parsed.getField("payload")
-    wrapped = payload.isNotNull()
-    out: dict[str, Column] = {}
-    for name, path in fields.items():
-        inner = _get(payload, path)
-        out[name] = F.when(wrapped, inner).otherwise(_get(parsed, path)) if unwrapped else inner
-    if wrapped_flag:
-        out[wrapped_flag] = F.coalesce(wrapped, F.lit(False))
-    return out
+    parsed = F.from_json(value_text(value), _envelope_schema(fields, unwrapped, wrapped_flag))
+    return _fields_of(parsed, fields, unwrapped, wrapped_flag)
+
+
+_PARSED = "_envelope"
+
+
+def add_once(df: DataFrame, cols: Mapping[str, Column]) -> DataFrame:
+    """Adds derived columns so that each is computed once per row.
+
+    The columns come out of a one-row generator (``inline``). Spark does not
+    push a filter on a generator's output below the generator, so a later
+    ``where`` on these columns cannot copy their (costly) expressions into a
+    filter next to the scan, where they would be evaluated again.
+    """
+    row = F.struct(*[c.alias(n) for n, c in cols.items()])
+    return df.select(*[F.col(c) for c in df.columns if c not in cols], F.inline(F.array(row)))
 
 
 def with_envelope(
@@ -135,9 +160,16 @@ def with_envelope(
     unwrapped: bool = True,
     wrapped_flag: str | None = None,
 ) -> DataFrame:
-    """Adds the selected envelope fields of ``value`` as columns."""
-    cols = envelope_columns(fields, value, unwrapped=unwrapped, wrapped_flag=wrapped_flag)
-    return df.withColumns(cols)
+    """Adds the selected envelope fields of ``value`` as columns.
+
+    The value is parsed once into a struct column; the fields are read from
+    it in a second projection, so branches that pick the wrapped or the bare
+    form never parse the text again.
+    """
+    schema = _envelope_schema(fields, unwrapped, wrapped_flag)
+    staged = df.withColumn(_PARSED, F.from_json(value_text(value), schema))
+    cols = _fields_of(F.col(_PARSED), fields, unwrapped, wrapped_flag)
+    return add_once(staged, cols).drop(_PARSED)
 
 
 def key_id(key: str | Column = "key") -> Column:

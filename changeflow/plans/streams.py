@@ -34,7 +34,8 @@ DEDUP_HORIZON = "7 days"
 def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC, options=None) -> DataFrame:
     """The landed topic as a stream: the folder is watched for log files."""
     opts = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
-    return read_change_stream(spark, base, topic, options=opts)
+    slots = spark.sparkContext.defaultParallelism
+    return read_change_stream(spark, base, topic, options=opts, min_partitions=slots)
 
 
 # --- the three play views -----------------------------------------------------------

@@ -20,6 +20,20 @@ def _topic_filter(df: DataFrame, topic: str | None) -> DataFrame:
     return df if topic is None else df.where(F.col("topic") == topic)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan with fewer splits than the session has task slots.
+
+    Decoding JSON costs far more than reading it, and a landed log in a few
+    large row groups scans as a few tasks. Such a scan is redistributed round
+    robin over the default parallelism; a large log already has more splits
+    than slots and is left as it is (no shuffle).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def read_change_log(
     spark: SparkSession,
     path: str | None = None,
@@ -45,7 +59,7 @@ def read_change_log(
         )
         return df.select(*LOG_COLUMNS)
     df = spark.read.options(**(options or {})).format(fmt).load(path)
-    return _topic_filter(df.select(*LOG_COLUMNS), topic)
+    return spread(_topic_filter(df.select(*LOG_COLUMNS), topic))
 
 
 def read_change_stream(
@@ -56,21 +70,28 @@ def read_change_stream(
     fmt: str = "parquet",
     starting: str = "earliest",
     options: Mapping[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribes to a topic from ``starting`` and delivers its records without end.
 
     With ``fmt="kafka"`` this is Spark's Kafka source; otherwise a file stream
     over landed log files, which picks up new files as they arrive. Rate limits
     (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``) pass through ``options``.
+    ``min_partitions`` splits each batch into at least that many tasks before
+    decoding: Kafka splits offset ranges without a shuffle; a file stream is
+    redistributed round robin.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {}))
         if topic is not None:
             reader = reader.option("subscribe", topic)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         df = reader.option("startingOffsets", starting).load()
         return df.select(*LOG_COLUMNS)
     df = spark.readStream.schema(LOG_SCHEMA).options(**(options or {})).format(fmt).load(path)
-    return _topic_filter(df.select(*LOG_COLUMNS), topic)
+    df = _topic_filter(df.select(*LOG_COLUMNS), topic)
+    return df.repartition(min_partitions) if min_partitions else df
 
 
 def publish_log(
