@@ -95,3 +95,23 @@ COLLECTION_LATEST_VALUES_SQL = f"""WITH t AS (
 SELECT shape, group_value, CASE WHEN shape <> 'user' THEN plays END AS plays,
        CASE WHEN shape = 'user' THEN total_duration END AS total_duration, _id
 FROM r WHERE rn = 1"""
+
+
+def document_dump(spark: SparkSession, base: str) -> DataFrame:
+    """Every document of the collection as one line of JSON text (one pass, no polling)."""
+    return coll.render_lines(_docs(spark, base))
+
+
+def collection_poll(spark: SparkSession, base: str) -> DataFrame:
+    """The reader in polling mode: a 10-second trigger over the collection, run
+    until the documents present now are shown, then stopped."""
+    work = run_dir(spark, "collection_poll")
+    store = CollectionStore(table_path(base, "analytics"))
+    query = watch_collection(spark, store, f"{work}/lines", f"{work}/checkpoint", every="10 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    lines = spark.read.text(f"{work}/lines").withColumnRenamed("value", "line")
+    oid = F.try_variant_get(F.try_parse_json("line"), "$._id.$oid", "string")
+    return lines.select(oid.alias("_id"), "line")

@@ -100,3 +100,13 @@ LOG_VERIFICATION_JOB_SQL = f"""WITH {_LATEST}, signed AS (
 SELECT id, usuario, nome, artista, duracao, genero,
        CASE WHEN d > 0 THEN 'missing' ELSE 'extra' END AS status, CAST(ABS(d) AS BIGINT) AS n
 FROM d"""
+
+
+def log_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the table missing from the log's state, and rows of the log's state
+    not in the table, with how many times more often they appear on that side."""
+    logged = hist.present_rows(hist.latest_changes(hist.decoded_changes(music_log(spark, base))))
+    return hist.reconcile(table(spark, base, "music", ROW_FIELDS), logged, ROW_FIELDS)
+
+
+LOG_RECONCILE_SQL = LOG_VERIFICATION_JOB_SQL

@@ -24,7 +24,7 @@ from changeflow.session import run_dir
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
 from changeflow.sources.tables import upsert_rows
-from changeflow.streaming.views import View, print_batch, run_to_end, run_views
+from changeflow.streaming.views import View, print_batch, run_to_end, run_views, to_console
 
 PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
 # How late (in record time) a repeated record may arrive and still be recognised.
@@ -373,3 +373,97 @@ SELECT partition, "offset", "timestamp" AS record_ts,
 FROM msg"""
 
 DISTINCT_USERS_EXACT_SQL = f"WITH {PLAYS_CTE} SELECT genero, COUNT(DISTINCT usuario) AS users FROM plays GROUP BY genero"
+
+
+# --- single views and the console sink --------------------------------------------------
+
+
+def keep_latest(results: str):
+    """A batch callback that keeps a complete-mode view's latest full result."""
+
+    def for_view(view: View):
+        def keep(df: DataFrame, epoch: int) -> None:
+            out = with_positions(df, plays.ranking_order()) if view.name == "artist_ranking" else df
+            out.write.mode("overwrite").parquet(f"{results}/{view.name}")
+
+        return keep
+
+    return for_view
+
+
+def _complete_view(spark: SparkSession, base: str, name: str) -> DataFrame:
+    work = run_dir(spark, name + "_complete")
+    views = [v for v in play_views(topic_stream(spark, base)) if v.name == name]
+    run_views(views, keep_latest(f"{work}/results"), f"{work}/checkpoints")
+    return spark.read.parquet(f"{work}/results/{name}")
+
+
+def genre_counts_complete(spark: SparkSession, base: str) -> DataFrame:
+    """The genre view maintained in complete mode: every genre after each batch."""
+    return _complete_view(spark, base, "genre_counts").select("genero", "plays")
+
+
+def user_durations_complete(spark: SparkSession, base: str) -> DataFrame:
+    """The user view maintained in complete mode."""
+    return _complete_view(spark, base, "user_durations").select("usuario", "total_duration")
+
+
+def artist_ranking_complete(spark: SparkSession, base: str) -> DataFrame:
+    """The artist ranking maintained in complete mode and ranked after each batch."""
+    return _complete_view(spark, base, "artist_ranking").select("position", "artista", "plays").orderBy("position")
+
+
+def multi_view_fanout(spark: SparkSession, base: str) -> DataFrame:
+    """The three views fed from one source; their final results tagged by view."""
+    work = run_dir(spark, "multi_view_fanout")
+    run_views(play_views(topic_stream(spark, base)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
+    return _long_views(spark, f"{work}/results")
+
+
+def replay_rebuild(spark: SparkSession, base: str) -> DataFrame:
+    """Two launches without a kept checkpoint: each rebuilds the totals from the
+    start of the log, so the second launch's totals equal the first's."""
+    for _ in range(2):
+        work = run_dir(spark, "replay_rebuild")
+        run_views(play_views(topic_stream(spark, base)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
+    return _long_views(spark, f"{work}/results")
+
+
+def console_sink(spark: SparkSession, base: str) -> DataFrame:
+    """The three views through Spark's console sink (untruncated, 20 rows shown).
+
+    Returns, per view and batch, the number of result rows the sink received,
+    read from each query's progress reports.
+    """
+    work = run_dir(spark, "console_sink")
+    rows = []
+    for view in play_views(topic_stream(spark, base)):
+        frame = view.frame.orderBy(*view.print_order) if view.print_order else view.frame
+        query = run_to_end(to_console(frame, "complete", checkpoint=f"{work}/{view.name}"))
+        for p in query.recentProgress:
+            if p["numInputRows"] or p["sink"]["numOutputRows"] > 0:
+                rows.append((view.name, int(p["batchId"]), int(p["sink"]["numOutputRows"])))
+    return spark.createDataFrame(rows, "view string, epoch bigint, output_rows bigint")
+
+
+def collection_append(spark: SparkSession, base: str) -> DataFrame:
+    """The documents the three views append to the collection: ``_id``, writer
+    ``query``, batch ``epoch`` and the document text."""
+    work = run_dir(spark, "collection_append")
+    store = CollectionStore(f"{work}/collection")
+    run_collection_views(spark, topic_stream(spark, base), store, f"{work}/checkpoints")
+    return spark.read.parquet(f"{work}/collection").select("_id", "query", "epoch", "doc")
+
+
+GENRE_COUNTS_COMPLETE_SQL = f"WITH {PLAYS_CTE} SELECT genero, COUNT(*) AS plays FROM plays GROUP BY genero"
+
+USER_DURATIONS_COMPLETE_SQL = (
+    f"WITH {PLAYS_CTE} SELECT usuario, CAST(SUM(duracao) AS BIGINT) AS total_duration FROM plays GROUP BY usuario"
+)
+
+ARTIST_RANKING_COMPLETE_SQL = f"""WITH {PLAYS_CTE}, c AS (SELECT artista, COUNT(*) AS plays FROM plays GROUP BY artista)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY plays DESC, artista ASC NULLS LAST) AS BIGINT) AS position, artista, plays
+FROM c"""
+
+MULTI_VIEW_FANOUT_SQL = PLAY_STATS_FINAL_SQL
+REPLAY_REBUILD_SQL = PLAY_STATS_FINAL_SQL
