@@ -99,10 +99,10 @@ def bulk_load(spark: SparkSession, incoming: DataFrame, table: DataFrame) -> Dat
     ``request_id, id, usuario, nome, artista, duracao, genero, reason``, with
     ``reason`` null for accepted rows and ``id``/``duracao`` null for rejected ones.
     """
+    # the earliest arrival of each request; among equal arrival times the
+    # smallest row (nulls first), so the choice is repeatable
     cols = ["received_at", "id", *TEXT_FIELDS, "duracao"]
-    kept = incoming.groupBy("request_id").agg(
-        F.min_by(F.struct(*cols), F.col("received_at")).alias("r")
-    ).select("request_id", "r.*")
+    kept = incoming.groupBy("request_id").agg(F.min(F.struct(*cols)).alias("r")).select("request_id", "r.*")
     # only explicitly given ids are looked up: the table's id column is probed
     # with a semi join against them (small at run time, so AQE can broadcast it)
     given = kept.where(F.col("id").isNotNull()).select("id").distinct()

@@ -63,7 +63,9 @@ SERIAL_INSERT_SQL = """SELECT (SELECT MAX(id) FROM music) + ROW_NUMBER() OVER (O
 FROM incoming_plays WHERE id IS NULL"""
 
 PLAY_BULK_LOAD_JOB_SQL = f"""WITH k AS (
-  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY received_at) AS rn FROM incoming_plays)
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY request_id ORDER BY received_at, id NULLS FIRST,
+    usuario NULLS FIRST, nome NULLS FIRST, artista NULLS FIRST, genero NULLS FIRST, duracao NULLS FIRST) AS rn
+    FROM incoming_plays)
   WHERE rn = 1
 ), i AS (SELECT *, {_TRIM} AS t FROM k),
 rep AS (SELECT id, true AS rep FROM k WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1),
