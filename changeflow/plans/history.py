@@ -11,7 +11,7 @@ from changeflow.plans.common import CHANGES_CTE, music_log, table
 from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS
 from changeflow.session import materialize, run_dir
 from changeflow.sources.log import read_change_stream
-from changeflow.streaming.views import run_to_end
+from changeflow.streaming.views import many_keys_partitions, run_to_end
 
 DEFAULT_AS_OF = datetime(2026, 4, 10, tzinfo=timezone.utc)
 
@@ -47,7 +47,7 @@ def log_table_merge_job(spark: SparkSession, base: str, target: str | None = Non
         stream.writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(spark, df, target))
         .option("checkpointLocation", f"{work}/checkpoint")
     )
-    run_to_end(query)
+    run_to_end(query, spark, many_keys_partitions(spark))
     return hist.read_state(spark, target)
 
 

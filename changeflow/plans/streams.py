@@ -24,7 +24,15 @@ from changeflow.session import run_dir
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
 from changeflow.sources.tables import upsert_rows
-from changeflow.streaming.views import View, print_batch, run_to_end, run_views, to_console
+from changeflow.streaming.views import (
+    View,
+    few_keys_partitions,
+    many_keys_partitions,
+    print_batch,
+    run_to_end,
+    run_views,
+    to_console,
+)
 
 PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
 # How late (in record time) a repeated record may arrive and still be recognised.
@@ -43,11 +51,13 @@ def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC
 
 def play_views(stream: DataFrame, modes=("complete", "complete", "complete")) -> list[View]:
     """The reference job's three views over one decoded stream of play rows."""
+    spark = stream.sparkSession
     rows = env.play_rows(stream, PLAY_FIELDS)
+    few, many = few_keys_partitions(spark), many_keys_partitions(spark)
     return [
-        View("genre_counts", plays.genre_counts(rows), modes[0]),
-        View("user_durations", plays.user_durations(rows), modes[1]),
-        View("artist_ranking", plays.artist_counts(rows), modes[2], plays.ranking_order()),
+        View("genre_counts", plays.genre_counts(rows), modes[0], state_partitions=few),
+        View("user_durations", plays.user_durations(rows), modes[1], state_partitions=many),
+        View("artist_ranking", plays.artist_counts(rows), modes[2], plays.ranking_order(), state_partitions=many),
     ]
 
 
@@ -171,11 +181,13 @@ def artist_ranking_history(spark: SparkSession, base: str) -> DataFrame:
 # --- raw and decoded record streams --------------------------------------------------
 
 
-def land_stream(stream: DataFrame, path: str, checkpoint: str, finite: bool = True, trigger=None):
+def land_stream(
+    stream: DataFrame, path: str, checkpoint: str, finite: bool = True, trigger=None, partitions: int | None = None
+):
     """Appends a stream to a Parquet table; the file sink commits each batch once."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if finite:
-        return run_to_end(writer)
+        return run_to_end(writer, stream.sparkSession, partitions)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
@@ -201,7 +213,10 @@ def dedup_records(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
     """Lands each distinct log record once, whatever the redelivery."""
     work = run_dir(spark, "stream_dedup_messages")
-    land_stream(dedup_records(topic_stream(spark, base, None)), f"{work}/records", f"{work}/checkpoint")
+    land_stream(
+        dedup_records(topic_stream(spark, base, None)), f"{work}/records", f"{work}/checkpoint",
+        partitions=many_keys_partitions(spark),
+    )
     return spark.read.parquet(f"{work}/records").select(*LOG_COLUMNS)
 
 
@@ -259,7 +274,11 @@ def hourly_genre_plays_stream(spark: SparkSession, base: str) -> DataFrame:
         dated = df.withColumn("day", F.to_date(F.col("window_start")))
         upsert_rows(dated, target, ["window_start", "genero"], "day")
 
-    run_to_end(rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint"))
+    run_to_end(
+        rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint"),
+        spark,
+        few_keys_partitions(spark),
+    )
     return spark.read.parquet(target).select("window_start", "genero", "plays")
 
 
@@ -297,7 +316,11 @@ def approx_distinct_users_stream(spark: SparkSession, base: str, lg_k: int = 14)
             f"{work}/estimates"
         )
 
-    run_to_end(sketches.writeStream.outputMode("complete").foreachBatch(keep).option("checkpointLocation", f"{work}/checkpoint"))
+    run_to_end(
+        sketches.writeStream.outputMode("complete").foreachBatch(keep).option("checkpointLocation", f"{work}/checkpoint"),
+        spark,
+        few_keys_partitions(spark),
+    )
     return spark.read.parquet(f"{work}/estimates")
 
 
@@ -439,7 +462,7 @@ def console_sink(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     for view in play_views(topic_stream(spark, base)):
         frame = view.frame.orderBy(*view.print_order) if view.print_order else view.frame
-        query = run_to_end(to_console(frame, "complete", checkpoint=f"{work}/{view.name}"))
+        query = run_to_end(to_console(frame, "complete", checkpoint=f"{work}/{view.name}"), spark, view.state_partitions)
         for p in query.recentProgress:
             if p["numInputRows"] or p["sink"]["numOutputRows"] > 0:
                 rows.append((view.name, int(p["batchId"]), int(p["sink"]["numOutputRows"])))

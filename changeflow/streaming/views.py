@@ -10,10 +10,11 @@ of the log.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -27,11 +28,47 @@ class View:
     mode: str = "complete"
     # how to order rows when printing (the console shows the first rows only)
     print_order: tuple = ()
+    # partitions of the view's state; fixed in the checkpoint at the first start
+    state_partitions: int | None = None
 
 
-def run_to_end(writer: DataStreamWriter) -> StreamingQuery:
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Starts streaming queries with ``n`` state partitions.
+
+    A query copies the session's settings when it starts and keeps the
+    partition count of its state in the checkpoint, so the session's own
+    value is restored right after the start.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def few_keys_partitions(spark: SparkSession, cap: int = 32) -> int:
+    """State partitions for views with few keys (genres, hours): the task slots, at most ``cap``."""
+    return max(1, min(spark.sparkContext.defaultParallelism, cap))
+
+
+def many_keys_partitions(spark: SparkSession) -> int:
+    """State partitions for views keyed by users, artists or records: the task slots."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
+def run_to_end(writer: DataStreamWriter, spark: SparkSession | None = None, partitions: int | None = None) -> StreamingQuery:
     """Processes everything available now in rate-limited batches, then stops."""
-    query = writer.trigger(availableNow=True).start()
+    if spark is None:
+        query = writer.trigger(availableNow=True).start()
+    else:
+        with state_partitions(spark, partitions):
+            query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
@@ -74,7 +111,8 @@ def start_view(
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**trigger) if trigger else writer
-    return writer.start()
+    with state_partitions(view.frame.sparkSession, view.state_partitions):
+        return writer.start()
 
 
 def run_views(
