@@ -275,7 +275,7 @@ def connect_value_schema(topic: str) -> str:
         '{"type":"string","optional":false,"field":"table"},'
         '{"type":"int64","optional":true,"field":"txId"},'
         '{"type":"int64","optional":true,"field":"lsn"}],'
-        '"optional":false,"name":"io.debezium.connector.postgresql.Source","field":"source"}'
+        '"optional":false,"name":"postgresql.Source","field":"source"}'
     )
     return (
         '{"type":"struct","fields":['

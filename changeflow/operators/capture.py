@@ -125,7 +125,7 @@ def encode_messages(
     after = F.when(F.col("op").isin("r", "c", "u"), env.row_struct())
     before = F.when(F.col("op") == "d", env.key_only_struct(idc))
     source = F.struct(
-        F.lit("2.7.4.Final").alias("version"),
+        F.lit("changeflow").alias("version"),
         F.lit("postgresql").alias("connector"),
         F.lit(TOPIC_PREFIX).alias("name"),
         F.lit(None).cast("bigint").alias("ts_ms"),

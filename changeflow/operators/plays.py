@@ -55,7 +55,7 @@ def artist_ranking(rows: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def artist_ranking_sorted(rows: DataFrame) -> DataFrame:
-    """The reference view as a stream can maintain it: counts sorted by plays."""
+    """The artist view as a stream maintains it: counts sorted by plays."""
     return artist_counts(rows).orderBy(*ranking_order())
 
 

@@ -85,7 +85,7 @@ def update_churn_per_row(spark: SparkSession, base: str, k: int = 100) -> DataFr
     return ranked.select(F.col("rank").cast("int"), "id", "updates").orderBy("rank")
 
 
-# --- reference statements (DuckDB) ---------------------------------------------
+# --- SQL statements of the results (DuckDB) ---------------------------------------
 
 _ALL_MSG = """m AS (
   SELECT *, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j

@@ -1,4 +1,4 @@
-"""Loading the project's tables from a folder, and SQL shared by the reference statements.
+"""Loading the project's tables from a folder, and SQL shared by the result statements.
 
 A plan function takes ``(spark, base)`` where ``base`` is a folder holding one
 Parquet table per name (``change_log.parquet``, ``music.parquet``, ...).
@@ -32,7 +32,7 @@ def table(spark: SparkSession, base: str, name: str, columns=None) -> DataFrame:
     return df.select(*columns) if columns else df
 
 
-# --- SQL building blocks for the reference statements (DuckDB dialect) -------
+# --- SQL building blocks for statements of each query's result (DuckDB dialect) ---
 # Play rows: the reader's decode of payload.after. Strings keep another JSON
 # value's text; INT fields accept only integer tokens that fit 32 bits.
 

@@ -50,7 +50,7 @@ def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC
 
 
 def play_views(stream: DataFrame, modes=("complete", "complete", "complete")) -> list[View]:
-    """The reference job's three views over one decoded stream of play rows."""
+    """The live job's three views over one decoded stream of play rows."""
     spark = stream.sparkSession
     rows = env.play_rows(stream, PLAY_FIELDS)
     few, many = few_keys_partitions(spark), many_keys_partitions(spark)
@@ -324,7 +324,7 @@ def approx_distinct_users_stream(spark: SparkSession, base: str, lg_k: int = 14)
     return spark.read.parquet(f"{work}/estimates")
 
 
-# --- reference statements (DuckDB) of the final results of one run over the table ---
+# --- SQL statements (DuckDB) of the final results of one run over the table ---
 
 CHANGE_STREAM_SCAN_SQL = f"SELECT * FROM change_log WHERE topic = '{MUSIC_TOPIC}'"
 
