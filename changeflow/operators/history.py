@@ -14,11 +14,10 @@ not of the whole table.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
-from changeflow.functions.sequence import with_previous, with_running_sum
 from changeflow.schemas import VALUE_FIELDS
 
 CHANGE_OPS = ("r", "c", "u", "d")
@@ -84,23 +83,51 @@ def state_as_of(changes: DataFrame, as_of_ms: int) -> DataFrame:
 
 
 def version_history(changes: DataFrame, bucket: int = LSN_BUCKET) -> DataFrame:
-    """One row per r/c/u change with its version number and validity interval."""
-    ch = changes.where(F.col("lsn").isNotNull() & F.col("id").isNotNull()).dropDuplicates(["id", "lsn"])
-    ch = ch.withColumn("neg_lsn", -F.col("lsn"))
-    nxt = with_previous(
-        ch, ["id"], "neg_lsn", ["ms", "op"], F.floor(F.col("neg_lsn") / F.lit(bucket)), prefix="next_"
+    """One row per r/c/u change with its version number and validity interval.
+
+    One window pass per (id, lsn bucket) drops repeats of an (id, lsn), finds
+    each change's successor and counts versions; a per-bucket table (one row
+    per id and bucket) carries the successor and the count across bucket
+    borders. A row changed very often is spread over many buckets.
+    """
+    ch = (
+        changes.where(F.col("lsn").isNotNull() & F.col("id").isNotNull())
+        .select("id", "lsn", "offset", "op", "ms", *VALUE_FIELDS)
+        .withColumn("_b", F.floor(F.col("lsn") / F.lit(bucket)))
+    )
+    w = Window.partitionBy("id", "_b").orderBy("lsn", "offset")
+    # repeats of one (id, lsn) are neighbours in this order: keep the first
+    ch = ch.withColumn("_prev_lsn", F.lag("lsn").over(w))
+    ch = ch.where(F.col("_prev_lsn").isNull() | (F.col("_prev_lsn") != F.col("lsn")))
+    ch = ch.withColumn("_v", (F.col("op") != "d").cast("long")).withColumns(
+        {
+            "_next_lsn": F.lead("lsn").over(w),
+            "next_ms": F.lead("ms").over(w),
+            "next_op": F.lead("op").over(w),
+            "_run": F.sum("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    per = ch.groupBy("id", "_b").agg(
+        F.min_by(F.struct("ms", "op"), "lsn").alias("_first"), F.sum("_v").alias("_nv")
     )
-    nxt = nxt.withColumn("is_version", (F.col("op") != "d").cast("long"))
-    counted = with_running_sum(
-        nxt, ["id"], "lsn", "is_version", F.floor(F.col("lsn") / F.lit(bucket)), "version"
+    wb = Window.partitionBy("id").orderBy("_b")
+    carry = per.select(
+        "id",
+        "_b",
+        F.lead("_first").over(wb).alias("_after"),
+        F.coalesce(F.sum("_nv").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
     )
-    return counted.where(F.col("op") != "d").select(
+    out = ch.join(carry, ["id", "_b"])
+    last = F.col("_next_lsn").isNull()
+    next_ms = F.when(last, F.col("_after.ms")).otherwise(F.col("next_ms"))
+    next_op = F.when(last, F.col("_after.op")).otherwise(F.col("next_op"))
+    return out.where(F.col("op") != "d").select(
         F.col("id").cast("bigint").alias("id"),
-        F.col("version").cast("int").alias("version"),
+        (F.col("_run") + F.col("_before")).cast("int").alias("version"),
         "op",
         F.timestamp_millis("ms").alias("valid_from"),
-        F.timestamp_millis("next_ms").alias("valid_to"),
-        F.coalesce(F.col("next_op") == "d", F.lit(False)).alias("deleted"),
+        F.timestamp_millis(next_ms).alias("valid_to"),
+        F.coalesce(next_op == "d", F.lit(False)).alias("deleted"),
         *VALUE_FIELDS,
     )
 

@@ -54,3 +54,33 @@ def test_bucketed_scans_match_windows(spark, rows):
     got = with_running_sum(got, ["key"], "pos", "x", bucket, "run")
     cols = ["key", "pos", "prev_v", "prior", "run"]
     assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
+def test_version_history_small_buckets(spark, small):
+    from changeflow.operators import history as hist
+    from changeflow.plans.common import music_log
+    from tests.conftest import rows_of
+
+    changes = hist.decoded_changes(music_log(spark, small)).cache()
+    assert sorted(rows_of(hist.version_history(changes, bucket=997)), key=str) == sorted(
+        rows_of(hist.version_history(changes, bucket=1 << 40)), key=str
+    )
+
+
+def test_sessions_small_buckets(spark):
+    from changeflow.operators.sessions import sessions
+    from tests.conftest import rows_of
+
+    rnd = random.Random(3)
+    # made-up plays: one busy user and a few others, gaps around the 30-minute limit
+    data = []
+    for u in ["busy"] * 400 + [f"u{i}" for i in range(60)]:
+        data.append((u, rnd.randrange(0, 10 * 86400000), rnd.randrange(10**6), rnd.choice([None, 120, 200])))
+    for u, base in (("edge", 0),):
+        for k in range(5):
+            data.append((u, base + k * 1800000, k, 100))  # exactly 30 minutes apart: one session
+    df = spark.createDataFrame(data, "usuario string, ms long, seq long, duracao int")
+    hourly = rows_of(sessions(df, bucket_ms=3600000))
+    daily = rows_of(sessions(df))
+    assert sorted(hourly, key=str) == sorted(daily, key=str)
+    assert [r for r in daily if r[0] == "edge"][0][3] == 5
