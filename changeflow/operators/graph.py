@@ -68,27 +68,29 @@ def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
             .groupBy("a")
             .agg(F.min("ul").alias("m"))
             .join(a_lab, "a", "right")
-            .select(F.col("a").alias("name"), F.least("al", F.coalesce("m", "al")).alias("al"))
+            .select(
+                F.col("a").alias("name"),
+                F.least("al", F.coalesce("m", "al")).alias("label"),
+                (F.coalesce("m", "al") < F.col("al")).alias("changed"),
+            )
         )
         u_new = (
-            edges.join(a_new.withColumnRenamed("name", "a"), "a")
+            edges.join(a_new.select(F.col("name").alias("a"), F.col("label").alias("al")), "a")
             .groupBy("u")
             .agg(F.min("al").alias("m"))
             .join(u_lab, "u", "right")
-            .select(F.col("u").alias("name"), F.least("ul", F.coalesce("m", "ul")).alias("label"))
+            .select(
+                F.col("u").alias("name"),
+                F.least("ul", F.coalesce("m", "ul")).alias("label"),
+                (F.coalesce("m", "ul") < F.col("ul")).alias("changed"),
+            )
         )
-        updated = u_new.select(F.lit("user").alias("node_type"), "name", "label").unionByName(
-            a_new.select(F.lit("artist").alias("node_type"), "name", F.col("al").alias("label"))
+        updated = u_new.select(F.lit("user").alias("node_type"), "name", "label", "changed").unionByName(
+            a_new.select(F.lit("artist").alias("node_type"), "name", "label", "changed")
         )
         updated = materialize(updated, "components", f"labels-{step}")
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), ["node_type", "name"])
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        changed = updated.where(F.col("changed")).limit(1).count()
+        labels = updated.drop("changed")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))

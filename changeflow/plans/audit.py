@@ -9,8 +9,7 @@ from changeflow.functions import envelope as env
 from changeflow.operators import audit
 from changeflow.plans.common import MSG_CTE, full_log, music_log, sql_env, sql_long, sql_str
 from changeflow.schemas import MUSIC_TOPIC
-from changeflow.session import materialize
-from changeflow.sources.log import publish_log
+from changeflow.session import run_dir
 
 
 def change_op_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -43,18 +42,22 @@ def key_order_violations(spark: SparkSession, base: str) -> DataFrame:
     return audit.order_violations(music_log(spark, base))
 
 
-def malformed_message_quarantine(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+def malformed_message_quarantine(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Sets aside messages that fail envelope validation, with the reason.
 
-    The failing rows are written to a quarantine table (``quarantine`` or a
-    fresh folder under the shared folder); passing rows are left in the log.
+    One validation pass writes every record once, split by outcome:
+    ``outcome=quarantine`` holds failing rows with their reason and
+    ``outcome=passed`` the other records unchanged, for later jobs to read.
+    Returns the quarantined rows.
     """
+    target = target or f"{run_dir(spark, 'malformed_message_quarantine')}/checked"
     checked = audit.quarantine_reasons(music_log(spark, base))
-    failing = checked.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    if quarantine is None:
-        return materialize(failing, "malformed_message_quarantine", "quarantine")
-    publish_log(failing, quarantine)
-    return spark.read.parquet(quarantine)
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantine")
+    written = checked.withColumn("outcome", outcome)
+    written.write.partitionBy("outcome").parquet(target)
+    # the written schema, so a run with no failing (or no) rows still reads back
+    back = spark.read.schema(written.schema).parquet(target)
+    return back.where(F.col("outcome") == "quarantine").select("partition", "offset", "value", "reason")
 
 
 def genre_trend_daily(spark: SparkSession, base: str) -> DataFrame:
