@@ -150,12 +150,15 @@ _PAIR_SCHEMA = T.StructType(
 )
 # users handled per chunk when counting shared users inside one block pair
 _USER_CHUNK = 4096
+# left-side artists counted together: bounds the count matrix to SUB_BLOCK x block
+SUB_BLOCK = 2000
 
 
-def _best(names_a, names_b, sizes_a, sizes_b, counts, same: bool, k: int) -> list[tuple]:
+def _best(names_a, names_b, sizes_a, sizes_b, counts, k: int, skip_diagonal_at: int | None = None) -> list[tuple]:
+    """Top-``k`` partners per row of ``counts``: Jaccard desc, shared desc, name asc."""
     ia, ib = np.nonzero(counts)
-    if same:
-        keep = ia != ib
+    if skip_diagonal_at is not None:
+        keep = ia + skip_diagonal_at != ib
         ia, ib = ia[keep], ib[keep]
     if len(ia) == 0:
         return []
@@ -168,12 +171,34 @@ def _best(names_a, names_b, sizes_a, sizes_b, counts, same: bool, k: int) -> lis
     rank = np.arange(len(ia)) - np.repeat(first, np.diff(np.r_[first, len(ia)]))
     sel = rank < k
     return [
-        (names_a[i], names_b[j], int(s), float(x))
-        for i, j, s, x in zip(ia[sel], ib[sel], c[sel], jac[sel])
+        (names_a[i], names_b[j], int(n), float(x))
+        for i, j, n, x in zip(ia[sel], ib[sel], c[sel], jac[sel])
     ]
 
 
-def _block_pair(k: int):
+def _shared_counts(lu, la, ru, ra, n_users: int, n_left: int, n_right: int) -> np.ndarray:
+    """Shared-user counts between left and right artists from (user, artist) pairs
+    sorted by user; users are taken in chunks to bound the pair arrays."""
+    counts = np.zeros((n_left, n_right), dtype=np.int32)
+    for start in range(0, n_users, _USER_CHUNK):
+        stop = start + _USER_CHUNK
+        l0, l1 = np.searchsorted(lu, [start, stop])
+        r0, r1 = np.searchsorted(ru, [start, stop])
+        cu, ca = lu[l0:l1], la[l0:l1]
+        du, da = ru[r0:r1], ra[r0:r1]
+        rstart = np.searchsorted(du, cu, side="left")
+        reps = np.searchsorted(du, cu, side="right") - rstart
+        total = int(reps.sum())
+        if total == 0:
+            continue
+        left_idx = np.repeat(ca, reps)
+        offs = np.repeat(rstart - np.r_[0, np.cumsum(reps)[:-1]], reps) + np.arange(total)
+        flat = np.bincount(left_idx * n_right + da[offs], minlength=counts.size)
+        counts += flat.reshape(counts.shape).astype(np.int32)
+    return counts
+
+
+def _block_pair(k: int, sub_block: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         left = pdf[pdf["side"] == "L"]
         right = pdf[pdf["side"] == "R"]
@@ -182,50 +207,48 @@ def _block_pair(k: int):
             right = left
         la, lnames = pd.factorize(left["a"], sort=False)
         ra, rnames = pd.factorize(right["a"], sort=False)
+        lnames, rnames = list(lnames), list(rnames)
         lsize = left.groupby("a")["la"].first().reindex(lnames).to_numpy(dtype=np.float64)
         rsize = right.groupby("a")["la"].first().reindex(rnames).to_numpy(dtype=np.float64)
-        users = pd.Index(left["u"]).intersection(pd.Index(right["u"]))
-        counts = np.zeros((len(lnames), len(rnames)), dtype=np.int32)
+        users = pd.Index(pd.unique(left["u"])).intersection(pd.Index(pd.unique(right["u"])))
+        out: list[tuple] = []
         if len(users):
-            lu = pd.Index(users).get_indexer(left["u"])
-            ru = pd.Index(users).get_indexer(right["u"])
+            lu = users.get_indexer(left["u"])
+            ru = users.get_indexer(right["u"])
             lmask, rmask = lu >= 0, ru >= 0
             lu, la_, ru, ra_ = lu[lmask], la[lmask], ru[rmask], ra[rmask]
-            lo, ro = np.argsort(lu, kind="stable"), np.argsort(ru, kind="stable")
-            lu, la_, ru, ra_ = lu[lo], la_[lo], ru[ro], ra_[ro]
-            for start in range(0, len(users), _USER_CHUNK):
-                stop = start + _USER_CHUNK
-                l0, l1 = np.searchsorted(lu, [start, stop])
-                r0, r1 = np.searchsorted(ru, [start, stop])
-                cu, ca = lu[l0:l1], la_[l0:l1]
-                du, da = ru[r0:r1], ra_[r0:r1]
-                rstart = np.searchsorted(du, cu, side="left")
-                rend = np.searchsorted(du, cu, side="right")
-                reps = rend - rstart
-                if reps.sum() == 0:
-                    continue
-                left_idx = np.repeat(ca, reps)
-                offs = np.repeat(rstart - np.r_[0, np.cumsum(reps)[:-1]], reps) + np.arange(reps.sum())
-                right_idx = da[offs]
-                flat = np.bincount(left_idx * len(rnames) + right_idx, minlength=counts.size)
-                counts += flat.reshape(counts.shape).astype(np.int32)
-        out = _best(list(lnames), list(rnames), lsize, rsize, counts, same, k)
-        if not same:
-            out += _best(list(rnames), list(lnames), rsize, lsize, counts.T.copy(), False, k)
+            ro = np.argsort(ru, kind="stable")
+            ru, ra_ = ru[ro], ra_[ro]
+            for s0 in range(0, len(lnames), sub_block):
+                s1 = min(s0 + sub_block, len(lnames))
+                sel = (la_ >= s0) & (la_ < s1)
+                su, sa = lu[sel], la_[sel] - s0
+                so = np.argsort(su, kind="stable")
+                counts = _shared_counts(su[so], sa[so], ru, ra_, len(users), s1 - s0, len(rnames))
+                out += _best(lnames[s0:s1], rnames, lsize[s0:s1], rsize, counts, k, s0 if same else None)
+                if not same:
+                    out += _best(rnames, lnames[s0:s1], rsize, lsize[s0:s1], counts.T.copy(), k)
         return pd.DataFrame(out, columns=["artista", "other", "shared", "jaccard"])
 
     return run
 
 
-def jaccard_neighbours(table: DataFrame, k: int = 10, block: int = 2000) -> DataFrame:
+def jaccard_neighbours(
+    table: DataFrame, k: int = 10, min_block: int = 2000, max_blocks: int = 32, sub_block: int = SUB_BLOCK
+) -> DataFrame:
     """For each artist, the ``k`` artists whose listener sets overlap most.
 
     Order: Jaccard descending, shared users descending, name ascending.
+    Artists are cut into at most ``max_blocks`` blocks (of at least
+    ``min_block`` artists), so each edge is copied to at most ``max_blocks``
+    block pairs; inside a pair, counting runs over sub-blocks of the left
+    side so the count matrix stays ``sub_block`` by block size.
     """
-    edges = play_edges(table)
+    edges = materialize(play_edges(table), "jaccard_neighbours", "edges")
     sizes = edges.groupBy("a").agg(F.count(F.lit(1)).alias("la"))
     indexed = with_positions(sizes, [F.col("a").asc()], out="idx", start=0, sort_result=False)
-    n_artists = sizes.count()
+    n_artists = indexed.count()
+    block = max(min_block, -(-n_artists // max_blocks))
     n_blocks = max(1, -(-n_artists // block))
     blocks = indexed.select("a", "la", (F.col("idx") / F.lit(block)).cast("int").alias("b"))
     tagged = edges.join(blocks, "a")
@@ -240,7 +263,7 @@ def jaccard_neighbours(table: DataFrame, k: int = 10, block: int = 2000) -> Data
         F.when(F.col("b") <= F.col("q"), "L").otherwise("R").alias("side"),
     )
     spread = spread.where(~((F.col("side") == "R") & (F.col("P") == F.col("Q"))))
-    candidates = spread.groupBy("P", "Q").applyInPandas(_block_pair(k), _PAIR_SCHEMA)
+    candidates = spread.groupBy("P", "Q").applyInPandas(_block_pair(k, sub_block), _PAIR_SCHEMA)
     w = Window.partitionBy("artista").orderBy(
         F.col("jaccard").desc(), F.col("shared").desc(), F.col("other").asc()
     )
