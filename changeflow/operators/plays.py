@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.ordering import top_positions, with_positions
 
-VIEWS = ("genre", "user", "artist")
-
-
 def genre_counts(rows: DataFrame) -> DataFrame:
     """Events per genre: ``genero, plays``."""
     return rows.groupBy("genero").agg(F.count(F.lit(1)).alias("plays"))

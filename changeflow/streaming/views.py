@@ -15,7 +15,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
@@ -149,7 +148,3 @@ def run_views(
             raise RuntimeError(f"view {q.name} failed: {q.exception()}")
     return queries
 
-
-def tag(df: DataFrame, epoch: int, query: str) -> DataFrame:
-    """Adds the writer's ``query`` name and batch number ``epoch``."""
-    return df.withColumns({"query": F.lit(query), "epoch": F.lit(epoch).cast("bigint")})
