@@ -76,7 +76,8 @@ def _publish(spark: SparkSession, base: str, partitions: int, job: str) -> DataF
     after = table(spark, base, "music", ROW_FIELDS)
     events = cap.capture_messages(before, after)
     events = cap.include_tables(cap.route_topics(events), ("music",))
-    positioned = cap.assign_log_positions(cap.encode_messages(events), partitions)
+    # positions are assigned on the narrow events; encoding is a projection after it
+    positioned = cap.encode_messages(cap.assign_log_positions(events, partitions))
     target = f"{run_dir(spark, job)}/log"
     publish_log(cap.log_records(positioned), target)
     return read_change_log(spark, target, MUSIC_TOPIC)
