@@ -49,10 +49,16 @@ def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC
 # --- the three play views -----------------------------------------------------------
 
 
-def play_views(stream: DataFrame, modes=("complete", "complete", "complete")) -> list[View]:
-    """The live job's three views over one decoded stream of play rows."""
+def play_views(stream: DataFrame, modes=("complete", "complete", "complete"), decoded: bool = False) -> list[View]:
+    """The live job's three views over one stream of change records.
+
+    ``decoded=True`` takes a stream of the typed change table written by
+    ``log_decode_landing_job`` (its after-image columns follow the same
+    decode rules), so a large log is parsed once for all views instead of
+    once per view.
+    """
     spark = stream.sparkSession
-    rows = env.play_rows(stream, PLAY_FIELDS)
+    rows = stream.select(*PLAY_FIELDS) if decoded else env.play_rows(stream, PLAY_FIELDS)
     few, many = few_keys_partitions(spark), many_keys_partitions(spark)
     return [
         View("genre_counts", plays.genre_counts(rows), modes[0], state_partitions=few),
@@ -84,14 +90,16 @@ def publish_to_collection(store: CollectionStore):
     return for_view
 
 
-def print_and_keep(results: str, num_rows: int = 20, truncate: bool = False):
+def print_and_keep(results: str | None, num_rows: int = 20, truncate: bool = False):
     """A batch callback that prints a complete-mode view like the console sink
-    (top rows only reach the driver) and keeps its latest full result."""
+    (top rows only reach the driver) and, when ``results`` is given, keeps its
+    latest full result there (a rewrite of the view per batch)."""
 
     def for_view(view: View):
         def show(df: DataFrame, epoch: int) -> None:
             print_batch(view.name, df, epoch, view.print_order, num_rows, truncate)
-            df.write.mode("overwrite").parquet(f"{results}/{view.name}")
+            if results:
+                df.write.mode("overwrite").parquet(f"{results}/{view.name}")
 
         return show
 
@@ -116,16 +124,21 @@ def _long_views(spark: SparkSession, results: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
-def play_stats_console_job(spark: SparkSession, base: str, checkpoint_root: str | None = None) -> DataFrame:
+def play_stats_console_job(
+    spark: SparkSession, base: str, checkpoint_root: str | None = None, finite: bool = True
+) -> DataFrame | None:
     """The live job: three complete-mode views from one stream, printed each batch.
 
     Without ``checkpoint_root`` a launch rebuilds totals from the start of the
-    log. Returns each view's final totals.
+    log. With ``finite`` the views process what the topic holds now and the
+    final totals of each view are returned; otherwise they run until one of
+    them stops or fails (the others are then stopped) and only print.
     """
     work = run_dir(spark, "play_stats_console_job")
     views = play_views(topic_stream(spark, base))
-    run_views(views, print_and_keep(f"{work}/results"), checkpoint_root or f"{work}/checkpoints")
-    return _long_views(spark, f"{work}/results")
+    results = f"{work}/results" if finite else None
+    run_views(views, print_and_keep(results), checkpoint_root or f"{work}/checkpoints", finite=finite)
+    return _long_views(spark, results) if finite else None
 
 
 def run_collection_views(spark: SparkSession, stream: DataFrame, store: CollectionStore, checkpoints: str, names=None):

@@ -128,3 +128,15 @@ def test_distinct_users_estimate(spark, medium):
             assert est[g] == n
         else:
             assert abs(est[g] - n) <= 0.05 * n
+
+
+def test_views_over_typed_table(spark, small):
+    landed = streams.log_decode_landing_job(spark, small)
+    path = tempfile.mkdtemp(prefix="run-")
+    landed.write.mode("overwrite").parquet(os.path.join(path, "typed"))
+    typed_stream = spark.readStream.schema(landed.schema).parquet(os.path.join(path, "typed"))
+    work = tempfile.mkdtemp(prefix="run-")
+    views = streams.play_views(typed_stream, decoded=True)
+    streams.run_views(views, streams.keep_latest(os.path.join(work, "results")), os.path.join(work, "cp"))
+    got = rows_of(streams._long_views(spark, os.path.join(work, "results")))
+    assert_same_rows(got, sql_rows(small, play_views.PLAY_STATS_FINAL_SQL))
