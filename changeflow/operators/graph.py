@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.ordering import with_positions
-from changeflow.session import materialize
+from changeflow.session import bucketed, materialize
 
 DAMPING = 0.85
 
@@ -49,7 +49,10 @@ def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
     its smallest node name. Each step gives every node the smallest label among
     itself and its neighbours; it stops when no label changes.
     """
-    edges = materialize(play_edges(table), "components", "edges")
+    plays = materialize(play_edges(table), "components", "edges")
+    # each step joins the edges by user and by artist: bucketed once both ways
+    by_user = bucketed(plays, "components", "edges_by_user", ["u"])
+    by_artist = bucketed(plays, "components", "edges_by_artist", ["a"])
     users = table.where(F.col("usuario").isNotNull()).select(F.col("usuario").alias("name")).distinct()
     artists = table.where(F.col("artista").isNotNull()).select(F.col("artista").alias("name")).distinct()
     nodes = users.select(F.lit("user").alias("node_type"), "name").unionByName(
@@ -64,7 +67,7 @@ def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
         a_lab = labels.where(F.col("node_type") == "artist").select(F.col("name").alias("a"), F.col("label").alias("al"))
         # artists take the smallest label of their users, then users of their artists
         a_new = (
-            edges.join(u_lab, "u")
+            by_user.join(u_lab, "u")
             .groupBy("a")
             .agg(F.min("ul").alias("m"))
             .join(a_lab, "a", "right")
@@ -75,7 +78,7 @@ def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
             )
         )
         u_new = (
-            edges.join(a_new.select(F.col("name").alias("a"), F.col("label").alias("al")), "a")
+            by_artist.join(a_new.select(F.col("name").alias("a"), F.col("label").alias("al")), "a")
             .groupBy("u")
             .agg(F.min("al").alias("m"))
             .join(u_lab, "u", "right")
@@ -109,21 +112,31 @@ def pagerank(table: DataFrame, steps: int = 20, damping: float = DAMPING) -> Dat
     W(a) = sum over u in L(a) of (|A(u)| - 1), and the weighted in-flow of b is
     sum over u in L(b) of S(u) - |L(b)| r(b) / W(b), where S(u) = sum over
     a in A(u) of r(a) / W(a). Artists with W = 0 spread their rank evenly.
+
+    Such an artist's users play no other artist, so it receives no in-flow:
+    each step gives every one of the n_d of them (1 - d)/N + d D/N, and the
+    mass D they hold follows D' = n_d ((1 - d) + d D) / N without a job.
     """
-    edges = materialize(play_edges(table), "pagerank", "edges")
-    deg_u = edges.groupBy("u").agg(F.count(F.lit(1)).alias("du"))
-    weights = (
-        edges.join(deg_u, "u")
-        .groupBy("a")
-        .agg(F.sum(F.col("du") - 1).alias("W"), F.count(F.lit(1)).alias("La"))
+    # the edges are read every step, keyed by artist and by user: written once
+    # in both bucketings, so the steps shuffle only per-artist and per-user sums
+    plays = materialize(play_edges(table), "pagerank", "edges")
+    by_artist = bucketed(plays, "pagerank", "edges_by_artist", ["a"])
+    by_user = bucketed(plays, "pagerank", "edges_by_user", ["u"])
+    deg_u = by_user.groupBy("u").agg(F.count(F.lit(1)).alias("du"))
+    weights = bucketed(
+        by_user.join(deg_u, "u").groupBy("a").agg(F.sum(F.col("du") - 1).alias("W"), F.count(F.lit(1)).alias("La")),
+        "pagerank",
+        "weights",
+        ["a"],
     )
     n = weights.count()
-    ranks = materialize(weights.withColumn("r", F.lit(1.0 / n)), "pagerank", "ranks-0")
+    n_dangling = weights.where(F.col("W") == 0).count()
+    dangling = n_dangling / n
+    ranks = weights.withColumn("r", F.lit(1.0 / n))
     for step in range(1, steps + 1):
         share = ranks.where(F.col("W") > 0).select("a", (F.col("r") / F.col("W")).alias("x"))
-        s_u = edges.join(share, "a").groupBy("u").agg(F.sum("x").alias("s"))
-        inflow = edges.join(s_u, "u").groupBy("a").agg(F.sum("s").alias("t"))
-        dangling = ranks.where(F.col("W") == 0).agg(F.sum("r")).first()[0] or 0.0
+        s_u = by_artist.join(share, "a").groupBy("u").agg(F.sum("x").alias("s"))
+        inflow = by_user.join(s_u, "u").groupBy("a").agg(F.sum("s").alias("t"))
         own = F.when(F.col("W") > 0, F.col("La") * F.col("r") / F.col("W")).otherwise(F.lit(0.0))
         new = ranks.join(inflow, "a", "left").select(
             "a",
@@ -134,7 +147,9 @@ def pagerank(table: DataFrame, steps: int = 20, damping: float = DAMPING) -> Dat
                 + F.lit(damping) * (F.coalesce("t", F.lit(0.0)) - own + F.lit(dangling / n))
             ).alias("r"),
         )
-        ranks = materialize(new, "pagerank", f"ranks-{step}")
+        # one written step keeps the plan of the next step short
+        ranks = bucketed(new, "pagerank", f"ranks_{step}", ["a"])
+        dangling = n_dangling * ((1 - damping) + damping * dangling) / n
     return ranks.select(F.col("a").alias("artista"), F.col("r").alias("pagerank"))
 
 

@@ -54,3 +54,20 @@ def materialize(df: DataFrame, job: str, name: str = "part") -> DataFrame:
     path = f"{run_dir(df.sparkSession, job)}/{name}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def bucketed(df: DataFrame, job: str, name: str, cols: list[str], buckets: int | None = None) -> DataFrame:
+    """Writes ``df`` once as a table bucketed (and sorted) by ``cols`` under the
+    shared folder and returns it.
+
+    Joins and aggregations on ``cols`` against another side hash-partitioned
+    into the same number of partitions then read the table without shuffling
+    it, which is what iterative jobs over a large, fixed input want. The
+    bucket count defaults to the session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{run_dir(spark, job)}/{name}"
+    table = f"{job}_{name}_{uuid.uuid4().hex[:12]}"
+    df.write.bucketBy(n, *cols).sortBy(*cols).option("path", path).saveAsTable(table)
+    return spark.table(table)
