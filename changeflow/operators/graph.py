@@ -28,6 +28,17 @@ from changeflow.functions.ordering import with_positions
 from changeflow.session import bucketed, materialize
 
 DAMPING = 0.85
+# Above this many edges, iterative jobs bucket the edges by user and by artist;
+# below it the step joins broadcast their small sides and bucketing only costs.
+BUCKET_EDGES = 10_000_000
+
+
+def _edge_tables(table: DataFrame, job: str, bucket_edges: int) -> tuple[DataFrame, DataFrame, bool]:
+    """The distinct edges written once, as (keyed by user, keyed by artist, bucketed?)."""
+    plays = materialize(play_edges(table), job, "edges")
+    if plays.count() <= bucket_edges:
+        return plays, plays, False
+    return bucketed(plays, job, "edges_by_user", ["u"]), bucketed(plays, job, "edges_by_artist", ["a"]), True
 
 
 def play_edges(table: DataFrame, user: str = "usuario", artist: str = "artista") -> DataFrame:
@@ -42,17 +53,15 @@ def play_edges(table: DataFrame, user: str = "usuario", artist: str = "artista")
 # --- connected components ------------------------------------------------------------
 
 
-def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
+def components(table: DataFrame, max_steps: int = 100, bucket_edges: int = BUCKET_EDGES) -> DataFrame:
     """Connected groups of users and artists: ``node_type, name, component, component_size``.
 
     Node names are ``'u:'+user`` and ``'a:'+artist``; a component is named by
     its smallest node name. Each step gives every node the smallest label among
     itself and its neighbours; it stops when no label changes.
     """
-    plays = materialize(play_edges(table), "components", "edges")
-    # each step joins the edges by user and by artist: bucketed once both ways
-    by_user = bucketed(plays, "components", "edges_by_user", ["u"])
-    by_artist = bucketed(plays, "components", "edges_by_artist", ["a"])
+    # each step joins the edges by user and by artist: large edge sets are bucketed both ways
+    by_user, by_artist, _ = _edge_tables(table, "components", bucket_edges)
     users = table.where(F.col("usuario").isNotNull()).select(F.col("usuario").alias("name")).distinct()
     artists = table.where(F.col("artista").isNotNull()).select(F.col("artista").alias("name")).distinct()
     nodes = users.select(F.lit("user").alias("node_type"), "name").unionByName(
@@ -105,7 +114,9 @@ def components(table: DataFrame, max_steps: int = 100) -> DataFrame:
 # --- PageRank on the co-listening graph ----------------------------------------------------
 
 
-def pagerank(table: DataFrame, steps: int = 20, damping: float = DAMPING) -> DataFrame:
+def pagerank(
+    table: DataFrame, steps: int = 20, damping: float = DAMPING, bucket_edges: int = BUCKET_EDGES
+) -> DataFrame:
     """PageRank of artists linked by shared users (weight = number of shared users).
 
     With A(u) the artists of user u and L(a) the users of artist a:
@@ -117,17 +128,18 @@ def pagerank(table: DataFrame, steps: int = 20, damping: float = DAMPING) -> Dat
     each step gives every one of the n_d of them (1 - d)/N + d D/N, and the
     mass D they hold follows D' = n_d ((1 - d) + d D) / N without a job.
     """
-    # the edges are read every step, keyed by artist and by user: written once
-    # in both bucketings, so the steps shuffle only per-artist and per-user sums
-    plays = materialize(play_edges(table), "pagerank", "edges")
-    by_artist = bucketed(plays, "pagerank", "edges_by_artist", ["a"])
-    by_user = bucketed(plays, "pagerank", "edges_by_user", ["u"])
+    # the edges are read every step, keyed by artist and by user; a large edge
+    # set is written in both bucketings (and the ranks bucketed by artist), so
+    # the steps shuffle only per-artist and per-user sums
+    by_user, by_artist, large = _edge_tables(table, "pagerank", bucket_edges)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return bucketed(df, "pagerank", name, ["a"]) if large else materialize(df, "pagerank", name)
+
     deg_u = by_user.groupBy("u").agg(F.count(F.lit(1)).alias("du"))
-    weights = bucketed(
+    weights = keep(
         by_user.join(deg_u, "u").groupBy("a").agg(F.sum(F.col("du") - 1).alias("W"), F.count(F.lit(1)).alias("La")),
-        "pagerank",
         "weights",
-        ["a"],
     )
     n = weights.count()
     n_dangling = weights.where(F.col("W") == 0).count()
@@ -148,7 +160,7 @@ def pagerank(table: DataFrame, steps: int = 20, damping: float = DAMPING) -> Dat
             ).alias("r"),
         )
         # one written step keeps the plan of the next step short
-        ranks = bucketed(new, "pagerank", f"ranks_{step}", ["a"])
+        ranks = keep(new, f"ranks_{step}")
         dangling = n_dangling * ((1 - damping) + damping * dangling) / n
     return ranks.select(F.col("a").alias("artista"), F.col("r").alias("pagerank"))
 

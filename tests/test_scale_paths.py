@@ -94,3 +94,14 @@ def test_jaccard_many_blocks(spark, medium):
     one = rows_of(graph.jaccard_neighbours(music))
     many = rows_of(graph.jaccard_neighbours(music, min_block=40, max_blocks=32, sub_block=17))
     assert sorted(many) == sorted(one)
+
+
+def test_graph_bucketed_edges(spark, small):
+    from changeflow.operators import graph
+    from tests.conftest import rows_of
+
+    music = spark.read.parquet(f"{small}/music.parquet").select("usuario", "artista")
+    plain = {r.artista: r.pagerank for r in graph.pagerank(music, steps=5).collect()}
+    buck = {r.artista: r.pagerank for r in graph.pagerank(music, steps=5, bucket_edges=0).collect()}
+    assert plain.keys() == buck.keys() and all(abs(plain[a] - buck[a]) < 1e-12 for a in plain)
+    assert sorted(rows_of(graph.components(music, bucket_edges=0))) == sorted(rows_of(graph.components(music)))
