@@ -183,8 +183,9 @@ def merge_changes(
         latest = latest_changes(both.drop("bucket")).select(*STATE_COLUMNS).withColumn(
             "bucket", _bucket(buckets)
         )
+    # one task per touched bucket: each merge leaves one file per bucket
     (
-        latest.sortWithinPartitions("bucket")
+        latest.repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
