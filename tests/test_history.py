@@ -34,6 +34,7 @@ def test_merge_in_increments_equals_one_run(spark, small):
         hist.merge_changes(spark, changes.where((F.col("offset") >= lo) & (F.col("offset") < hi)), target, buckets=4)
     once = hist.present_rows(hist.latest_changes(changes))
     assert_same_rows(rows_of(hist.read_state(spark, target)), rows_of(once))
+    changes.unpersist()
 
 
 def test_reconcile_counts_surplus(spark):

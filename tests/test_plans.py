@@ -10,6 +10,8 @@ from changeflow.plans import history, play_views
 
 
 def _plan(df) -> str:
+    # plans read from a cached copy when another test cached the same frame
+    df.sparkSession.catalog.clearCache()
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")

@@ -65,6 +65,7 @@ def test_version_history_small_buckets(spark, small):
     assert sorted(rows_of(hist.version_history(changes, bucket=997)), key=str) == sorted(
         rows_of(hist.version_history(changes, bucket=1 << 40)), key=str
     )
+    changes.unpersist()
 
 
 def test_sessions_small_buckets(spark):
