@@ -79,16 +79,16 @@ c AS (
     {_DUR_INT} AS dur
   FROM i LEFT JOIN rep ON i.id = rep.id
 ), given AS (SELECT id FROM c WHERE reason IS NULL AND id IS NOT NULL),
-todo AS (
+to_number AS (
   SELECT *, ROW_NUMBER() OVER (ORDER BY received_at, request_id) AS k FROM c WHERE reason IS NULL AND id IS NULL
 ), free AS (
   SELECT s AS id, ROW_NUMBER() OVER (ORDER BY s) AS k
   FROM generate_series((SELECT MAX(id) FROM music) + 1,
-                       (SELECT MAX(id) FROM music) + (SELECT COUNT(*) FROM todo) + (SELECT COUNT(*) FROM given)) AS g(s)
+                       (SELECT MAX(id) FROM music) + (SELECT COUNT(*) FROM to_number) + (SELECT COUNT(*) FROM given)) AS g(s)
   WHERE s NOT IN (SELECT id FROM given)
 )
 SELECT request_id, id, usuario, nome, artista, dur AS duracao, genero, reason FROM c WHERE reason IS NULL AND id IS NOT NULL
 UNION ALL
-SELECT t.request_id, f.id, t.usuario, t.nome, t.artista, t.dur, t.genero, t.reason FROM todo t JOIN free f USING (k)
+SELECT t.request_id, f.id, t.usuario, t.nome, t.artista, t.dur, t.genero, t.reason FROM to_number t JOIN free f USING (k)
 UNION ALL
 SELECT request_id, NULL, usuario, nome, artista, NULL, genero, reason FROM c WHERE reason IS NOT NULL"""
