@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
 from changeflow.operators import plays
-from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, plays_cte, sql_int, sql_str, table
+from changeflow.functions.ordering import with_positions
+from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, plays_cte, sql_int, sql_long, sql_str, table
 
 # --- decode path -------------------------------------------------------------
 
@@ -170,3 +171,27 @@ SELECT partition, "offset",
          duracao := {sql_int('j', '$.payload.after.duracao')}, genero := {sql_str('j', '$.payload.after.genero')})
        END AS after
 FROM msg"""
+
+
+def artist_ranking_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """The artist ranking per UTC day of commit time (wrapped envelopes with a
+    numeric ``source.ts_ms``), positions restarting each day."""
+    log = env.with_envelope(
+        music_log(spark, base), {"ms": "source.ts_ms", "artista": "after.artista"}, unwrapped=False
+    )
+    dated = log.where(F.col("ms").isNotNull()).select(
+        F.date_from_unix_date(F.floor(F.col("ms") / F.lit(86400000)).cast("int")).alias("day"), "artista"
+    )
+    counts = dated.groupBy("day", "artista").agg(F.count(F.lit(1)).alias("plays"))
+    ranked = with_positions(counts, plays.ranking_order(), group="day")
+    return ranked.select("day", "position", "artista", "plays")
+
+
+ARTIST_RANKING_BY_DAY_SQL = f"""WITH {MSG_CTE}, t AS (
+  SELECT {sql_long('j', '$.payload.source.ts_ms')} AS ms, {sql_str('j', '$.payload.after.artista')} AS artista FROM msg
+), c AS (
+  SELECT CAST(to_timestamp(ms / 1000.0) AS DATE) AS day, artista, COUNT(*) AS plays FROM t WHERE ms IS NOT NULL GROUP BY day, artista
+)
+SELECT day, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY plays DESC, artista ASC NULLS LAST) AS BIGINT) AS position,
+       artista, plays
+FROM c"""
