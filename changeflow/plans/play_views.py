@@ -195,3 +195,55 @@ ARTIST_RANKING_BY_DAY_SQL = f"""WITH {MSG_CTE}, t AS (
 SELECT day, CAST(ROW_NUMBER() OVER (PARTITION BY day ORDER BY plays DESC, artista ASC NULLS LAST) AS BIGINT) AS position,
        artista, plays
 FROM c"""
+
+
+def _monday(day):
+    # days back to the Monday of the week (dayofweek: Sunday 1 .. Saturday 7)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def user_retention_weekly(spark: SparkSession, base: str) -> DataFrame:
+    """Per week of commit time (UTC, from Monday) and genre: users with change
+    events, and how many of them have events of that genre again the next week.
+
+    Counts distinct (week, genre, user) once each and matches them with the
+    following week by an equi-join, so no user or genre becomes one task.
+    """
+    log = env.with_envelope(
+        music_log(spark, base),
+        {"ms": "source.ts_ms", "usuario": "after.usuario", "genero": "after.genero"},
+        unwrapped=False,
+    )
+    day = F.date_from_unix_date(F.floor(F.col("ms") / F.lit(86400000)).cast("int"))
+    active = (
+        log.where(F.col("ms").isNotNull() & F.col("usuario").isNotNull())
+        .select(_monday(day).alias("week_start"), "genero", "usuario")
+        .distinct()
+    )
+    following = active.select(
+        F.date_sub("week_start", 7).alias("_w"), F.col("genero").alias("_g"), F.col("usuario").alias("_u")
+    )
+    key = [
+        F.col("week_start") == F.col("_w"),
+        F.col("genero").eqNullSafe(F.col("_g")),
+        F.col("usuario") == F.col("_u"),
+    ]
+    matched = active.join(following, key, "left").select("week_start", "genero", "_u")
+    return matched.groupBy("week_start", "genero").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count("_u").alias("retained_users"),
+    ).withColumn("retention", F.col("retained_users") / F.col("active_users"))
+
+
+USER_RETENTION_WEEKLY_SQL = f"""WITH {MSG_CTE}, t AS (
+  SELECT {sql_long('j', '$.payload.source.ts_ms')} AS ms, {sql_str('j', '$.payload.after.usuario')} AS usuario,
+         {sql_str('j', '$.payload.after.genero')} AS genero FROM msg
+), a AS (
+  SELECT DISTINCT CAST(date_trunc('week', CAST(to_timestamp(ms / 1000.0) AS DATE)) AS DATE) AS week_start, genero, usuario
+  FROM t WHERE ms IS NOT NULL AND usuario IS NOT NULL
+)
+SELECT a.week_start, a.genero, COUNT(*) AS active_users, COUNT(n.usuario) AS retained_users,
+       COUNT(n.usuario) / COUNT(*) AS retention
+FROM a LEFT JOIN a n ON n.week_start = a.week_start + INTERVAL 7 DAY AND n.genero IS NOT DISTINCT FROM a.genero
+                        AND n.usuario = a.usuario
+GROUP BY a.week_start, a.genero"""
