@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
-from changeflow.operators import plays
 from changeflow.functions.ordering import with_positions
+from changeflow.operators import plays
 from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, plays_cte, sql_int, sql_long, sql_str, table
+from changeflow.session import materialize
 
 # --- decode path -------------------------------------------------------------
 
@@ -215,10 +216,14 @@ def user_retention_weekly(spark: SparkSession, base: str) -> DataFrame:
         unwrapped=False,
     )
     day = F.date_from_unix_date(F.floor(F.col("ms") / F.lit(86400000)).cast("int"))
-    active = (
+    # both sides of the week-to-week join read one written copy of the
+    # distinct (week, genre, user) rows, so the log is decoded once
+    active = materialize(
         log.where(F.col("ms").isNotNull() & F.col("usuario").isNotNull())
         .select(_monday(day).alias("week_start"), "genero", "usuario")
-        .distinct()
+        .distinct(),
+        "user_retention_weekly",
+        "active",
     )
     following = active.select(
         F.date_sub("week_start", 7).alias("_w"), F.col("genero").alias("_g"), F.col("usuario").alias("_u")
