@@ -31,10 +31,6 @@ def _local_index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf
 
 
-# Up to this many rows are numbered by one window task; more take the distributed path.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def with_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -42,25 +38,14 @@ def with_positions(
     group: str | None = None,
     start: int = 1,
     sort_result: bool = True,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Adds ``out`` = start, start+1, ... following ``order``, restarting per
     value of ``group`` when given; ties keep an arbitrary but fixed order.
 
-    The input is written once to the shared folder and counted. At most
-    ``single_task_rows`` rows are numbered by a window in one task; larger
-    inputs by a range-partitioned sort whose per-partition numbering is
-    written once, so that the two passes (partition sizes and numbering)
-    read the same numbering.
+    The rows are sorted by range over the cluster and numbered within each range;
+    that numbering is written once to the shared folder, so that the two passes
+    (range sizes and numbering) read the same one.
     """
-    df = materialize(df, "positions", "input")
-    if df.count() <= single_task_rows:
-        w = Window.partitionBy(group).orderBy(*order) if group else Window.orderBy(*order)
-        # the count above bounds the rows this window sees
-        numbered = df.withColumn(out, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-        if not sort_result:
-            return numbered
-        return numbered.orderBy(*([F.col(group)] if group else []), out)
     grp = F.col(group) if group else F.lit(0)
     keyed = df.withColumn("_grp", grp)
     sort_cols = ([F.col("_grp")] if group else []) + list(order)

@@ -17,7 +17,7 @@ from changeflow.functions.sketches import distinct_sketch
 from changeflow.operators import collection as coll
 from changeflow.operators import plays
 from changeflow.operators.sessions import sessions
-from changeflow.plans.common import MSG_CTE, PLAYS_CTE, sql_env, sql_int, sql_long, sql_str
+from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, sql_env, sql_int, sql_long, sql_str
 from changeflow.plans.play_views import PLAY_STATS_FINAL_SQL
 from changeflow.schemas import LOG_COLUMNS, MUSIC_TOPIC, VALUE_FIELDS
 from changeflow.session import run_dir
@@ -503,3 +503,50 @@ FROM c"""
 
 MULTI_VIEW_FANOUT_SQL = PLAY_STATS_FINAL_SQL
 REPLAY_REBUILD_SQL = PLAY_STATS_FINAL_SQL
+
+
+# --- stop and resume ----------------------------------------------------------------
+
+
+def _stage(log: DataFrame, folder: str, first: bool, cut) -> None:
+    part = log.where(F.col("timestamp") < F.lit(cut)) if first else log.where(F.col("timestamp") >= F.lit(cut))
+    part.write.mode("append").parquet(folder)
+
+
+def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
+    """Stops the three play views half way through the log and restarts them.
+
+    The topic lands as two increments, split at the middle of its time range. The
+    views run over the first, stop, and start again from their checkpoints after the
+    second has landed. Returns the totals in the last document of every group.
+    """
+    work = run_dir(spark, "stream_restart_resume")
+    landing = f"{work}/topic"
+    log = music_log(spark, base)
+    bounds = log.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    store = CollectionStore(f"{work}/collection")
+    checkpoints = f"{work}/checkpoints"
+
+    _stage(log, f"{landing}/part=0", True, cut)
+    run_collection_views(spark, read_change_stream(spark, landing, options={"recursiveFileLookup": "true"}), store, checkpoints)
+    _stage(log, f"{landing}/part=1", False, cut)
+    run_collection_views(spark, read_change_stream(spark, landing, options={"recursiveFileLookup": "true"}), store, checkpoints)
+
+    docs = coll.typed_documents(store.read(spark))
+    tag = {"genre_counts": "genre", "user_durations": "user", "artist_ranking": "artist"}
+    group = (
+        F.when(F.col("query") == "genre_counts", F.col("genero"))
+        .when(F.col("query") == "user_durations", F.col("usuario"))
+        .otherwise(F.col("artista"))
+    )
+    view = F.when(F.col("query") == "genre_counts", tag["genre_counts"]).when(
+        F.col("query") == "user_durations", tag["user_durations"]
+    ).otherwise(tag["artist_ranking"])
+    last = docs.select(view.alias("view"), group.alias("group_value"), "epoch", "plays", "total_duration").groupBy(
+        "view", "group_value"
+    ).agg(F.max_by(F.struct("plays", "total_duration"), "epoch").alias("t"))
+    return last.select("view", "group_value", "t.plays", "t.total_duration")
+
+
+STREAM_RESTART_RESUME_SQL = PLAY_STATS_FINAL_SQL

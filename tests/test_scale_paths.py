@@ -28,7 +28,7 @@ def rows(spark):
 @pytest.mark.parametrize("group", [None, "key"])
 def test_distributed_numbering_matches_window(spark, rows, group):
     order = [F.col("v").desc(), F.col("pos").asc()]
-    got = with_positions(rows, order, group=group, start=10, single_task_rows=0)
+    got = with_positions(rows, order, group=group, start=10)
     w = (Window.partitionBy(group) if group else Window.partitionBy()).orderBy(*order)
     want = rows.withColumn("position", F.row_number().over(w) + 9)
     cols = ["key", "pos", "position"]
@@ -36,7 +36,7 @@ def test_distributed_numbering_matches_window(spark, rows, group):
 
 
 def test_numbering_result_order(spark, rows):
-    got = [r.position for r in with_positions(rows, [F.col("pos")], single_task_rows=0).collect()]
+    got = [r.position for r in with_positions(rows, [F.col("pos")]).collect()]
     assert got == list(range(1, rows.count() + 1))
 
 
