@@ -135,8 +135,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     All rows and columns stay; a text that was all copies is empty, a null text null.
     """
     names = docs.columns
-    # Written first, so that Spark knows its size and can send a small one to all tasks.
-    found = materialize(repeated_lines(docs, min_words), "line_dedup").select(
+    # Texts are shuffled once whatever the number of copies, so needs grow with the input alone.
+    found = repeated_lines(docs, min_words).hint("merge").select(
         F.col("key").alias("_copied_key"), F.col("deleted").alias("_copied_lines")
     )
     lines = F.split("text", "\n", -1)
