@@ -6,13 +6,14 @@ cheap to exact:
 1. Texts with equal shingle sets count as one.
 2. Sets that share a bucket of minima may be similar; all others can't have a link
    but with a negligible chance (see ``shingles.buckets``).
-3. A set of which too few tokens occur in any other candidate can't reach the
-   threshold with anything, and goes.
+3. The tokens of these candidates are ranked from the rarest. A set of which too many
+   tokens are in no other candidate can't reach the threshold with anything, and goes.
 4. In each bucket, sets are compared with the one whose tokens are the most common.
    What is linked so far forms the groups of a token-group matrix: the union of its
-   members' tokens for each group.
-5. The overlap of a set with a group's union bounds its similarity with every member.
-   Only groups whose bound reaches the threshold are opened and compared one by one.
+   members' rare tokens for each group.
+5. If the rarest token that a set shares with a group is its i-th, the overlap with
+   any member is at most the set's size less i. Only groups for which this bound
+   reaches the threshold are opened, and their sets compared one by one.
 
 Links within a group that is connected already aren't needed, so a group of a
 thousand variants costs about a thousand comparisons.
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.components import connected_components
@@ -89,20 +90,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     wanted = materialize(buckets.select("doc_id").distinct(), _JOB)
     sets = texts.join(wanted, "doc_id").select("doc_id", _token_list(width)(F.col("text")).alias("tokens"))
     sets = materialize(sets.dropDuplicates(["doc_id"]), _JOB)
-    tokens = sets.select("doc_id", F.explode("tokens").alias("token"))
-
-    # How common a set's tokens are among the candidates, and how many of them another one has too.
-    known = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    common = tokens.join(known, "token").groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("found"), F.sum(F.log("sets")).alias("weight")
-    )
-    buckets = buckets.join(common, "doc_id").where(100 * F.col("found") >= percent * F.col("size"))
-    buckets = materialize(buckets.select("bucket", "doc_id", "size", (F.col("weight") / F.col("size")).alias("weight")), _JOB)
+    rare = materialize(_rare_tokens(sets, percent), _JOB)
+    weights = rare.where("nth = 0").select("doc_id", "weight")
+    buckets = materialize(buckets.join(weights, "doc_id"), _JOB)
 
     centres = buckets.groupBy("bucket").agg(F.max_by("doc_id", F.struct("weight", "doc_id")).alias("b"))
     pairs = buckets.join(centres, "bucket").select(F.col("doc_id").alias("a"), "b").where("a <> b").distinct()
     links = materialize(_links(pairs, sets, percent), _JOB)
-    links = links.unionByName(_links_between(buckets, sets, links, percent))
+    links = links.unionByName(_links_between(rare, sets, links, percent))
 
     found = connected_components(links, _JOB).withColumnRenamed("node", "first")
     labels = classes.join(found, "first", "left").select("id", F.coalesce("component", "first").alias("component"))
@@ -113,32 +108,57 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     )
 
 
-def _links_between(buckets: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links between sets that share a bucket but aren't connected by ``links``."""
+def _rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest tokens that each set shares with another one: doc_id, size, token, rank.
+
+    ``rank`` counts the set's tokens from 0, those of no other set first. It stops
+    where no partner that lacks all tokens before could still reach the threshold.
+    ``weight`` tells how common the set's tokens are; it stands with ``nth`` 0.
+    """
+    tokens = sets.select("doc_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    known = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    whole = Window.partitionBy("doc_id")
+    ranked = tokens.join(known, "token").select(
+        "doc_id",
+        "size",
+        "token",
+        (F.row_number().over(whole.orderBy("sets", "token")) - 1).alias("nth"),
+        F.count(F.lit(1)).over(whole).alias("found"),
+        (F.sum(F.log("sets")).over(whole) / F.col("size")).alias("weight"),
+    )
+    rank = F.col("size") - F.col("found") + F.col("nth")
+    return ranked.withColumn("rank", rank).where(100 * (F.col("size") - rank) >= percent * F.col("size")).drop("found")
+
+
+def _links_between(rare: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """Links between sets that ``links`` doesn't connect yet."""
     groups = connected_components(links, _JOB).withColumnRenamed("node", "doc_id")
-    members = materialize(
-        buckets.join(groups, "doc_id", "left").select(
-            "bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("group")
-        ),
-        _JOB,
+    rare = rare.join(groups, "doc_id", "left").select(
+        "token", "doc_id", "size", "rank", F.coalesce("component", "doc_id").alias("group")
+    )
+    rare = materialize(rare, _JOB)
+    matrix = rare.groupBy("token", "group").agg(F.min("rank").alias("least"))
+
+    def reachable(size: str, rank: str, other: str) -> Column:
+        # The overlap is at most size - rank, and the union at least size + the other's rank.
+        return 100 * (F.col(size) - F.col(rank)) >= percent * (F.col(size) + F.col(other))
+
+    one = rare.select(
+        F.col("token").alias("a_token"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"),
+        F.col("rank").alias("a_rank"), "group",
+    )
+    asked = matrix.select("token", F.col("group").alias("asked"), "least")
+    opened = one.join(
+        asked, (F.col("a_token") == F.col("token")) & (F.col("group") != F.col("asked")) & reachable("a_size", "a_rank", "least")
+    ).select("a_token", "a", "a_size", "a_rank", "asked")
+    members = rare.select(
+        "token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"), "group"
+    )
+    both = (
+        (F.col("a_token") == F.col("token"))
+        & (F.col("asked") == F.col("group"))
+        & reachable("a_size", "a_rank", "b_rank")
+        & reachable("b_size", "b_rank", "a_rank")
     )
-    # Only buckets in which groups meet. Of two groups, the smaller one's sets ask the larger one.
-    met = members.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most")
-    members = materialize(members.join(met.select("bucket"), "bucket"), _JOB)
-    extent = members.groupBy("group").agg(F.countDistinct("doc_id").alias("extent"))
-    members = members.join(extent, "group").withColumn("rank", F.struct("extent", "group"))
-    there = members.select("bucket", F.col("group").alias("asked"), F.col("rank").alias("asked_rank")).distinct()
-    asking = members.join(there, "bucket").where("rank < asked_rank").select("doc_id", "size", "asked").distinct()
-    asking = materialize(asking, _JOB)
-
-    grouped = members.select("doc_id", "group").distinct().join(sets, "doc_id")
-    matrix = grouped.select(F.col("group").alias("asked"), F.explode("tokens").alias("token")).distinct()
-    asked = asking.join(sets, "doc_id").select("doc_id", "size", "asked", F.explode("tokens").alias("token"))
-    overlap = asked.join(matrix, ["asked", "token"]).groupBy("doc_id", "size", "asked").agg(F.count(F.lit(1)).alias("most"))
-    opened = overlap.where(100 * F.col("most") >= percent * F.col("size")).select(F.col("doc_id").alias("a"), "asked")
-
-    mine = members.select(F.col("doc_id").alias("a"), F.col("size").alias("a_size"), "bucket")
-    theirs = members.select(F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("group").alias("asked"), "bucket")
-    near = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
-    pairs = opened.join(mine, "a").join(theirs, ["bucket", "asked"]).where(near).select("a", "b").distinct()
+    pairs = opened.join(members, both).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return _links(pairs, sets, percent)
