@@ -31,7 +31,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PART_BORDER = re.compile(r" (?=\S)")
 
 #: Parts and pieces, of each, whose ids a worker remembers. Others are encoded each time.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 LONGEST_REMEMBERED = 64
 
 _BIT = tuple(1 << i for i in range(256))

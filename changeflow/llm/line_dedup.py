@@ -28,6 +28,9 @@ from changeflow.session import materialize
 
 MIN_WORDS = 50
 
+#: A worker hands on its lines in lots of about this size, which bounds its memory.
+ROWS_AT_ONCE = 2000
+
 _LINES = "doc_id long, key binary, nth int, line int, left int, id binary, runs array<struct<length:int,last:int>>"
 
 
@@ -53,6 +56,7 @@ def _shortest_runs(words: np.ndarray, least: int) -> list[set[int]]:
 def _lines_of(least: int):
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["doc_id", "key", "nth", "line", "left", "id", "runs"]
+        frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
         for batch in batches:
             rows = []
             for doc_id, key, text in zip(batch["doc_id"], batch["key"], batch["text"], strict=True):
@@ -64,8 +68,10 @@ def _lines_of(least: int):
                     rows.append(
                         (doc_id, key, nth, line, len(found) - nth, xxhash.xxh3_128_digest(content), windows)
                     )
-            frame = pd.DataFrame(rows, columns=names)
-            yield frame.astype({"doc_id": "Int64"})
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield frame(rows)
+                    rows = []
+            yield frame(rows)
 
     return lines
 

@@ -13,7 +13,7 @@ import numpy as np
 import xxhash
 
 #: Words whose hash a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 MINIMA = 128
 BANDS = 64
 #: Tokens handled at once.
