@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.components import connected_components
 from changeflow.functions.ordering import with_positions
 from changeflow.session import bucketed, materialize
 
@@ -53,58 +54,20 @@ def play_edges(table: DataFrame, user: str = "usuario", artist: str = "artista")
 # --- connected components ------------------------------------------------------------
 
 
-def components(table: DataFrame, max_steps: int = 100, bucket_edges: int = BUCKET_EDGES) -> DataFrame:
+def components(table: DataFrame) -> DataFrame:
     """Connected groups of users and artists: ``node_type, name, component, component_size``.
 
     Node names are ``'u:'+user`` and ``'a:'+artist``; a component is named by
-    its smallest node name. Each step gives every node the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    its smallest node name. A node without a link is a component of its own.
     """
-    # each step joins the edges by user and by artist: large edge sets are bucketed both ways
-    by_user, by_artist, _ = _edge_tables(table, "components", bucket_edges)
-    users = table.where(F.col("usuario").isNotNull()).select(F.col("usuario").alias("name")).distinct()
-    artists = table.where(F.col("artista").isNotNull()).select(F.col("artista").alias("name")).distinct()
-    nodes = users.select(F.lit("user").alias("node_type"), "name").unionByName(
-        artists.select(F.lit("artist").alias("node_type"), "name")
+    user, artist = F.concat(F.lit("u:"), "usuario"), F.concat(F.lit("a:"), "artista")
+    found = connected_components(table.select(user.alias("a"), artist.alias("b")))
+    users = table.select(F.lit("user").alias("node_type"), F.col("usuario").alias("name"), user.alias("node"))
+    artists = table.select(F.lit("artist").alias("node_type"), F.col("artista").alias("name"), artist.alias("node"))
+    nodes = users.unionByName(artists).where(F.col("name").isNotNull()).distinct()
+    labels = nodes.join(found, "node", "left").select(
+        "node_type", "name", F.coalesce("component", "node").alias("label")
     )
-    nodes = nodes.withColumn(
-        "label", F.concat(F.when(F.col("node_type") == "user", "u:").otherwise("a:"), F.col("name"))
-    )
-    labels = materialize(nodes, "components", "labels-0")
-    for step in range(1, max_steps + 1):
-        u_lab = labels.where(F.col("node_type") == "user").select(F.col("name").alias("u"), F.col("label").alias("ul"))
-        a_lab = labels.where(F.col("node_type") == "artist").select(F.col("name").alias("a"), F.col("label").alias("al"))
-        # artists take the smallest label of their users, then users of their artists
-        a_new = (
-            by_user.join(u_lab, "u")
-            .groupBy("a")
-            .agg(F.min("ul").alias("m"))
-            .join(a_lab, "a", "right")
-            .select(
-                F.col("a").alias("name"),
-                F.least("al", F.coalesce("m", "al")).alias("label"),
-                (F.coalesce("m", "al") < F.col("al")).alias("changed"),
-            )
-        )
-        u_new = (
-            by_artist.join(a_new.select(F.col("name").alias("a"), F.col("label").alias("al")), "a")
-            .groupBy("u")
-            .agg(F.min("al").alias("m"))
-            .join(u_lab, "u", "right")
-            .select(
-                F.col("u").alias("name"),
-                F.least("ul", F.coalesce("m", "ul")).alias("label"),
-                (F.coalesce("m", "ul") < F.col("ul")).alias("changed"),
-            )
-        )
-        updated = u_new.select(F.lit("user").alias("node_type"), "name", "label", "changed").unionByName(
-            a_new.select(F.lit("artist").alias("node_type"), "name", "label", "changed")
-        )
-        updated = materialize(updated, "components", f"labels-{step}")
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.drop("changed")
-        if changed == 0:
-            break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "node_type", "name", F.col("label").alias("component"), "component_size"

@@ -35,15 +35,12 @@ from changeflow.streaming.views import (
 )
 
 PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
-# How late (in record time) a repeated record may arrive and still be recognised.
-DEDUP_HORIZON = "7 days"
 
 
 def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC, options=None) -> DataFrame:
     """The landed topic as a stream: the folder is watched for log files."""
     opts = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
-    slots = spark.sparkContext.defaultParallelism
-    return read_change_stream(spark, base, topic, options=opts, min_partitions=slots)
+    return read_change_stream(spark, base, topic, options=opts)
 
 
 # --- the three play views -----------------------------------------------------------
@@ -211,16 +208,13 @@ def change_stream_scan(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/records").select(*LOG_COLUMNS)
 
 
-def dedup_records(stream: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Drops records repeated at the same (topic, partition, offset).
+def dedup_records(stream: DataFrame) -> DataFrame:
+    """Drops records repeated at the same (topic, partition, offset), however late.
 
-    Copies agree in every column, record time included, so the record time is
-    part of the key and the watermark bounds the dedup state: a key is
-    forgotten once record time has moved ``horizon`` past it.
+    The state holds the position of every record seen, so a long-running stream
+    wants the RocksDB state store, which keeps it on disk.
     """
-    return stream.withWatermark("timestamp", horizon).dropDuplicates(
-        ["topic", "partition", "offset", "timestamp"]
-    )
+    return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
 def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:

@@ -77,9 +77,8 @@ def read_change_stream(
     With ``fmt="kafka"`` this is Spark's Kafka source; otherwise a file stream
     over landed log files, which picks up new files as they arrive. Rate limits
     (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``) pass through ``options``.
-    ``min_partitions`` splits each batch into at least that many tasks before
-    decoding: Kafka splits offset ranges without a shuffle; a file stream is
-    redistributed round robin.
+    ``min_partitions`` splits Kafka's offset ranges into at least that many tasks;
+    files are decoded in the tasks that read them.
     """
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").options(**(options or {}))
@@ -90,8 +89,7 @@ def read_change_stream(
         df = reader.option("startingOffsets", starting).load()
         return df.select(*LOG_COLUMNS)
     df = spark.readStream.schema(LOG_SCHEMA).options(**(options or {})).format(fmt).load(path)
-    df = _topic_filter(df.select(*LOG_COLUMNS), topic)
-    return df.repartition(min_partitions) if min_partitions else df
+    return _topic_filter(df.select(*LOG_COLUMNS), topic)
 
 
 def publish_log(

@@ -45,10 +45,12 @@ def upsert_rows(batch: DataFrame, target: str, keys, partition_col: str) -> None
     rows = batch
     if current is not None:
         # distinct partition values of one batch: bounded by the batch's key range
-        touched = batch.select(partition_col).distinct()
-        stored = current.join(F.broadcast(touched), partition_col, "left_semi").join(
-            batch.select(*keys), list(keys), "left_anti"
-        )
+        touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
+        given = batch.select(*[F.col(k).alias(f"_given_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_given_{k}")) for k in keys]  # null is a key like any other
+        stored = current.join(
+            F.broadcast(touched), F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi"
+        ).join(given, same, "left_anti")
         rows = batch.unionByName(stored.select(*batch.columns))
     (
         rows.write.mode("overwrite")

@@ -99,10 +99,17 @@ def test_jaccard_many_blocks(spark, medium):
 
 def test_graph_bucketed_edges(spark, small):
     from changeflow.operators import graph
-    from tests.conftest import rows_of
 
     music = spark.read.parquet(f"{small}/music.parquet").select("usuario", "artista")
     plain = {r.artista: r.pagerank for r in graph.pagerank(music, steps=5).collect()}
     buck = {r.artista: r.pagerank for r in graph.pagerank(music, steps=5, bucket_edges=0).collect()}
     assert plain.keys() == buck.keys() and all(abs(plain[a] - buck[a]) < 1e-12 for a in plain)
-    assert sorted(rows_of(graph.components(music, bucket_edges=0))) == sorted(rows_of(graph.components(music)))
+
+
+def test_components_follow_a_long_path(spark):
+    from changeflow.operators import graph
+
+    links = [(f"u{i:03}", f"a{j:03}") for i in range(130) for j in (i, i + 1)]
+    rows = [*links, (None, "alone"), ("single", None)]
+    found = graph.components(spark.createDataFrame(rows, "usuario string, artista string")).collect()
+    assert {(r.component, r.component_size) for r in found} == {("a:a000", 261), ("a:alone", 1), ("u:single", 1)}

@@ -12,6 +12,7 @@ from changeflow.operators import collection as coll
 from changeflow.plans import capture, play_views, streams
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
+from changeflow.sources.tables import upsert_rows
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 from tests.golden import ARTIST_COMPLETE, GENRE_UPDATES, USER_UPDATES, write_golden_log
 
@@ -140,3 +141,25 @@ def test_views_over_typed_table(spark, small):
     streams.run_views(views, streams.keep_latest(os.path.join(work, "results")), os.path.join(work, "cp"))
     got = rows_of(streams._long_views(spark, os.path.join(work, "results")))
     assert_same_rows(got, sql_rows(small, play_views.PLAY_STATS_FINAL_SQL))
+
+
+def test_results_do_not_depend_on_the_batches(spark, small):
+    """The log lands in eight files, one batch each, out of time order."""
+    log = spark.read.parquet(os.path.join(small, "change_log.parquet"))
+    folder = tempfile.mkdtemp(prefix="run-")
+    for k in range(8):
+        log.where(F.pmod(F.xxhash64("offset", "value"), F.lit(8)) == k).coalesce(1).write.mode("append").parquet(f"{folder}/log")
+    work = tempfile.mkdtemp(prefix="run-")
+    stream = read_change_stream(spark, f"{folder}/log", None, options={"maxFilesPerTrigger": "1"})
+    streams.land_stream(streams.dedup_records(stream), f"{work}/records", f"{work}/checkpoint")
+    place = ["topic", "partition", "offset"]
+    landed = spark.read.parquet(f"{work}/records")
+    assert landed.count() == landed.select(*place).distinct().count() == log.select(*place).distinct().count()
+
+
+def test_upsert_replaces_rows_with_null_keys(spark):
+    target = tempfile.mkdtemp(prefix="run-") + "/table"
+    for plays in (1, 2):
+        rows = [(None, "d1", plays), ("rock", "d1", plays), ("rock", None, plays)]
+        upsert_rows(spark.createDataFrame(rows, "genero string, day string, plays int"), target, ["genero", "day"], "day")
+    assert sorted(r.plays for r in spark.read.parquet(target).collect()) == [2, 2, 2]
