@@ -2,7 +2,7 @@
 
 A text is cut by the split pattern, and each piece is merged on its own: of all
 neighbouring tokens whose union is in the vocabulary, the pair of lowest rank
-merges first, the leftmost of equal ones. ``RankQueue`` finds that pair without
+merges first, the leftmost of equal ones. ``Encoder.merge`` finds that pair without
 scanning the piece, so a piece of a million characters takes time in proportion
 to its merges.
 """
@@ -13,9 +13,9 @@ import base64
 import os
 import re
 import struct
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pandas as pd
@@ -30,9 +30,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: can be cut there first and each part be looked up whole.
 PART_BORDER = re.compile(r" (?=\S)")
 
-#: Parts and pieces, of each, whose ids a worker remembers. Others are encoded each time.
-REMEMBERED = 400_000
-LONGEST_REMEMBERED = 64
+#: Characters of texts that are encoded together.
+AT_ONCE = 100_000
+#: Characters of distinct parts whose ids a worker remembers; beyond it starts afresh.
+REMEMBERED = 4_000_000
 
 _BIT = tuple(1 << i for i in range(256))
 
@@ -44,80 +45,120 @@ class Encoder:
         pairs = (line.split() for line in rank_lines.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        #: Ranks of single bytes, and of pairs of them (-1: none).
+        self.bytes = np.array([self.ranks.get(bytes([i]), -1) for i in range(256)], "i4")
+        self.pairs = np.array([self.ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)], "i4")
         self.words = [0] * (max(self.tokens, default=0) // 256 + 1)
-        pieces = _Remembered(lambda piece: _packed(self.merge(piece.encode())))
-        split = regex.compile(SPLIT_PATTERN).findall
-        self.parts = _Remembered(lambda part: b"".join(map(pieces.__getitem__, split(part))))
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.parts: dict[str, bytes] = {}
+        self.remembered = 0
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece.
+    def merge(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of each piece; all pieces go through one queue, in which none meets another.
 
         The queue of pairs to merge is a bucket of start positions for each rank,
         under a bitmap of two levels: a bit of ``words`` says that a rank has a
         bucket, a bit of ``top`` that a word has any bit set. One find-first-set
-        on each level gives the lowest rank, however long the piece; the bucket,
-        a heap, gives its leftmost position.
+        on each level gives the lowest rank, however long the pieces. Its bucket is
+        worked off from the left, unless a merge makes a pair of lower rank.
         """
-        ranks, n = self.ranks, len(piece)
-        if piece in ranks:
-            return [ranks[piece]]
-        rank_of, words, bit = ranks.get, self.words, _BIT
-        top, buckets = 0, {}
-        # The token that starts at i ends at end[i]; before[i] is where the one left of it starts.
+        rank_of, words, bit = self.ranks.get, self.words, _BIT
+        whole = b"".join(pieces)
+        n = len(whole)
+        codes = np.frombuffer(whole, "u1").astype("i4")
+        ids = self.bytes[codes].tolist()
+        # The token that starts at i ends at end[i]; before[i] is where the one left of it
+        # starts, or -1 at the start of a piece.
         end, before = list(range(1, n + 1)), list(range(-1, n))
+        borders = [0, *accumulate(map(len, pieces))]
+        for border in borders:
+            before[border] = -1
+        ranks = np.full(n, -1, "i4")
+        ranks[:-1] = self.pairs[codes[:-1] * 256 + codes[1:]]
+        ranks[np.array(borders[1:], "i8") - 1] = -1
         # The rank of the pair that starts at i now; what a bucket holds beside it is stale.
-        pair = [rank_of(piece[i : i + 2], -1) for i in range(n - 1)]
-        pair.append(-1)
-        fresh = range(n - 1)
-        while True:
-            for i in fresh:
-                rank = pair[i]
-                if rank < 0:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> 8] |= bit[rank & 255]
-                    top |= bit[rank >> 8] if rank < 65536 else 1 << (rank >> 8)
-            if not top:
-                break
+        pair = ranks.tolist()
+        order = np.argsort(ranks, kind="stable")
+        order = order[np.count_nonzero(ranks < 0) :]
+        filled, starts = np.unique(ranks[order], return_index=True)
+        places = order.tolist()
+        buckets = {rank: places[i:j] for rank, (i, j) in zip(filled.tolist(), pairwise([*starts.tolist(), len(places)]), strict=True)}
+        top = 0
+        for rank in buckets:
+            words[rank >> 8] |= bit[rank & 255]
+            top |= 1 << (rank >> 8)
+        while top:
             word = (top & -top).bit_length() - 1
             bits = words[word]
             rank = (word << 8) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) > 1:
-                i = heappop(bucket)
-            else:
-                i = buckets.pop(rank)[0]
-                words[word] = bits = bits & (bits - 1)
-                if not bits:
-                    top &= top - 1
-            if pair[i] != rank:
-                fresh = ()
-                continue
-            gone, left = end[i], before[i]
-            after = end[i] = end[gone]
-            pair[gone] = pair[i] = -1
-            if after < n:
-                before[after] = i
-                pair[i] = rank_of(piece[i : end[after]], -1)
-            if left >= 0:
-                pair[left] = rank_of(piece[left:after], -1)
-                fresh = (left, i)
-            else:
-                fresh = (i,)
-        ids, i = [], 0
-        while i < n:
-            ids.append(ranks[piece[i : end[i]]])
-            i = end[i]
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        first, *rest = PART_BORDER.split(text)
-        of = self.parts.__getitem__
-        return b"".join([of(first), *map(of, map(" ".__add__, rest))])
+            words[word] = bits = bits & (bits - 1)
+            if not bits:
+                top &= top - 1
+            bucket = buckets.pop(rank)
+            bucket.sort(reverse=True)
+            lowest = rank
+            while bucket and lowest == rank:
+                i = bucket.pop()
+                if pair[i] != rank:
+                    continue
+                ids[i] = rank
+                gone, left = end[i], before[i]
+                after = end[i] = end[gone]
+                pair[gone] = pair[i] = -1
+                fresh = []
+                if before[after] >= 0:
+                    before[after] = i
+                    fresh.append((i, rank_of(whole[i : end[after]], -1)))
+                if left >= 0:
+                    fresh.append((left, rank_of(whole[left:after], -1)))
+                for at, made in fresh:
+                    pair[at] = made
+                    if made in buckets:
+                        buckets[made].append(at)
+                    elif made >= 0:
+                        buckets[made] = [at]
+                        words[made >> 8] |= bit[made & 255]
+                        top |= 1 << (made >> 8)
+                    if 0 <= made < lowest:
+                        lowest = made
+            if bucket:
+                buckets[rank] = bucket
+                words[word] |= bit[rank & 255]
+                top |= 1 << word
+        found = []
+        for i, stop in pairwise(borders):
+            piece = []
+            while i < stop:
+                piece.append(ids[i])
+                i = end[i]
+            found.append(piece)
+        return found
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        held, size = [], 0
+        for text in texts:
+            first, *rest = PART_BORDER.split(text)
+            held.append([first, *map(" ".__add__, rest)])
+            size += len(text)
+            if size >= AT_ONCE:
+                yield from self._encode_parts(held)
+                held, size = [], 0
+        yield from self._encode_parts(held)
+
+    def _encode_parts(self, texts: list[list[str]]) -> list[bytes]:
+        if self.remembered > REMEMBERED:
+            self.parts, self.remembered = {}, 0
+        cut = {part: self.split(part) for part in set().union(*texts).difference(self.parts)}
+        pieces = {piece: piece.encode() for found in cut.values() for piece in found}
+        packed = {piece: _packed([self.ranks[x]]) for piece, x in pieces.items() if x in self.ranks}
+        rest = [piece for piece in pieces if piece not in packed]
+        if rest:
+            packed.update(zip(rest, map(_packed, self.merge([pieces[piece] for piece in rest])), strict=True))
+        of = packed.__getitem__
+        self.parts.update((part, b"".join(map(of, found))) for part, found in cut.items())
+        self.remembered += sum(map(len, cut))
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in texts]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -127,20 +168,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class _Remembered(dict):
-    """Results by text, computed where they are missing."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, text: str) -> bytes:
-        found = self.compute(text)
-        if len(self) < REMEMBERED and len(text) < LONGEST_REMEMBERED:
-            self[text] = found
-        return found
-
-
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
     with open(path, "rb") as f:
@@ -162,8 +189,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        run = _encoder(path).encode
-        return pd.Series([run(x) if x else b"" for x in texts], dtype=object)
+        return pd.Series(list(_encoder(path).encode(x or "" for x in texts)), dtype=object)
 
     return ids(text)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.envelope import add_once
 from changeflow.llm import byte_bpe
 from changeflow.llm.decontamination import leak_report
 from changeflow.llm.licences import find_licences, known_licences
@@ -77,7 +78,9 @@ def page_archives(spark: SparkSession, base: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
-    docs = _table(spark, base, "documents").select("doc_id", byte_bpe.encode(F.col("text")).alias("ids"))
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    # Two chained Python functions would run as one and encode every text twice.
+    docs = add_once(docs, {"ids": byte_bpe.encode(F.col("text"))})
     return docs.withColumn("decoded", byte_bpe.decode(F.col("ids"))).select(
         "doc_id",
         byte_bpe.token_count(F.col("ids")).alias("n_tokens"),
