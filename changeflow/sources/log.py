@@ -92,6 +92,12 @@ def read_change_stream(
     return _topic_filter(df.select(*LOG_COLUMNS), topic)
 
 
+def in_log_order(messages: DataFrame) -> DataFrame:
+    """The records of each topic partition in one task, by offset: a producer then
+    sends the changes of a key in their order."""
+    return messages.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+
+
 def publish_log(
     messages: DataFrame,
     path: str | None = None,
@@ -102,7 +108,8 @@ def publish_log(
     """Appends log records (Kafka's columns) to a topic or a landed log table."""
     if fmt == "kafka":
         (
-            messages.select("key", "value", "topic", "partition")
+            in_log_order(messages)
+            .select("key", "value", "topic", "partition")
             .write.format("kafka")
             .options(**(options or {}))
             .save()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as env
 from changeflow.plans import capture as cp
+from changeflow.sources.log import in_log_order
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
 CASES = [
@@ -70,3 +71,14 @@ def test_capture_job_decodes(spark, small):
     UNION ALL SELECT 'musicdb-server.public.music', id, op, usuario, nome, artista, duracao, genero, false FROM c
     UNION ALL SELECT 'musicdb-server.public.music', id, NULL, NULL, NULL, NULL, NULL, NULL, true FROM c WHERE op = 'd'"""
     assert_same_rows(rows_of(out), sql_rows(small, expected))
+
+
+def test_published_records_keep_the_order_of_their_partition(spark):
+    rows = [("t", n % 3, offset) for offset in range(40) for n in (2, 0, 1)]
+    df = spark.createDataFrame(rows[::-1], "topic string, partition int, offset long").repartition(7)
+    seen = {}
+    for row in in_log_order(df).withColumn("task", F.spark_partition_id()).collect():
+        seen.setdefault(row.partition, []).append((row.task, row.offset))
+    for records in seen.values():
+        assert len({task for task, _ in records}) == 1
+        assert [offset for _, offset in records] == list(range(40))
