@@ -13,7 +13,8 @@ cheap to exact:
    members' rare tokens for each group.
 5. If the rarest token that a set shares with a group is its i-th, the overlap with
    any member is at most the set's size less i. Only groups for which this bound
-   reaches the threshold are opened, and their sets compared one by one.
+   reaches the threshold are opened. Of their sets, those whose parity bits differ too
+   much to be similar are passed over, and the others compared one by one.
 
 Links within a group that is connected already aren't needed, so a group of a
 thousand variants costs about a thousand comparisons.
@@ -48,9 +49,11 @@ def _signature(width: int, percent: int):
 
 
 def _token_list(width: int):
-    @F.pandas_udf("array<long>")
-    def token_list(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles.tokens(text, width).view("i8") for text in texts])
+    @F.pandas_udf("tokens array<long>, parities array<long>")
+    def token_list(texts: pd.Series) -> pd.DataFrame:
+        found = [shingles.tokens(text, width) for text in texts]
+        rows = [(tokens.view("i8"), shingles.parities(tokens)) for tokens in found]
+        return pd.DataFrame(rows, columns=["tokens", "parities"])
 
     return token_list
 
@@ -59,6 +62,17 @@ def _similar(shared: Column, size: Column, other: Column, percent: int) -> Colum
     return 100 * shared >= percent * (size + other - shared)
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the parity bits of sets a and b leave room for a link.
+
+    They differ in at most as many bits as tokens, and similar sets in few tokens.
+    """
+    differing = sum(
+        F.bit_count(F.col("a_parities")[k].bitwiseXOR(F.col("b_parities")[k])) for k in range(shingles.PARITIES // 64)
+    )
+    return (100 + percent) * differing <= (100 - percent) * (F.col("a_size") + F.col("b_size"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those (a, b) of ``pairs`` whose sets are similar."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("tokens").alias("a_tokens"))
@@ -88,7 +102,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     buckets = materialize(buckets.join(shared.select("bucket"), "bucket"), _JOB)
 
     wanted = materialize(buckets.select("doc_id").distinct(), _JOB)
-    sets = texts.join(wanted, "doc_id").select("doc_id", _token_list(width)(F.col("text")).alias("tokens"))
+    sets = texts.join(wanted, "doc_id").select("doc_id", _token_list(width)(F.col("text")).alias("s")).select("doc_id", "s.*")
     sets = materialize(sets.dropDuplicates(["doc_id"]), _JOB)
     rare = materialize(_rare_tokens(sets, percent), _JOB)
     weights = rare.where("nth = 0").select("doc_id", "weight")
@@ -133,9 +147,8 @@ def _rare_tokens(sets: DataFrame, percent: int) -> DataFrame:
 def _links_between(rare: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Links between sets that ``links`` doesn't connect yet."""
     groups = connected_components(links, _JOB).withColumnRenamed("node", "doc_id")
-    rare = rare.join(groups, "doc_id", "left").select(
-        "token", "doc_id", "size", "rank", F.coalesce("component", "doc_id").alias("group")
-    )
+    rare = rare.join(groups, "doc_id", "left").join(sets.select("doc_id", "parities"), "doc_id")
+    rare = rare.select("token", "doc_id", "size", "rank", "parities", F.coalesce("component", "doc_id").alias("group"))
     rare = materialize(rare, _JOB)
     matrix = rare.groupBy("token", "group").agg(F.min("rank").alias("least"))
 
@@ -145,20 +158,22 @@ def _links_between(rare: DataFrame, sets: DataFrame, links: DataFrame, percent:
 
     one = rare.select(
         F.col("token").alias("a_token"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"),
-        F.col("rank").alias("a_rank"), "group",
+        F.col("rank").alias("a_rank"), F.col("parities").alias("a_parities"), "group",
     )
     asked = matrix.select("token", F.col("group").alias("asked"), "least")
     opened = one.join(
         asked, (F.col("a_token") == F.col("token")) & (F.col("group") != F.col("asked")) & reachable("a_size", "a_rank", "least")
-    ).select("a_token", "a", "a_size", "a_rank", "asked")
+    ).select("a_token", "a", "a_size", "a_rank", "a_parities", "asked")
     members = rare.select(
-        "token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"), "group"
+        "token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"),
+        F.col("parities").alias("b_parities"), "group",
     )
     both = (
         (F.col("a_token") == F.col("token"))
         & (F.col("asked") == F.col("group"))
         & reachable("a_size", "a_rank", "b_rank")
         & reachable("b_size", "b_rank", "a_rank")
+        & _may_be_similar(percent)
     )
     pairs = opened.join(members, both).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return _links(pairs, sets, percent)

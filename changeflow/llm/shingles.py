@@ -16,6 +16,7 @@ import xxhash
 REMEMBERED = 200_000
 MINIMA = 128
 BANDS = 64
+PARITIES = 512
 #: Tokens handled at once.
 CHUNK = 8192
 
@@ -78,3 +79,12 @@ def buckets(found: np.ndarray, percent: int) -> np.ndarray:
     for k in range(chosen.shape[1]):
         total = _mixed(total) + chosen[:, k]
     return _mixed(total).view("i8")
+
+
+def parities(found: np.ndarray) -> np.ndarray:
+    """``PARITIES`` bits, each telling whether an odd number of the tokens fell on it.
+
+    Two sets differ in at least as many tokens as these bits differ.
+    """
+    odd = np.bincount((found % np.uint64(PARITIES)).astype("i8"), minlength=PARITIES) & 1
+    return np.packbits(odd.astype("u1")).view("i8")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from changeflow.llm import shingles
 from changeflow.llm.line_dedup import delete_repeated_lines
 from changeflow.llm.near_copies import near_copies
 from changeflow.llm.shards import RoomTree, pack_evenly, shard_documents
@@ -133,3 +135,13 @@ def test_near_copies_equal_brute_force(spark, width, percent):
         rows.append((i, " ".join(words)))
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert {tuple(r) for r in near_copies(df, width, percent).collect()} == _components(rows, width, percent)
+
+
+def test_parity_bits_never_differ_in_more_places_than_the_sets():
+    words = [f"w{i}" for i in range(900)]
+    for changed in (0, 1, 7, 60, 900):
+        other = [f"x{i}" if i < changed else w for i, w in enumerate(words)]
+        one, two = (shingles.tokens(" ".join(w), 3) for w in (words, other))
+        bits = sum(int(x).bit_count() for x in (shingles.parities(one) ^ shingles.parities(two)).view("u8"))
+        assert bits <= len(np.setxor1d(one, two))
+        assert (bits == 0) == (changed == 0)
