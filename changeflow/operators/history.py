@@ -5,15 +5,13 @@ one row; the log offset breaks ties. "Latest change per id" is a ``max_by``
 aggregate, so Spark reduces each task's rows before the shuffle and a row
 changed very often does not concentrate in one task.
 
-The current-state copy of the table is kept as Parquet partitioned by a hash
-bucket of ``id``; each merge rewrites only the buckets its changes touch
-(dynamic partition overwrite), so a merge costs the size of those buckets,
-not of the whole table.
+The current-state copy of the table is a Parquet table to which each batch adds the
+latest change of every id it touches; reading it keeps the latest per id. A merge
+costs the size of its batch and never rewrites stored rows, so no crash can lose them.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +21,6 @@ from changeflow.schemas import VALUE_FIELDS
 CHANGE_OPS = ("r", "c", "u", "d")
 # lsn range per bucket of the per-row ordered scans
 LSN_BUCKET = 1 << 30
-MERGE_BUCKETS = 64
 
 
 def decoded_changes(log: DataFrame, with_offset: bool = True) -> DataFrame:
@@ -153,46 +150,28 @@ def reconcile(expected: DataFrame, observed: DataFrame, cols) -> DataFrame:
 # --- current-state copy of the table, kept by merging batches of changes -------
 
 
-def _bucket(n: int) -> Column:
-    return F.pmod(F.xxhash64(F.col("id")), F.lit(n)).cast("int")
+STATE_COLUMNS = ("id", "op", "lsn", "offset", *VALUE_FIELDS)
 
 
-STATE_COLUMNS = ("id", "op", "lsn", "offset", *VALUE_FIELDS)
+def merge_changes(changes: DataFrame, target: str) -> None:
+    """Adds a batch of decoded changes to the state table at ``target``.
 
+    Per id the change with the greatest (lsn, offset) wins when the table is read,
+    so re-applying a batch, applying batches out of order or applying redelivered
+    records leaves the same state. Deletes are kept (op 'd'), so an older change
+    cannot bring a row back.
+    """
+    latest_changes(changes).select(*STATE_COLUMNS).write.mode("append").parquet(target)
 
-def merge_changes(
-    spark: SparkSession, changes: DataFrame, target: str, buckets: int = MERGE_BUCKETS
-) -> None:
-    """Upserts a batch of decoded changes into the state table at ``target``.
 
-    Per id the change with the greatest (lsn, offset) wins, against the batch
-    and the stored state alike, so re-applying a batch, applying batches out
-    of order or applying redelivered records leaves the same state. Deleted
-    ids keep a marker row (op 'd') so an older change cannot bring them back.
+def compact_state(spark: SparkSession, source: str, target: str) -> None:
+    """Writes the state table at ``source`` to a new one with a single change per id.
+
+    The old table stays whole until its owner points the merge to the new one.
     """
-    latest = latest_changes(changes).select(*STATE_COLUMNS).withColumn("bucket", _bucket(buckets))
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException:  # first merge: no state yet
-        current = None
-    if current is not None:
-        touched = latest.select("bucket").distinct()
-        # a semi join on the bucket column prunes the stored partitions read
-        stored = current.join(F.broadcast(touched), "bucket", "left_semi")
-        both = latest.unionByName(stored.select(*STATE_COLUMNS, "bucket"))
-        latest = latest_changes(both.drop("bucket")).select(*STATE_COLUMNS).withColumn(
-            "bucket", _bucket(buckets)
-        )
-    # one task per touched bucket: each merge leaves one file per bucket
-    (
-        latest.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
+    latest_changes(spark.read.parquet(source)).select(*STATE_COLUMNS).write.parquet(target)
 
 
 def read_state(spark: SparkSession, target: str) -> DataFrame:
     """The table rows held by a state table (deleted ids excluded)."""
-    return present_rows(spark.read.parquet(target))
+    return present_rows(latest_changes(spark.read.parquet(target)))

@@ -53,12 +53,19 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return given.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("id")
 
 
+def look_up(rows: DataFrame, *marks: DataFrame) -> DataFrame:
+    """Left joins on ``id``. Rows without an id, often most of them, can't match and
+    go past the joins, in which they would all meet in one task."""
+    given = rows.where(F.col("id").isNotNull())
+    for mark in marks:
+        given = given.join(mark, "id", "left")
+    return given.unionByName(rows.where(F.col("id").isNull()), allowMissingColumns=True)
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Labels each row with the first contract check it fails (``violation``) and
     adds ``duracao_int``. Repeated rows are kept and checked as they are."""
-    flagged = rows.join(
-        repeated_ids(rows).withColumn("_rep", F.lit(True)), "id", "left"
-    )
+    flagged = look_up(rows, repeated_ids(rows).withColumn("_rep", F.lit(True)))
     violation = (
         F.when(id_out_of_range(F.col("id")), "id_out_of_range")
         .when(F.coalesce(F.col("_rep"), F.lit(False)), "id_repeated")
@@ -112,9 +119,7 @@ def bulk_load(spark: SparkSession, incoming: DataFrame, table: DataFrame) -> Dat
         .distinct()
         .withColumn("_exists", F.lit(True))
     )
-    checked = kept.join(existing, "id", "left").join(
-        repeated_ids(kept).withColumn("_rep", F.lit(True)), "id", "left"
-    )
+    checked = look_up(kept, existing, repeated_ids(kept).withColumn("_rep", F.lit(True)))
     reason = (
         F.when(id_out_of_range(F.col("id")), "id_out_of_range")
         .when(F.col("id").isNotNull() & F.coalesce(F.col("_exists"), F.lit(False)), "id_exists")

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.operators import history as hist
 from changeflow.plans.common import CHANGES_CTE, music_log, table
 from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS
-from changeflow.session import materialize, run_dir
+from changeflow.session import job_paths, materialize
 from changeflow.sources.log import read_change_stream
-from changeflow.streaming.views import many_keys_partitions, run_to_end
+from changeflow.streaming.views import many_keys_partitions, run_job
 
 DEFAULT_AS_OF = datetime(2026, 4, 10, tzinfo=timezone.utc)
 
@@ -31,23 +31,21 @@ def table_state_as_of(spark: SparkSession, base: str, as_of: datetime = DEFAULT_
     return hist.state_as_of(hist.decoded_changes(music_log(spark, base)), _ms(as_of))
 
 
-def log_table_merge_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def log_table_merge_job(
+    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+) -> DataFrame:
     """Follows the source table by merging the change stream into a state table.
 
-    A restartable stream: each micro-batch is upserted into the bucketed state
-    table, and the checkpoint records the offsets already applied, so a
-    restart resumes after the last merged batch.
+    Each micro-batch is merged into the state table at ``target``, and the checkpoint
+    records the offsets already applied, so a restart with the same ``target`` resumes
+    after the last merged batch. Returns the table's rows once the stream has ended.
     """
-    work = run_dir(spark, "log_table_merge_job")
-    target = target or f"{work}/state"
+    target, checkpoint = job_paths(spark, "log_table_merge_job", target, checkpoint)
     stream = hist.decoded_changes(
         read_change_stream(spark, base, MUSIC_TOPIC, options={"pathGlobFilter": "change_log*.parquet"})
     )
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(spark, df, target))
-        .option("checkpointLocation", f"{work}/checkpoint")
-    )
-    run_to_end(query, spark, many_keys_partitions(spark))
+    writer = stream.writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(df, target))
+    run_job(writer.option("checkpointLocation", checkpoint), spark, many_keys_partitions(spark), finite)
     return hist.read_state(spark, target)
 
 

@@ -20,7 +20,7 @@ from changeflow.operators.sessions import sessions
 from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, sql_env, sql_int, sql_long, sql_str
 from changeflow.plans.play_views import PLAY_STATS_FINAL_SQL
 from changeflow.schemas import LOG_COLUMNS, MUSIC_TOPIC, VALUE_FIELDS
-from changeflow.session import run_dir
+from changeflow.session import job_paths, run_dir
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
 from changeflow.sources.tables import upsert_rows
@@ -29,6 +29,7 @@ from changeflow.streaming.views import (
     few_keys_partitions,
     many_keys_partitions,
     print_batch,
+    run_job,
     run_to_end,
     run_views,
     to_console,
@@ -79,7 +80,7 @@ def publish_to_collection(store: CollectionStore):
             if view.name == "artist_ranking":
                 df = with_positions(df, plays.ranking_order())
                 measures = ("plays", "position")
-            docs = coll.view_documents(df, view.name, epoch, _GROUP[view.name], measures)
+            docs = coll.view_documents(df, view.name, epoch, _GROUP[view.name], measures, F.col("created"))
             store.write_batch(docs, view.name, epoch)
 
         return write
@@ -138,23 +139,37 @@ def play_stats_console_job(
     return _long_views(spark, results) if finite else None
 
 
-def run_collection_views(spark: SparkSession, stream: DataFrame, store: CollectionStore, checkpoints: str, names=None):
+def run_collection_views(
+    spark: SparkSession, stream: DataFrame, store: CollectionStore, checkpoints: str, names=None, finite: bool = True
+):
     """Genre and user views in update mode, the artist ranking in complete mode,
     each appended to the collection after every batch."""
     views = play_views(stream, ("update", "update", "complete"))
     chosen = [v for v in views if names is None or v.name in names]
-    run_views(chosen, publish_to_collection(store), checkpoints)
+    for view in chosen:
+        # Within a stream this is the batch's time, which the checkpoint keeps: a retried batch has the same ids.
+        view.frame = view.frame.withColumn("created", F.current_timestamp())
+    run_views(chosen, publish_to_collection(store), checkpoints, finite=finite)
 
 
 def _collection_rows(spark: SparkSession, store: CollectionStore) -> DataFrame:
     return coll.typed_documents(store.read(spark))
 
 
-def play_stats_collection_job(spark: SparkSession, base: str) -> DataFrame:
-    """The intended job: the three views appended to the results collection."""
-    work = run_dir(spark, "play_stats_collection_job")
-    store = CollectionStore(f"{work}/collection")
-    run_collection_views(spark, topic_stream(spark, base), store, f"{work}/checkpoints")
+def play_stats_collection_job(
+    spark: SparkSession,
+    base: str,
+    store: CollectionStore | None = None,
+    checkpoints: str | None = None,
+    finite: bool = True,
+) -> DataFrame:
+    """The intended job: the three views appended to the results collection.
+
+    A restart with the same ``store`` and ``checkpoints`` resumes the running totals.
+    """
+    path, beside = job_paths(spark, "play_stats_collection_job", store and store.path, checkpoints)
+    store = store or CollectionStore(path)
+    run_collection_views(spark, topic_stream(spark, base), store, beside, finite=finite)
     return _collection_rows(spark, store).select(
         "query", "epoch", "genero", "usuario", "artista", "plays", "total_duration"
     )
@@ -191,21 +206,23 @@ def artist_ranking_history(spark: SparkSession, base: str) -> DataFrame:
 # --- raw and decoded record streams --------------------------------------------------
 
 
-def land_stream(
-    stream: DataFrame, path: str, checkpoint: str, finite: bool = True, trigger=None, partitions: int | None = None
-):
+def land_stream(stream: DataFrame, path: str, checkpoint: str, finite: bool = True, partitions: int | None = None):
     """Appends a stream to a Parquet table; the file sink commits each batch once."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if finite:
-        return run_to_end(writer, stream.sparkSession, partitions)
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+    return run_job(writer, stream.sparkSession, partitions, finite)
 
 
-def change_stream_scan(spark: SparkSession, base: str) -> DataFrame:
-    """Subscribes to the topic from the earliest offset and lands every record."""
-    work = run_dir(spark, "change_stream_scan")
-    land_stream(topic_stream(spark, base), f"{work}/records", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/records").select(*LOG_COLUMNS)
+def change_stream_scan(
+    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+) -> DataFrame:
+    """Subscribes to the topic from the earliest offset and lands every record at ``target``.
+
+    A restart with the same ``target`` goes on after the last landed record. If not
+    ``finite``, the job runs until it's stopped.
+    """
+    target, checkpoint = job_paths(spark, "change_stream_scan", target, checkpoint)
+    land_stream(topic_stream(spark, base), target, checkpoint, finite)
+    return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
 def dedup_records(stream: DataFrame) -> DataFrame:
@@ -217,14 +234,17 @@ def dedup_records(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["topic", "partition", "offset"])
 
 
-def stream_dedup_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Lands each distinct log record once, whatever the redelivery."""
-    work = run_dir(spark, "stream_dedup_messages")
-    land_stream(
-        dedup_records(topic_stream(spark, base, None)), f"{work}/records", f"{work}/checkpoint",
-        partitions=many_keys_partitions(spark),
-    )
-    return spark.read.parquet(f"{work}/records").select(*LOG_COLUMNS)
+def stream_dedup_messages(
+    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+) -> DataFrame:
+    """Lands each distinct log record once at ``target``, whatever the redelivery.
+
+    A restart with the same ``target`` still knows the records landed before.
+    """
+    target, checkpoint = job_paths(spark, "stream_dedup_messages", target, checkpoint)
+    records = dedup_records(topic_stream(spark, base, None))
+    land_stream(records, target, checkpoint, finite, many_keys_partitions(spark))
+    return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
 def typed_changes(stream: DataFrame) -> DataFrame:
@@ -252,11 +272,16 @@ def typed_changes(stream: DataFrame) -> DataFrame:
     )
 
 
-def log_decode_landing_job(spark: SparkSession, base: str) -> DataFrame:
-    """Decodes the topic once into a typed change table, restartably."""
-    work = run_dir(spark, "log_decode_landing_job")
-    land_stream(typed_changes(topic_stream(spark, base)), f"{work}/changes", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/changes")
+def log_decode_landing_job(
+    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+) -> DataFrame:
+    """Decodes the topic once into a typed change table at ``target``.
+
+    A restart with the same ``target`` neither loses nor repeats rows.
+    """
+    target, checkpoint = job_paths(spark, "log_decode_landing_job", target, checkpoint)
+    land_stream(typed_changes(topic_stream(spark, base)), target, checkpoint, finite)
+    return spark.read.parquet(target)
 
 
 def hourly_genre_plays_stream(spark: SparkSession, base: str) -> DataFrame:

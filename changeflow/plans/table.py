@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import table as tb
 from changeflow.plans.common import table
-from changeflow.session import run_dir
+from changeflow.schemas import ROW_FIELDS
+from changeflow.session import materialize, run_dir
 
 
 def table_conform(spark: SparkSession, base: str) -> DataFrame:
@@ -16,30 +17,43 @@ def table_conform(spark: SparkSession, base: str) -> DataFrame:
     return checked.select("request_id", "received_at", "id", "duracao_int", "violation")
 
 
-def serial_insert(spark: SparkSession, base: str, last_id: int | None = None) -> DataFrame:
-    """Numbers rows without an id above the last issued id and appends them."""
+def _append(rows: DataFrame, target: str) -> None:
+    rows.select(*ROW_FIELDS).write.mode("append").parquet(target)
+
+
+def serial_insert(
+    spark: SparkSession, base: str, last_id: int | None = None, target: str | None = None
+) -> DataFrame:
+    """Numbers rows without an id above the last issued id and appends them to the table at ``target``.
+
+    The table gets its own columns, with durations as numbers; the result has the rows
+    as they were submitted. Without ``target`` they go to a new table.
+    """
     music = table(spark, base, "music", ["id"])
     last = tb.max_id(music) if last_id is None else last_id
     rows = table(spark, base, "incoming_plays").where(F.col("id").isNull()).drop("id", "client")
     numbered = tb.assign_ids(rows, last).select(
         "id", "request_id", "received_at", "usuario", "nome", "artista", "duracao", "genero"
     )
-    target = f"{run_dir(spark, 'serial_insert')}/appended"
-    numbered.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    numbered = materialize(numbered, "serial_insert", "numbered")
+    _append(
+        numbered.withColumn("duracao", tb.duration_int(F.col("duracao"))),
+        target or f"{run_dir(spark, 'serial_insert')}/table",
+    )
+    return numbered
 
 
-def play_bulk_load_job(spark: SparkSession, base: str) -> DataFrame:
-    """Checks submitted plays, numbers and appends the accepted ones, and sets
-    the rejected ones aside in a quarantine table with their reason."""
+def play_bulk_load_job(
+    spark: SparkSession, base: str, target: str | None = None, quarantine: str | None = None
+) -> DataFrame:
+    """Checks submitted plays, numbers the accepted ones and appends them to the table at
+    ``target``, and appends the rejected ones with their reason to the table at ``quarantine``.
+    Without these paths, both go to new tables."""
     work = run_dir(spark, "play_bulk_load_job")
     result = tb.bulk_load(spark, table(spark, base, "incoming_plays"), table(spark, base, "music"))
-    result.write.parquet(f"{work}/result")
-    loaded = spark.read.parquet(f"{work}/result")
-    loaded.where(F.col("reason").isNull()).select(
-        "id", "usuario", "nome", "artista", "duracao", "genero"
-    ).write.mode("append").parquet(f"{work}/music_appended")
-    loaded.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{work}/quarantine")
+    loaded = materialize(result, "play_bulk_load_job", "result")
+    _append(loaded.where(F.col("reason").isNull()), target or f"{work}/table")
+    loaded.where(F.col("reason").isNotNull()).write.mode("append").parquet(quarantine or f"{work}/quarantine")
     return loaded.select("request_id", "id", "usuario", "nome", "artista", "duracao", "genero", "reason")
 
 

@@ -45,6 +45,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def job_paths(spark: SparkSession, job: str, target: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Where a streaming job writes and where it keeps its progress.
+
+    A job with a named ``target`` resumes there: its checkpoint lies beside the
+    table unless named too. Without one, the job starts afresh in a new folder.
+    """
+    target = (target or f"{run_dir(spark, job)}/table").rstrip("/")
+    return target, checkpoint or f"{target}.checkpoint"
+
+
 def materialize(df: DataFrame, job: str, name: str = "part") -> DataFrame:
     """Writes ``df`` once as Parquet under the shared folder and reads it back.
 

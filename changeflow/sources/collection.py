@@ -27,6 +27,20 @@ def object_id(seconds: Column, *parts: Column) -> Column:
     return F.concat(ts, tail)
 
 
+#: The fields that the views write.
+_FIELDS = "query string, epoch long, genero string, usuario string, artista string, plays long, total_duration long, position long"
+
+
+def as_fields(docs: DataFrame) -> DataFrame:
+    """Documents with fields of their own instead of one JSON text; absent fields are null."""
+    return docs.select("_id", F.from_json("doc", _FIELDS).alias("d")).select("_id", "d.*")
+
+
+def as_text(docs: DataFrame) -> DataFrame:
+    """Documents with fields of their own as ``_id`` and ``doc``; null fields are left out."""
+    return docs.select(F.col("_id").cast("string").alias("_id"), F.to_json(F.struct("*")).alias("doc"))
+
+
 @dataclass
 class CollectionStore:
     """Where documents live: ``fmt="parquet"`` at ``path``, or ``fmt="mongodb"``
@@ -44,7 +58,7 @@ class CollectionStore:
         """
         if self.fmt == "mongodb":
             (
-                docs.write.format("mongodb")
+                as_fields(docs).write.format("mongodb")
                 .mode("append")
                 .options(**self.options)
                 .option("operationType", "replace")
@@ -63,15 +77,13 @@ class CollectionStore:
     def read(self, spark: SparkSession) -> DataFrame:
         """Every document, with no filter, projection, sort or limit."""
         if self.fmt == "mongodb":
-            return spark.read.format("mongodb").options(**self.options).load().select(
-                F.col("_id").cast("string").alias("_id"), F.to_json(F.struct("*")).alias("doc")
-            )
+            return as_text(spark.read.format("mongodb").options(**self.options).load())
         return spark.read.schema(DOC_SCHEMA).parquet(self.path).select("_id", "doc")
 
     def read_stream(self, spark: SparkSession, options: Mapping[str, str] | None = None) -> DataFrame:
         """Documents as they are written; each file is read once."""
         if self.fmt == "mongodb":
-            return spark.readStream.format("mongodb").options(**self.options).load()
+            return as_text(spark.readStream.format("mongodb").options(**self.options).load())
         return (
             spark.readStream.schema(DOC_SCHEMA)
             .options(**(options or {}))

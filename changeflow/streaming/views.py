@@ -72,6 +72,19 @@ def run_to_end(writer: DataStreamWriter, spark: SparkSession | None = None, part
     return query
 
 
+def run_job(
+    writer: DataStreamWriter, spark: SparkSession, partitions: int | None = None, finite: bool = True
+) -> StreamingQuery:
+    """Processes what is available now and stops, or, if not ``finite``, keeps polling
+    until the query is stopped or fails."""
+    if finite:
+        return run_to_end(writer, spark, partitions)
+    with state_partitions(spark, partitions):
+        query = writer.start()
+    query.awaitTermination()
+    return query
+
+
 def to_console(
     stream: DataFrame,
     mode: str = "complete",

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
+from changeflow.operators.collection import typed_documents
 from changeflow.plans import collection as cl
+from changeflow.sources.collection import as_fields, as_text
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
 
@@ -40,3 +42,11 @@ def test_print_job_round_trip(spark, small):
     assert set(out) == set(docs)
     for k, doc in docs.items():
         assert json.loads(out[k]) == json.loads(doc)
+
+
+def test_documents_with_fields_read_back_alike(spark):
+    rows = [("a1", '{"_id":{"$oid":"a1"},"query":"genre_counts","epoch":3,"genero":"jazz","plays":7}')]
+    docs = spark.createDataFrame(rows, "_id string, doc string")
+    fields = as_fields(docs)
+    assert fields.select("_id", "epoch", "genero", "plays").first() == ("a1", 3, "jazz", 7)
+    assert typed_documents(as_text(fields)).collect() == typed_documents(docs).collect()

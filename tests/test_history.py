@@ -31,7 +31,7 @@ def test_merge_in_increments_equals_one_run(spark, small):
     target = os.path.join(tempfile.mkdtemp(prefix="run-"), "state")
     # three increments by offset, applied newest first, plus one applied twice
     for lo, hi in ((600, 10**9), (0, 300), (300, 600), (0, 300)):
-        hist.merge_changes(spark, changes.where((F.col("offset") >= lo) & (F.col("offset") < hi)), target, buckets=4)
+        hist.merge_changes(changes.where((F.col("offset") >= lo) & (F.col("offset") < hi)), target)
     once = hist.present_rows(hist.latest_changes(changes))
     assert_same_rows(rows_of(hist.read_state(spark, target)), rows_of(once))
     changes.unpersist()

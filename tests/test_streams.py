@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators import collection as coll
-from changeflow.plans import capture, play_views, streams
+from changeflow.plans import capture, history, play_views, streams
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
 from changeflow.sources.tables import upsert_rows
@@ -163,3 +164,17 @@ def test_upsert_replaces_rows_with_null_keys(spark):
         rows = [(None, "d1", plays), ("rock", "d1", plays), ("rock", None, plays)]
         upsert_rows(spark.createDataFrame(rows, "genero string, day string, plays int"), target, ["genero", "day"], "day")
     assert sorted(r.plays for r in spark.read.parquet(target).collect()) == [2, 2, 2]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.change_stream_scan, streams.stream_dedup_messages, streams.log_decode_landing_job, history.log_table_merge_job],
+)
+def test_stopped_job_goes_on_where_it_was(spark, small, job):
+    log = pq.read_table(os.path.join(small, "change_log.parquet"))
+    folder, target = (tempfile.mkdtemp(prefix="run-") for _ in range(2))
+    half = len(log) // 2
+    for name, part in (("change_log_1", log.slice(0, half)), ("change_log_2", log.slice(half))):
+        pq.write_table(part, f"{folder}/{name}.parquet")
+        result = job(spark, folder, f"{target}/table")
+    assert_same_rows(rows_of(result), rows_of(job(spark, small)))

@@ -36,3 +36,14 @@ def test_bulk_load_ids_unique_and_above(spark, medium):
     ids = [r.id for r in out.where("reason IS NULL").collect()]
     assert len(ids) == len(set(ids)) and None not in ids
     assert out.select("request_id").distinct().count() == out.count()
+
+
+def test_rows_are_appended_to_the_named_table(spark, small, tmp_path):
+    target, quarantine = str(tmp_path / "music"), str(tmp_path / "rejected")
+    numbered = tp.serial_insert(spark, small, target=target).count()
+    loaded = tp.play_bulk_load_job(spark, small, target, quarantine)
+    accepted = loaded.where("reason is null").count()
+    stored = spark.read.parquet(target)
+    assert stored.columns == ["id", "usuario", "nome", "artista", "duracao", "genero"]
+    assert stored.count() == numbered + accepted
+    assert spark.read.parquet(quarantine).count() == loaded.count() - accepted > 0
