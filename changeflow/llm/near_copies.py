@@ -150,7 +150,13 @@ def _links_between(rare: DataFrame, sets: DataFrame, links: DataFrame, percent:
     rare = rare.join(groups, "doc_id", "left").join(sets.select("doc_id", "parities"), "doc_id")
     rare = rare.select("token", "doc_id", "size", "rank", "parities", F.coalesce("component", "doc_id").alias("group"))
     rare = materialize(rare, _JOB)
-    matrix = rare.groupBy("token", "group").agg(F.min("rank").alias("least"))
+    # Where just one set of a group has the token, its parity bits can keep the group closed.
+    single = F.count(F.lit(1)) == 1
+    matrix = rare.groupBy("token", "group").agg(
+        F.min("rank").alias("least"),
+        F.when(single, F.min("size")).alias("b_size"),
+        F.when(single, F.min("parities")).alias("b_parities"),
+    )
 
     def reachable(size: str, rank: str, other: str) -> Column:
         # The overlap is at most size - rank, and the union at least size + the other's rank.
@@ -160,10 +166,14 @@ def _links_between(rare: DataFrame, sets: DataFrame, links: DataFrame, percent:
         F.col("token").alias("a_token"), F.col("doc_id").alias("a"), F.col("size").alias("a_size"),
         F.col("rank").alias("a_rank"), F.col("parities").alias("a_parities"), "group",
     )
-    asked = matrix.select("token", F.col("group").alias("asked"), "least")
-    opened = one.join(
-        asked, (F.col("a_token") == F.col("token")) & (F.col("group") != F.col("asked")) & reachable("a_size", "a_rank", "least")
-    ).select("a_token", "a", "a_size", "a_rank", "a_parities", "asked")
+    asked = matrix.withColumnRenamed("group", "asked")
+    to_open = (
+        (F.col("a_token") == F.col("token"))
+        & (F.col("group") != F.col("asked"))
+        & reachable("a_size", "a_rank", "least")
+        & F.coalesce(_may_be_similar(percent), F.lit(True))
+    )
+    opened = one.join(asked, to_open).select("a_token", "a", "a_size", "a_rank", "a_parities", "asked")
     members = rare.select(
         "token", F.col("doc_id").alias("b"), F.col("size").alias("b_size"), F.col("rank").alias("b_rank"),
         F.col("parities").alias("b_parities"), "group",
