@@ -13,61 +13,18 @@ a statement. A text in which no known text opens is passed over without a digest
 from __future__ import annotations
 
 import re
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import add_once
 
-#: Licence texts by SPDX identifier, without copyright lines.
+#: Licence texts by SPDX identifier, from where they open: titles and copyright lines before that are left out.
 LICENCE_TEXTS = {
-    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-associated documentation files (the "Software"), to deal in the Software without restriction, including without
-limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
-and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
-Software.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
-WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
-COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
-OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted
-provided that the following conditions are met:
-1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
-disclaimer.
-2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
-disclaimer in the documentation and/or other materials provided with the distribution.
-THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
-INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
-DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
-SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
-SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
-WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
-THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
-    "0BSD": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-hereby granted.
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
-IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
-INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
-ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
-THIS SOFTWARE.""",
-    "Zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
-be held liable for any damages arising from the use of this software.
-Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
-it and redistribute it freely, subject to the following restrictions:
-1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
-you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
-required.
-2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
-software.
-3. This notice may not be removed or altered from any source distribution.""",
+    file.name.removesuffix(".txt"): file.read_text("utf-8")
+    for file in sorted((files(__package__) / "licence_texts").iterdir(), key=lambda file: file.name)
+    if file.name.endswith(".txt")
 }
 
 #: Short notices that stand for a licence.
@@ -92,6 +49,7 @@ EQUIVALENT_WORDS = {
     "authorisation": "authorization",
     "favour": "favor",
     "fulfil": "fulfill",
+    "https": "http",
     "licence": "license",
     "licenced": "licensed",
     "merchantibility": "merchantability",
@@ -107,18 +65,30 @@ OPENING_WORDS = 4
 
 _LICENCE_NAME = (
     "(?:mit|expat|x11|isc|zlib|zlib libpng|0bsd|(?:simplified |new |modified |revised |original )?bsd"
-    "|(?:bsd )?(?:[023] ?|zero |two |three )clause(?: bsd)?|apache|boost software|mozilla public"
+    "|(?:bsd )?(?:[023] ?|zero |two |three )clause(?: bsd)?|apache|artistic|boost software|mozilla public"
     "|gnu (?:affero |lesser |library )?general public|gnu free documentation)"
 )
-_DATE = r"(?: (?:\d{1,2} )?[a-z]{3,9} \d{4})?"
+_DATE = r"(?: (?:\d{1,2} )?[a-z]{3,9}(?: \d{1,2}th)? \d{4})?"
 #: Titles in canonical form, with the version, date and address that may follow.
 _TITLES = (
     rf"(?:(?:the )?(?:{_LICENCE_NAME} )?license(?: {_LICENCE_NAME})?(?: v(?:ersion)? ?\d(?: \d)?)?{_DATE}"
-    r"(?: http www apache org licenses)?|creative commons legal code|cc0 1 0 universal|all rights reserved)"
+    r"(?: http www apache org licenses)?|creative commons legal code|cc0 1 0 universal|preamble|all rights reserved)"
+)
+#: After a text has opened, a statement is a paragraph of its own, or the last line.
+_STATEMENT = (
+    r"\n *\n *(?:copyright (?:c|\d{4}|year|yyyy)|c \d{4}) [^\n]*(?:\n *[^\s][^\n]*)*(?=\n *\n|\s*\z)"
+    r"|\n *(?:copyright (?:c|\d{4})|c \d{4}) [^\n]*\s*\z"
 )
-#: A statement that begins a line, in a text that has already opened.
-_STATEMENT = r"(?m)^ *copyright (?:c|\d{4}|year|yyyy) [^\n]*$|^ *c \d{4} [^\n]*$|^ *all rights reserved *$"
 
+#: Advice after the terms on how to use a licence; copies fill it in or leave it out.
+_ADVICE = [
+    r"(?: end of terms and conditions)?(?: appendix how to apply the apache license to your work .{1,900}?)?"
+    r"(?: copyright .{1,200}?)? licensed under the apache license version 2 0 the license .{1,700}? limitations under the license(?= )",
+    r"(?: end of terms and conditions)?(?: appendix)? how to apply these terms to your new (?:programs|libraries) .{1,4000}?"
+    r"(?: that s all there is to it| public license instead of this license(?: but first please read http www gnu org (?:licenses|philosophy) why ?not ?lgpl html)?)(?= )",
+    r" addendum how to use this license for your documents .{1,3000}? to permit their use in free software(?= )",
+    r" end of terms and conditions(?= $)",
+]
 #: Places where a copy names its own holder.
 _HOLDERS = {
     r" neither the names? of .{1,150}? nor the names of (?:its|any|the|their)(?: other)? contributors may ": " neither the name of the holder nor the names of its contributors may ",
@@ -144,11 +114,14 @@ def _flowing(form: Column) -> Column:
 
 
 def _body(form: Column) -> Column:
-    """The canonical form of a text that has opened, without line breaks."""
+    """What counts of the canonical form of a text that has opened, without spaces and line breaks."""
     text = F.concat(F.lit(" "), _flowing(F.regexp_replace(form, _STATEMENT, " ")), F.lit(" "))
+    for advice in _ADVICE:
+        text = F.regexp_replace(text, advice, "")
     for written, counted in _HOLDERS.items():
         text = F.regexp_replace(text, written, counted)
-    return F.trim(text)
+    # A hyphen at the end of a line parts a word or joins two.
+    return F.replace(text, F.lit(" "), F.lit(""))
 
 
 def _digest(form: Column, openings: str) -> Column:
