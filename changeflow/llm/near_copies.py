@@ -18,6 +18,8 @@ cheap to exact:
 
 Links within a group that is connected already aren't needed, so a group of a
 thousand variants costs about a thousand comparisons.
+
+The result therefore names components only. It can't tell how many links a text has.
 """
 
 from __future__ import annotations
