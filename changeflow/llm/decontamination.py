@@ -4,8 +4,8 @@ The test items are indexed by their words, with BM25 weights. A training text is
 in overlapping passages, and each passage is a query that retrieves every item above a
 score. Scores are shares of what the item would score against itself, so one threshold
 fits short and long items. As in block-max WAND, items stand in blocks for which each
-word's greatest weight is known; blocks whose greatest possible score is too low are
-skipped without looking at their items. What is retrieved counts as leaked only if
+word's greatest weight is known; a passage is skipped without looking at any item if
+the greatest possible score of all blocks is too low. What is retrieved counts as leaked only if
 enough of both the item's question and its answer stands in the passage.
 """
 
@@ -13,21 +13,24 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.session import materialize
+
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.8
 SHINGLE = 5
 BLOCK = 16
-#: Items indexed at once; a larger benchmark is searched for in several passes.
-ITEMS_AT_ONCE = 4000
+#: Items indexed at once, about; a larger benchmark is searched for in several passes.
+ITEMS_AT_ONCE = 2000
 
 LEAKS = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 
@@ -57,7 +60,9 @@ class ItemIndex:
 
     items: list[tuple[int | None, list[str], list[str]]]
     terms: dict[str, int]
-    #: The weight of each term (row) in each item; the last row, of unknown words, is 0.
+    #: Postings: term t is in the items ``posted[starts[t] : starts[t + 1]]``, with the weights there.
+    starts: np.ndarray
+    posted: np.ndarray
     weights: np.ndarray
     #: The greatest weight of each term in each block of items.
     blocks: np.ndarray
@@ -69,16 +74,22 @@ class ItemIndex:
         """``documents``: in how many of ``total`` items each word is."""
         rows = [(item, text, found) for item, text in rows if (found := words(text))]
         terms = {term: i for i, term in enumerate(sorted({w for _, _, found in rows for w in found}))}
-        weights = np.zeros((len(terms) + 1, -(-max(len(rows), 1) // BLOCK) * BLOCK), "f4")
         mean = sum(len(found) for *_, found in rows) / max(len(rows), 1)
+        postings = []
         for i, (_, _, found) in enumerate(rows):
+            weighed = {}
             for term, n in Counter(found).items():
                 rarity = np.log1p((total - documents[term] + 0.5) / (documents[term] + 0.5))
-                weights[terms[term], i] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(found) / mean))
-        weights /= np.maximum(weights.sum(0), 1e-9)
-        blocks = weights.reshape(len(weights), -1, BLOCK).max(2)
+                weighed[terms[term]] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(found) / mean))
+            own = max(sum(weighed.values()), 1e-9)
+            postings += [(term, i, weight / own) for term, weight in weighed.items()]
+        postings.sort()
+        term, posted, weights = (np.array([p[k] for p in postings], kind) for k, kind in enumerate(("i8", "i4", "f4")))
+        starts = np.searchsorted(term, np.arange(len(terms) + 1))
+        blocks = np.zeros((len(terms), -(-max(len(rows), 1) // BLOCK)), "f4")
+        np.maximum.at(blocks, (term, posted // BLOCK), weights)
         items = [(item, *map(words, question_and_answer(text))) for item, text, _ in rows]
-        return cls(items, terms, weights, blocks, 2 * max((len(found) for *_, found in rows), default=1))
+        return cls(items, terms, starts, posted, weights, blocks, 2 * max((len(found) for *_, found in rows), default=1))
 
     def search(self, text: str | None) -> list[dict]:
         """The items that leaked into a text, each with its best passage's figures."""
@@ -93,27 +104,29 @@ class ItemIndex:
                 query = query[1:]
             if not query.size:
                 continue
-            open_blocks = np.flatnonzero(self.blocks[query].sum(0) >= MIN_SCORE)
-            if not open_blocks.size:
+            if not (self.blocks[query].sum(0) >= MIN_SCORE).any():
                 continue
-            near = (open_blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            scores = self.weights[query[:, None], near].sum(0)
+            spans = [slice(self.starts[term], self.starts[term + 1]) for term in query]
+            scores = np.bincount(
+                np.concatenate([self.posted[span] for span in spans]), np.concatenate([self.weights[span] for span in spans])
+            )
             passage = None
             for k in np.flatnonzero(scores >= MIN_SCORE):
-                item, question, answer = self.items[near[k]]
+                item, question, answer = self.items[k]
                 passage = passage or f" {' '.join(found[start : start + self.passage])} "
                 asked, answered = _overlap(question, passage), _overlap(answer, passage)
                 if min(asked, answered) >= MIN_OVERLAP:
                     leak = {"item_id": item, "score": float(scores[k]), "question": asked, "answer": answered}
-                    if leak["score"] > leaks.get(near[k], leak | {"score": 0})["score"]:
-                        leaks[near[k]] = leak
+                    if leak["score"] > leaks.get(k, leak | {"score": 0})["score"]:
+                        leaks[k] = leak
         return list(leaks.values())
 
 
-def item_indexes(benchmark: DataFrame) -> list[ItemIndex]:
-    """Indexes over all items (item_id, text), of ``ITEMS_AT_ONCE`` items or about that each.
+def item_indexes(benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -> tuple[int, Iterator[ItemIndex]]:
+    """The number of indexes over all items (item_id, text), and the indexes, each built when it is asked for.
 
-    Items without a word are passed over. Word counts are taken over all items.
+    An index holds ``at_once`` items or about that. Items without a word are passed
+    over. Word counts are taken over all items.
     """
 
     @F.pandas_udf("array<string>")
@@ -122,35 +135,50 @@ def item_indexes(benchmark: DataFrame) -> list[ItemIndex]:
 
     items = benchmark.where("text is not null").select("item_id", "text", distinct_words(F.col("text")).alias("words"))
     total = items.count()
-    passes = max(1, -(-total // ITEMS_AT_ONCE))
-    indexes = []
-    for k in range(passes):
+    passes = max(1, -(-total // at_once))
+
+    def build(k: int) -> ItemIndex:
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         here = part.select(F.explode("words").alias("word")).distinct()
         counts = items.select(F.explode("words").alias("word")).join(here, "word").groupBy("word").count()
         rows = sorted(part.select("item_id", "text").collect(), key=lambda r: (len(r["text"]), r["text"]))
-        indexes.append(ItemIndex.build(rows, Counter(dict(counts.collect())), total))
-    return indexes
+        return ItemIndex.build(rows, Counter(dict(counts.collect())), total)
+
+    return passes, map(build, range(passes))
 
 
-def _leaks(index: ItemIndex):
+def leaked_items(text: Column, index: ItemIndex) -> Column:
+    """The items of an index that leaked into a text; none for a null or empty one."""
+
     def search(texts: pd.Series) -> pd.Series:
         return pd.Series([index.search(text) for text in texts], dtype=object)
 
-    return F.pandas_udf(search, LEAKS)
+    return F.pandas_udf(search, LEAKS)(text)
 
 
-def leaked_items(text: Column, indexes: list[ItemIndex]) -> Column:
-    """The items that leaked into a text; none for a null or empty one."""
-    return F.flatten(F.array(*[_leaks(index)(text) for index in indexes]))
+def _leaks(docs: DataFrame, key: str, passes: int, indexes: Iterator[ItemIndex]) -> DataFrame:
+    """A row for each document and leaked item. Of several passes, each is written before the next index is built."""
+    found = []
+    for index in indexes:
+        part = docs.select(key, leaked_items(F.col("text"), index).alias("leaks")).select(key, F.inline("leaks"))
+        found.append(part if passes == 1 else materialize(part, "benchmark_leaks"))
+    return reduce(DataFrame.union, found)
 
 
-def leak_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leak_report(docs: DataFrame, benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """A row for each document and item that leaked into it: doc_id, item_id, score, question, answer."""
-    found = leaked_items(F.col("text"), item_indexes(benchmark))
-    return docs.select("doc_id", found.alias("leaks")).select("doc_id", F.inline("leaks"))
+    return _leaks(docs, "doc_id", *item_indexes(benchmark, at_once))
+
 
+def clean_documents(docs: DataFrame, benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """The documents into which no item leaked, with all their columns.
 
-def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents into which no item leaked, with all their columns."""
-    return docs.where(F.size(leaked_items(F.col("text"), item_indexes(benchmark))) == 0)
+    For several passes the documents are written once, with a number for each row,
+    since ids may be null or repeated.
+    """
+    passes, indexes = item_indexes(benchmark, at_once)
+    if passes == 1:
+        return docs.where(F.size(leaked_items(F.col("text"), next(indexes))) == 0)
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "benchmark_leaks", "documents")
+    leaked = _leaks(numbered, "_row", passes, indexes).select("_row").distinct()
+    return numbered.join(leaked, "_row", "left_anti").select(*docs.columns)
