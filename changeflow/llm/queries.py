@@ -6,15 +6,20 @@ Each function takes (spark, base), ``base`` being a folder with ``documents.parq
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import add_once
 from changeflow.llm import byte_bpe
+from changeflow.llm.collocations import collocations as top_collocations
 from changeflow.llm.decontamination import leak_report
+from changeflow.llm.fingerprints import fingerprint_components
 from changeflow.llm.licences import find_licences, known_licences
 from changeflow.llm.line_dedup import delete_repeated_lines
 from changeflow.llm.line_quality import quality_report
+from changeflow.llm.manifest import manifest, root_from, row_digest, siblings
 from changeflow.llm.near_copies import near_copies as near_copy_components
 from changeflow.llm.secret_scan import secret_report
 from changeflow.llm.shards import shard_documents
@@ -87,3 +92,35 @@ def document_tokens(spark: SparkSession, base: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def data_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """A manifest of all documents, checked against a delivery in which every third text lost its capitals.
+
+    Returns each document's leaf, its roots, a digest of its proof, the root that the
+    delivered row leads to, and whether that is the manifest's.
+    """
+    text = F.col("text")
+    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    fields = [F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars")]
+    delivered = F.when(changed, row_digest(*fields, lowered)).otherwise(row_digest(*fields, text))
+    listed = manifest(_table(spark, base, "documents"), others={"delivered": delivered})
+    return listed.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256"),
+        root_from(F.col("delivered"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Components of documents whose fingerprints differ in at most three bits."""
+    return fingerprint_components(_table(spark, base, "documents"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return top_collocations(_table(spark, base, "documents"))
