@@ -18,7 +18,7 @@ from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,12 +32,34 @@ PART_BORDER = re.compile(r" (?=\S)")
 
 #: Characters of texts that are encoded together.
 AT_ONCE = 100_000
-#: Characters of distinct parts whose ids a worker remembers; beyond it starts afresh.
-REMEMBERED = 4_000_000
+#: A blank before white space or the end, where a text isn't cut.
+NO_BORDER = re.compile(r" (?!\S)")
+
+#: Characters of distinct parts, and of distinct pieces, after which a worker forgets those not used since as many before.
+REMEMBERED = 1_000_000
 
 _BIT = tuple(1 << i for i in range(256))
 
 
+class Recent:
+    """Ids of what was met lately: used entries outlive the others when it fills up."""
+
+    def __init__(self):
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+        self.size = 0
+
+    def unknown(self, keys: set[str]) -> set[str]:
+        """Those of ``keys`` that have no ids yet; all others are in ``new`` afterwards."""
+        if self.size > REMEMBERED:
+            self.new, self.old, self.size = {}, self.new, 0
+        missing = keys.difference(self.new)
+        again = missing & self.old.keys()
+        self.new.update((key, self.old[key]) for key in again)
+        self.size += sum(map(len, missing))
+        return missing - again
+
+
 class Encoder:
     """Encodes and decodes with one vocabulary; keeps the ids of what it has met."""
 
@@ -50,8 +72,8 @@ class Encoder:
         self.pairs = np.array([self.ranks.get(bytes([i, j]), -1) for i in range(256) for j in range(256)], "i4")
         self.words = [0] * (max(self.tokens, default=0) // 256 + 1)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.parts: dict[str, bytes] = {}
-        self.remembered = 0
+        #: What follows a blank, by its text without the blank; and what the split pattern matches.
+        self.parts, self.pieces = Recent(), Recent()
 
     def merge(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of each piece; all pieces go through one queue, in which none meets another.
@@ -83,7 +105,7 @@ class Encoder:
         filled, starts = np.unique(ranks[order], return_index=True)
         places = order.tolist()
         buckets = {rank: places[i:j] for rank, (i, j) in zip(filled.tolist(), pairwise([*starts.tolist(), len(places)]), strict=True)}
-        top = 0
+        top, fresh = 0, []
         for rank in buckets:
             words[rank >> 8] |= bit[rank & 255]
             top |= 1 << (rank >> 8)
@@ -105,21 +127,29 @@ class Encoder:
                 gone, left = end[i], before[i]
                 after = end[i] = end[gone]
                 pair[gone] = pair[i] = -1
-                fresh = []
+                # The new pairs to the right and left; most are in no vocabulary.
                 if before[after] >= 0:
                     before[after] = i
-                    fresh.append((i, rank_of(whole[i : end[after]], -1)))
+                    made = rank_of(whole[i : end[after]])
+                    if made is not None:
+                        pair[i] = made
+                        fresh.append((i, made))
                 if left >= 0:
-                    fresh.append((left, rank_of(whole[left:after], -1)))
-                for at, made in fresh:
-                    pair[at] = made
+                    made = rank_of(whole[left:after])
+                    if made is None:
+                        pair[left] = -1
+                    else:
+                        pair[left] = made
+                        fresh.append((left, made))
+                while fresh:
+                    at, made = fresh.pop()
                     if made in buckets:
                         buckets[made].append(at)
-                    elif made >= 0:
+                    else:
                         buckets[made] = [at]
                         words[made >> 8] |= bit[made & 255]
                         top |= 1 << (made >> 8)
-                    if 0 <= made < lowest:
+                    if made < lowest:
                         lowest = made
             if bucket:
                 buckets[rank] = bucket
@@ -138,8 +168,7 @@ class Encoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         held, size = [], 0
         for text in texts:
-            first, *rest = PART_BORDER.split(text)
-            held.append([first, *map(" ".__add__, rest)])
+            held.append(PART_BORDER.split(text) if NO_BORDER.search(text) else text.split(" "))
             size += len(text)
             if size >= AT_ONCE:
                 yield from self._encode_parts(held)
@@ -147,18 +176,18 @@ class Encoder:
         yield from self._encode_parts(held)
 
     def _encode_parts(self, texts: list[list[str]]) -> list[bytes]:
-        if self.remembered > REMEMBERED:
-            self.parts, self.remembered = {}, 0
-        cut = {part: self.split(part) for part in set().union(*texts).difference(self.parts)}
-        pieces = {piece: piece.encode() for found in cut.values() for piece in found}
-        packed = {piece: _packed([self.ranks[x]]) for piece, x in pieces.items() if x in self.ranks}
-        rest = [piece for piece in pieces if piece not in packed]
+        firsts = [self.split(parts.pop(0)) for parts in texts]
+        cut = {part: self.split(" " + part) for part in self.parts.unknown(set().union(*texts))}
+        pieces = {piece: piece.encode() for piece in self.pieces.unknown(set().union(*firsts, *cut.values()))}
+        known = self.pieces.new
+        known.update((piece, _packed([self.ranks[x]])) for piece, x in pieces.items() if x in self.ranks)
+        rest = [piece for piece in pieces if piece not in known]
         if rest:
-            packed.update(zip(rest, map(_packed, self.merge([pieces[piece] for piece in rest])), strict=True))
-        of = packed.__getitem__
-        self.parts.update((part, b"".join(map(of, found))) for part, found in cut.items())
-        self.remembered += sum(map(len, cut))
-        return [b"".join(map(self.parts.__getitem__, parts)) for parts in texts]
+            known.update(zip(rest, map(_packed, self.merge([pieces[piece] for piece in rest])), strict=True))
+        of = known.__getitem__
+        self.parts.new.update((part, b"".join(map(of, found))) for part, found in cut.items())
+        of_part = self.parts.new.__getitem__
+        return [b"".join([*map(of, first), *map(of_part, parts)]) for first, parts in zip(firsts, texts, strict=True)]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -187,9 +216,9 @@ def encode(text: Column, path: str | None = None) -> Column:
     """
     path = path or rank_file()
 
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(_encoder(path).encode(x or "" for x in texts)), dtype=object)
+    @F.arrow_udf("binary")
+    def ids(texts: pa.Array) -> pa.Array:
+        return pa.array(_encoder(path).encode(x.as_py() or "" for x in texts), pa.binary())
 
     return ids(text)
 
@@ -198,10 +227,10 @@ def decode(ids: Column, path: str | None = None) -> Column:
     """The UTF-8 bytes that packed token ids stand for; null gives null."""
     path = path or rank_file()
 
-    @F.pandas_udf("binary")
-    def content(packed: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def content(packed: pa.Array) -> pa.Array:
         run = _encoder(path).decode
-        return pd.Series([None if x is None else run(x) for x in packed], dtype=object)
+        return pa.array((run(x.as_py()) if x.is_valid else None for x in packed), pa.binary())
 
     return content(ids)
 
