@@ -43,8 +43,8 @@ _CLEAN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + BORDER * len(_ENDS)
 )
 
-#: Bytes of text in which a task counts at once.
-AT_ONCE = 10_000_000
+#: Bytes of text whose words a task numbers and counts at once.
+AT_ONCE = 2_000_000
 TABLE_BITS = 1 << 25
 _PART = 1 << 15  # bits that one row of Spark's bitmap functions holds
 
@@ -71,35 +71,39 @@ class _Numbers(dict):
         return found
 
 
-def count_phrases(lang: str, text: bytes, size: int, wanted: Wanted | None) -> tuple[pa.Array, np.ndarray]:
-    """The phrases of ``size`` words in cleaned text, and their counts."""
+def number_words(text: bytes) -> tuple[bytes, np.ndarray]:
+    """The distinct words of cleaned text, joined by blanks, and the text as their numbers; 0 is a border."""
     numbers = _Numbers({BORDER: 0})
     words = text.replace(BORDER, b" " + BORDER + b" ").split()
-    ids = np.fromiter(map(numbers.__getitem__, words), "i8", len(words))
-    del words
+    ids = np.fromiter(map(numbers.__getitem__, words), "i4", len(words))
+    return b" ".join(numbers), ids
+
+
+def count_phrases(lang: str, words: list[bytes], ids: np.ndarray, size: int, wanted: Wanted | None) -> tuple[pa.Array, np.ndarray]:
+    """The phrases of ``size`` words in a numbered text, and their counts."""
     count = max(len(ids) - size + 1, 0)
     inside = np.ones(count, bool)
     for k in range(size):
         inside &= ids[k : k + count] != 0
-    starts = np.flatnonzero(inside)
     if wanted is not None:
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), "u8", len(numbers))
-        kept = np.zeros(len(starts), bool)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words))
+        kept = np.zeros(count, bool)
         for alternative in wanted:
-            held = np.ones(len(starts), bool)
+            places = np.flatnonzero(inside)
             for first, length, table in alternative:
-                slot = _slot(lang, [hashes[ids[starts + first + k]] for k in range(length)])
-                held &= (table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("u1")) & 1 == 1
-            kept |= held
-        starts = starts[kept]
-    # A phrase's name is a number in base len(numbers); long ones are renamed to fit 63 bits.
-    names, span = ids[starts], len(numbers)
+                slot = _slot(lang, [hashes[ids[places + (first + k)]] for k in range(length)])
+                places = places[(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype("u1")) & 1 == 1]
+            kept[places] = True
+        inside = kept
+    starts = np.flatnonzero(inside)
+    # A phrase's name is a number in base len(words); long ones are renamed to fit 63 bits.
+    names, span = ids[starts].astype("i8"), len(words)
     for k in range(1, size):
-        if span * len(numbers) >= 1 << 63:
+        if span * len(words) >= 1 << 63:
             names, span = np.unique(names, return_inverse=True)[1].astype("i8"), len(names)
-        names, span = names * len(numbers) + ids[starts + k], span * len(numbers)
+        names, span = names * len(words) + ids[starts + k], span * len(words)
     _, places, counts = np.unique(names, return_index=True, return_counts=True)
-    spelled, places = pa.array(list(numbers), pa.binary()), starts[places]
+    spelled, places = pa.array(words, pa.binary()), starts[places]
     parts = [spelled.take(pa.array(ids[places + k])) for k in range(size)]
     phrases = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.binary())) if size > 1 else parts[0]
     return phrases.cast(pa.string()), counts
@@ -114,28 +118,41 @@ def _parts(text: bytes) -> Iterator[bytes]:
     yield text[start:] if start else text
 
 
-def _counts(texts: DataFrame, size: int, wanted: Wanted | None = None) -> DataFrame:
-    """How often each phrase of ``size`` words occurs: lang, phrase, a."""
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Texts of a language put together in large parts and cut into words once: lang, words, ids."""
 
-    def counted(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+    def numbered(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, found in held.items():
             for part in _parts(BORDER.join(found)):
-                phrases, counts = count_phrases(lang, part, size, wanted)
-                langs = pa.array([lang]).take(pa.array(np.zeros(len(counts), "i8")))
-                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "a"])
+                words, ids = number_words(part)
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "words": [words], "ids": [ids.tobytes()]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = {}, 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                held.setdefault(lang, []).append(text.translate(_CLEAN))
-                size += len(text)
+            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
+                held.setdefault(lang.as_py(), []).append(text.as_py().translate(_CLEAN))
+                size += len(held[lang.as_py()][-1])
                 if size >= AT_ONCE:
-                    yield from counted(held)
+                    yield from numbered(held)
                     held, size = {}, 0
-        yield from counted(held)
+        yield from numbered(held)
+
+    return texts.mapInArrow(number, "lang string, words binary, ids binary")
+
+
+def _counts(numbered: DataFrame, size: int, wanted: Wanted | None = None) -> DataFrame:
+    """How often each phrase of ``size`` words occurs: lang, phrase, a."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, words, ids in zip(*batch.columns, strict=True):
+                lang, ids = lang.as_py(), np.frombuffer(ids.as_buffer(), "i4")
+                phrases, counts = count_phrases(lang, words.as_py().split(b" "), ids, size, wanted)
+                langs = pa.array([lang]).take(pa.array(np.zeros(len(counts), "i8")))
+                yield pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts)], ["lang", "phrase", "a"])
 
-    found = texts.mapInArrow(count, "lang string, phrase string, a long")
+    found = numbered.mapInArrow(count, "lang string, phrase string, a long")
     return found.groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
@@ -230,6 +247,7 @@ def collocations(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")
     )
     enough = F.col("a") >= min_count
+    texts = materialize(_numbered(texts), _JOB, "numbered")
     every = materialize(_counts(texts, 1), _JOB, "words")
     totals = every.groupBy("lang").agg(F.sum("a").alias("n"))
     words = every.where(enough)
