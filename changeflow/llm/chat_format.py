@@ -65,8 +65,10 @@ def _is_text(part: Column) -> Column:
 
 def _visit(part: Column, at: Column) -> Column:
     number = (at + 1).cast("string")
-    return F.when(_is_text(part), escape(F.coalesce(part["text"], F.lit("")))).otherwise(
-        F.concat(F.lit("<|"), escape(part["kind"]), F.lit(":"), number, F.lit("|>"))
+    placeholder = F.concat(F.lit("<|"), escape(part["kind"]), F.lit(":"), number, F.lit("|>"))
+    return F.struct(
+        F.when(_is_text(part), F.coalesce(part["text"], F.lit(""))).alias("text"),
+        F.when(~_is_text(part), placeholder).alias("placeholder"),
     )
 
 
@@ -78,8 +80,22 @@ def _tokens(part: Column) -> Column:
 
 
 def flatten_parts(parts: Column) -> Column:
-    """The text of a message, placeholders in the order of its parts."""
-    return F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), _visit), "")
+    """The text of a message, placeholders in the order of its parts.
+
+    Neighbouring text parts are joined before they are escaped, since a control string
+    may be spread over them.
+    """
+    visited = F.transform(F.coalesce(parts, F.array().cast(f"array<{PART_TYPE}>")), _visit)
+
+    def add(said: Column, part: Column) -> Column:
+        closed = F.concat(said["done"], escape(said["text"]), part["placeholder"])
+        return F.struct(
+            F.coalesce(closed, said["done"]).alias("done"),
+            F.coalesce(F.concat(said["text"], part["text"]), F.lit("")).alias("text"),
+        )
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(visited, start, add, lambda said: F.concat(said["done"], escape(said["text"])))
 
 
 def attachments(parts: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.ordering import with_positions
+from changeflow.llm.rows import packed, unpacked
 from changeflow.session import materialize
 
 MIN_WORDS = 50
@@ -139,17 +140,22 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     ``deleted_lines``, their numbers (empty if there are none).
 
     All rows and columns stay; a text that was all copies is empty, a null text null.
+    A column ``deleted_lines`` that was there before is replaced.
     """
-    names = docs.columns
+    rows = without_repeated_lines(docs, min_words)
+    return rows.select(*unpacked([x for x in docs.columns if x != "deleted_lines"], text=F.col("text")), "deleted_lines")
+
+
+def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Every row as it was (``row``), its ``text`` without later copies, and ``deleted_lines``."""
     # Texts are shuffled once whatever the number of copies, so needs grow with the input alone.
     found = repeated_lines(docs, min_words).hint("merge").select(
-        F.col("key").alias("_copied_key"), F.col("deleted").alias("_copied_lines")
-    )
-    lines = F.split("text", "\n", -1)
-    kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "_copied_lines"), lambda i: F.element_at(lines, i))
-    text = F.when(F.col("_copied_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(found, _key(docs["doc_id"], docs["text"]) == F.col("_copied_key"), "left")
-    deleted = F.sort_array(F.coalesce("_copied_lines", F.array().cast("array<int>")))
-    return joined.select(
-        *[text.alias("text") if name == "text" else docs[name] for name in names], deleted.alias("deleted_lines")
+        "key", "deleted"
     )
+    text = F.col("row.text")
+    lines = F.split(text, "\n", -1)
+    kept = F.transform(F.array_except(F.sequence(F.lit(1), F.size(lines)), "deleted"), lambda i: F.element_at(lines, i))
+    kept_text = F.when(F.col("deleted").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    joined = docs.select(packed(docs)).join(found, _key(F.col("row.doc_id"), text) == F.col("key"), "left")
+    deleted = F.sort_array(F.coalesce("deleted", F.array().cast("array<int>")))
+    return joined.select("row", kept_text.alias("text"), deleted.alias("deleted_lines"))

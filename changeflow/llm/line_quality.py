@@ -26,7 +26,9 @@ MIN_CONTENT_SHARE = 0.5
 
 #: The labeller learns from at most so many labelled documents, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 2000
-#: The chain is cut in pieces of so many lines for training, at most four from one document.
+#: From each it takes at most so many lines, the first ones.
+LINES_PER_DOCUMENT = 256
+#: The chain is cut in pieces of so many lines for training.
 TRAINING_LINES = 64
 
 RESULT = (
@@ -95,8 +97,11 @@ class LineModel:
     def labels(self, features: np.ndarray) -> list[int]:
         """The likeliest labels of a document's lines, by Viterbi decoding."""
         (stay0, to1), (to0, stay1) = self.moves
-        content, boilerplate, steps = 0.0, 0.0, []
-        for score in (features @ np.array(self.weights)).tolist():
+        scores, steps = (features @ np.array(self.weights)).tolist(), []
+        if not scores:
+            return []
+        content, boilerplate = 0.0, scores[0]
+        for score in scores[1:]:
             from0 = content + stay0 >= boilerplate + to0
             from1 = content + to1 > boilerplate + stay1
             steps.append((0 if from0 else 1, 0 if from1 else 1))
@@ -104,10 +109,11 @@ class LineModel:
                 content + stay0 if from0 else boilerplate + to0,
                 (content + to1 if from1 else boilerplate + stay1) + score,
             )
-        label, found = int(boilerplate > content), []
+        label = int(boilerplate > content)
+        found = [label]
         for step in reversed(steps):
-            found.append(label)
             label = step[label]
+            found.append(label)
         return found[::-1]
 
 
@@ -164,7 +170,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_D
         for batch in batches:
             for text, quality in zip(batch["text"], batch["quality"], strict=True):
                 rows = line_features(text.split("\n"))[0]
-                yield pd.DataFrame({"quality": [quality], "rows": [rows[: TRAINING_LINES * 4].tobytes()]})
+                yield pd.DataFrame({"quality": [quality], "rows": [rows[:LINES_PER_DOCUMENT].tobytes()]})
 
     found = (
         docs.where("text is not null")

@@ -73,6 +73,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     Of pages with equal payloads of at least ``least_bytes``, the one with the least
     id is written as a response and the others as revisits of it. A null html is an
     empty payload, a null url is left out, a page without an id is always a response.
+    Rows may repeat, and pages share an id; each row has a record of its own.
     Each task writes a file under a name of its own. Only files of tasks that Spark
     counts as done are returned, so a task that runs twice leaves no double records.
     """
@@ -80,12 +81,13 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"))
     keys = pages.where("page_id is not null").where(F.octet_length("payload") >= least_bytes)
-    keys = materialize(keys.select("page_id", F.unhex(F.sha1("payload")).alias("digest")), "warc")
+    digest = F.unhex(F.sha1("payload"))
+    keys = materialize(keys.select("page_id", digest.alias("digest")).distinct(), "warc")
     first = keys.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     # Spark knows the size of this written table, and sends it to all tasks only if it is small.
     revisits = materialize(
-        keys.join(first, "digest").where(F.col("page_id") > F.col("first")).select("page_id", "first"), "warc"
-    ).withColumnRenamed("page_id", "_revisit")
+        keys.join(first, "digest").where(F.col("page_id") > F.col("first")).select(F.col("page_id").alias("revisit"), "digest", "first"), "warc"
+    )
     folder = f"{run_dir(spark, 'warc')}/archives"
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -102,7 +104,7 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
                     )
         yield pd.DataFrame({"file": [f"{folder}/{name}"], "length": [length]})
 
-    joined = pages.join(revisits, F.col("page_id") == F.col("_revisit"), "left").select(
+    joined = pages.join(revisits, (F.col("page_id") == F.col("revisit")) & (digest == F.col("digest")), "left").select(
         F.col("page_id").cast("string"), "url", "payload", F.col("first").cast("string")
     )
     return materialize(joined.mapInPandas(write, "file string, length long"), "warc")

@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, base) and returns what the next one gets as ``docs``.
 ``base`` is the folder with the tables ``documents``, ``labels`` and ``benchmark``.
-All stages but the last return documents with the columns that they had.
+All stages but the last return documents with the columns that they had, whatever
+their names. Ids may be null or repeated: stages keep and drop rows, not ids. Null texts
+have no words, so the quality rules drop them; the later stages keep any that they are
+given. An empty table stays one.
 """
 
 from __future__ import annotations
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 
 from changeflow.llm import byte_bpe
 from changeflow.llm.decontamination import clean_documents
-from changeflow.llm.line_dedup import delete_repeated_lines
+from changeflow.llm.line_dedup import without_repeated_lines
 from changeflow.llm.line_quality import good_documents
 from changeflow.llm.near_copies import near_copies
+from changeflow.llm.rows import numbered, unpacked
 from changeflow.session import materialize
 
 
@@ -30,15 +34,17 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Later copies of repeated passages go, and documents that held nothing else."""
-    left = delete_repeated_lines(docs)
+    left = without_repeated_lines(docs)
     emptied = (F.size("deleted_lines") > 0) & ~F.col("text").rlike(r"\S")
-    return left.where(~F.coalesce(emptied, F.lit(False))).select(*docs.columns)
+    return left.where(~F.coalesce(emptied, F.lit(False))).select(*unpacked(docs.columns, text=F.col("text")))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of documents linked by similarity, the one of the least id stays."""
-    found = near_copies(docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Of rows linked by similarity, the first one stays, whatever their ids."""
+    rows = numbered(docs, "near_duplicates")
+    found = near_copies(rows.select(F.col("number").alias("doc_id"), "row.text"))
+    later = found.where("component_id < doc_id").select(F.col("doc_id").alias("number"))
+    return rows.join(later, "number", "left_anti").select(*unpacked(docs.columns))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
