@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import history as hist
+from changeflow.operators import live_views
 from changeflow.plans.common import CHANGES_CTE, music_log, table
 from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS
 from changeflow.session import job_paths, materialize
@@ -31,8 +33,18 @@ def table_state_as_of(spark: SparkSession, base: str, as_of: datetime = DEFAULT_
     return hist.state_as_of(hist.decoded_changes(music_log(spark, base)), _ms(as_of))
 
 
+def _changes(spark: SparkSession, base: str, options: Mapping[str, str] | None) -> DataFrame:
+    options = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
+    return hist.decoded_changes(read_change_stream(spark, base, MUSIC_TOPIC, options=options))
+
+
 def log_table_merge_job(
-    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Follows the source table by merging the change stream into a state table.
 
@@ -41,10 +53,7 @@ def log_table_merge_job(
     after the last merged batch. Returns the table's rows once the stream has ended.
     """
     target, checkpoint = job_paths(spark, "log_table_merge_job", target, checkpoint)
-    stream = hist.decoded_changes(
-        read_change_stream(spark, base, MUSIC_TOPIC, options={"pathGlobFilter": "change_log*.parquet"})
-    )
-    writer = stream.writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(df, target))
+    writer = _changes(spark, base, options).writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(df, target))
     run_job(writer.option("checkpointLocation", checkpoint), spark, many_keys_partitions(spark), finite)
     return hist.read_state(spark, target)
 
@@ -57,6 +66,28 @@ def log_verification_job(spark: SparkSession, base: str) -> DataFrame:
     return materialize(report, "log_verification_job", "report")
 
 
+def live_table_views_job(
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Keeps the three play views true to the table while it changes, not to its events.
+
+    An update moves a row between groups and a delete takes it out. The views at ``target``
+    are up to date after every batch (``live_views.table_views`` reads them), and a restart with
+    the same ``target`` goes on after the last batch.
+    """
+    target, checkpoint = job_paths(spark, "live_table_views_job", target, checkpoint)
+    differences = live_views.row_differences(_changes(spark, base, options))
+    writer = differences.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda df, epoch: live_views.append_differences(df, epoch, target))
+    run_job(writer, spark, many_keys_partitions(spark), finite)
+    return live_views.table_views(spark, target)
+
+
 _LATEST = f"""{CHANGES_CTE}, l AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY lsn DESC NULLS LAST, "offset" DESC) AS rn
@@ -68,6 +99,12 @@ _LATEST = f"""{CHANGES_CTE}, l AS (
 
 LOG_TABLE_MERGE_JOB_SQL = f"WITH {_LATEST} SELECT * FROM logged"
 
+LIVE_TABLE_VIEWS_JOB_SQL = f"""WITH {_LATEST}
+SELECT 'genre' AS view, genero AS group_value, COUNT(*) AS plays, CAST(NULL AS BIGINT) AS total_duration
+FROM logged GROUP BY genero
+UNION ALL SELECT 'artist', artista, COUNT(*), NULL FROM logged GROUP BY artista
+UNION ALL SELECT 'user', usuario, NULL, CAST(SUM(duracao) AS BIGINT) FROM logged GROUP BY usuario"""
+
 TABLE_STATE_AS_OF_SQL = f"""WITH {CHANGES_CTE}, l AS (
   SELECT * FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY lsn DESC, "offset" DESC) AS rn

@@ -8,6 +8,8 @@ processes what the topic holds now and stops; otherwise it keeps polling.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from changeflow.sources.log import read_change_stream
 from changeflow.sources.tables import upsert_rows
 from changeflow.streaming.views import (
     View,
+    all_progress,
     few_keys_partitions,
     many_keys_partitions,
     print_batch,
@@ -35,11 +38,19 @@ from changeflow.streaming.views import (
     to_console,
 )
 
+#: Options of a stream's source; without a limit for a batch among them there is a default one.
+SourceOptions = Mapping[str, str] | None
+
 PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
 
 
-def topic_stream(spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC, options=None) -> DataFrame:
-    """The landed topic as a stream: the folder is watched for log files."""
+def topic_stream(
+    spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC, options: SourceOptions = None
+) -> DataFrame:
+    """The landed topic as a stream: the folder is watched for log files.
+
+    ``options`` are those of the stream's source, such as the size of a batch.
+    """
     opts = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
     return read_change_stream(spark, base, topic, options=opts)
 
@@ -123,7 +134,7 @@ def _long_views(spark: SparkSession, results: str) -> DataFrame:
 
 
 def play_stats_console_job(
-    spark: SparkSession, base: str, checkpoint_root: str | None = None, finite: bool = True
+    spark: SparkSession, base: str, checkpoint_root: str | None = None, finite: bool = True, options: SourceOptions = None
 ) -> DataFrame | None:
     """The live job: three complete-mode views from one stream, printed each batch.
 
@@ -133,7 +144,7 @@ def play_stats_console_job(
     them stops or fails (the others are then stopped) and only print.
     """
     work = run_dir(spark, "play_stats_console_job")
-    views = play_views(topic_stream(spark, base))
+    views = play_views(topic_stream(spark, base, options=options))
     results = f"{work}/results" if finite else None
     run_views(views, print_and_keep(results), checkpoint_root or f"{work}/checkpoints", finite=finite)
     return _long_views(spark, results) if finite else None
@@ -162,6 +173,7 @@ def play_stats_collection_job(
     store: CollectionStore | None = None,
     checkpoints: str | None = None,
     finite: bool = True,
+    options: SourceOptions = None,
 ) -> DataFrame:
     """The intended job: the three views appended to the results collection.
 
@@ -169,34 +181,34 @@ def play_stats_collection_job(
     """
     path, beside = job_paths(spark, "play_stats_collection_job", store and store.path, checkpoints)
     store = store or CollectionStore(path)
-    run_collection_views(spark, topic_stream(spark, base), store, beside, finite=finite)
+    run_collection_views(spark, topic_stream(spark, base, options=options), store, beside, finite=finite)
     return _collection_rows(spark, store).select(
         "query", "epoch", "genero", "usuario", "artista", "plays", "total_duration"
     )
 
 
-def _one_view(spark: SparkSession, base: str, name: str) -> DataFrame:
+def _one_view(spark: SparkSession, base: str, name: str, options: SourceOptions = None) -> DataFrame:
     work = run_dir(spark, name)
     store = CollectionStore(f"{work}/collection")
-    run_collection_views(spark, topic_stream(spark, base), store, f"{work}/checkpoints", names=(name,))
+    run_collection_views(spark, topic_stream(spark, base, options=options), store, f"{work}/checkpoints", names=(name,))
     return _collection_rows(spark, store).where(F.col("query") == name)
 
 
-def genre_counts_updates(spark: SparkSession, base: str) -> DataFrame:
+def genre_counts_updates(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """Running plays per genre, emitted for the genres each batch touched."""
-    return _one_view(spark, base, "genre_counts").select("epoch", "genero", "plays")
+    return _one_view(spark, base, "genre_counts", options).select("epoch", "genero", "plays")
 
 
-def user_durations_updates(spark: SparkSession, base: str) -> DataFrame:
+def user_durations_updates(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """Running duration per user, emitted for the users each batch touched."""
-    return _one_view(spark, base, "user_durations").select("epoch", "usuario", "total_duration")
+    return _one_view(spark, base, "user_durations", options).select("epoch", "usuario", "total_duration")
 
 
-def artist_ranking_history(spark: SparkSession, base: str) -> DataFrame:
+def artist_ranking_history(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The full artist ranking after every batch, kept as a history."""
     work = run_dir(spark, "artist_ranking_history")
     store = CollectionStore(f"{work}/collection")
-    run_collection_views(spark, topic_stream(spark, base), store, f"{work}/checkpoints", names=("artist_ranking",))
+    run_collection_views(spark, topic_stream(spark, base, options=options), store, f"{work}/checkpoints", names=("artist_ranking",))
     docs = store.read(spark)
     position = F.get_json_object("doc", "$.position").cast("bigint")
     typed = coll.typed_documents(docs.withColumn("position", position), keep=("position",))
@@ -213,7 +225,12 @@ def land_stream(stream: DataFrame, path: str, checkpoint: str, finite: bool = Tr
 
 
 def change_stream_scan(
-    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: SourceOptions = None,
 ) -> DataFrame:
     """Subscribes to the topic from the earliest offset and lands every record at ``target``.
 
@@ -221,7 +238,7 @@ def change_stream_scan(
     ``finite``, the job runs until it's stopped.
     """
     target, checkpoint = job_paths(spark, "change_stream_scan", target, checkpoint)
-    land_stream(topic_stream(spark, base), target, checkpoint, finite)
+    land_stream(topic_stream(spark, base, options=options), target, checkpoint, finite)
     return spark.read.parquet(target).select(*LOG_COLUMNS)
 
 
@@ -235,14 +252,19 @@ def dedup_records(stream: DataFrame) -> DataFrame:
 
 
 def stream_dedup_messages(
-    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: SourceOptions = None,
 ) -> DataFrame:
     """Lands each distinct log record once at ``target``, whatever the redelivery.
 
     A restart with the same ``target`` still knows the records landed before.
     """
     target, checkpoint = job_paths(spark, "stream_dedup_messages", target, checkpoint)
-    records = dedup_records(topic_stream(spark, base, None))
+    records = dedup_records(topic_stream(spark, base, None, options))
     land_stream(records, target, checkpoint, finite, many_keys_partitions(spark))
     return spark.read.parquet(target).select(*LOG_COLUMNS)
 
@@ -273,18 +295,23 @@ def typed_changes(stream: DataFrame) -> DataFrame:
 
 
 def log_decode_landing_job(
-    spark: SparkSession, base: str, target: str | None = None, checkpoint: str | None = None, finite: bool = True
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: SourceOptions = None,
 ) -> DataFrame:
     """Decodes the topic once into a typed change table at ``target``.
 
     A restart with the same ``target`` neither loses nor repeats rows.
     """
     target, checkpoint = job_paths(spark, "log_decode_landing_job", target, checkpoint)
-    land_stream(typed_changes(topic_stream(spark, base)), target, checkpoint, finite)
+    land_stream(typed_changes(topic_stream(spark, base, options=options)), target, checkpoint, finite)
     return spark.read.parquet(target)
 
 
-def hourly_genre_plays_stream(spark: SparkSession, base: str) -> DataFrame:
+def hourly_genre_plays_stream(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """Plays per genre per hour of commit time, late records counted in their hour.
 
     The windowed count runs in update mode without a watermark, so a record
@@ -294,7 +321,7 @@ def hourly_genre_plays_stream(spark: SparkSession, base: str) -> DataFrame:
     work = run_dir(spark, "hourly_genre_plays_stream")
     target = f"{work}/windows"
     parsed = env.with_envelope(
-        topic_stream(spark, base), {"ms": "source.ts_ms", "genero": "after.genero"}, unwrapped=False
+        topic_stream(spark, base, options=options), {"ms": "source.ts_ms", "genero": "after.genero"}, unwrapped=False
     )
     events = parsed.where(F.col("ms").isNotNull()).select(
         F.timestamp_millis("ms").alias("event_ts"), "genero"
@@ -324,7 +351,7 @@ def session_plays(stream: DataFrame) -> DataFrame:
     ).select("id", "lsn", "ms", "usuario", "duracao")
 
 
-def listening_sessions(spark: SparkSession, base: str) -> DataFrame:
+def listening_sessions(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """Listening sessions over every new play of the topic, however late it arrived.
 
     The stream lands each new play once (keyed by row id and log position);
@@ -332,15 +359,15 @@ def listening_sessions(spark: SparkSession, base: str) -> DataFrame:
     matter.
     """
     work = run_dir(spark, "listening_sessions")
-    land_stream(session_plays(topic_stream(spark, base)), f"{work}/plays", f"{work}/checkpoint")
+    land_stream(session_plays(topic_stream(spark, base, options=options)), f"{work}/plays", f"{work}/checkpoint")
     landed = spark.read.parquet(f"{work}/plays").dropDuplicates(["id", "lsn"])
     return sessions(landed.withColumnRenamed("lsn", "seq"))
 
 
-def approx_distinct_users_stream(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+def approx_distinct_users_stream(spark: SparkSession, base: str, lg_k: int = 14, options: SourceOptions = None) -> DataFrame:
     """A running distinct-user estimate per genre with a fixed-size sketch per genre."""
     work = run_dir(spark, "approx_distinct_users_stream")
-    rows = env.play_rows(topic_stream(spark, base), ("usuario", "genero"))
+    rows = env.play_rows(topic_stream(spark, base, options=options), ("usuario", "genero"))
     sketches = rows.groupBy("genero").agg(distinct_sketch(F.col("usuario"), lg_k).alias("sketch"))
 
     def keep(df: DataFrame, _epoch: int) -> None:
@@ -446,45 +473,45 @@ def keep_latest(results: str):
     return for_view
 
 
-def _complete_view(spark: SparkSession, base: str, name: str) -> DataFrame:
+def _complete_view(spark: SparkSession, base: str, name: str, options: SourceOptions = None) -> DataFrame:
     work = run_dir(spark, name + "_complete")
-    views = [v for v in play_views(topic_stream(spark, base)) if v.name == name]
+    views = [v for v in play_views(topic_stream(spark, base, options=options)) if v.name == name]
     run_views(views, keep_latest(f"{work}/results"), f"{work}/checkpoints")
     return spark.read.parquet(f"{work}/results/{name}")
 
 
-def genre_counts_complete(spark: SparkSession, base: str) -> DataFrame:
+def genre_counts_complete(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The genre view maintained in complete mode: every genre after each batch."""
-    return _complete_view(spark, base, "genre_counts").select("genero", "plays")
+    return _complete_view(spark, base, "genre_counts", options).select("genero", "plays")
 
 
-def user_durations_complete(spark: SparkSession, base: str) -> DataFrame:
+def user_durations_complete(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The user view maintained in complete mode."""
-    return _complete_view(spark, base, "user_durations").select("usuario", "total_duration")
+    return _complete_view(spark, base, "user_durations", options).select("usuario", "total_duration")
 
 
-def artist_ranking_complete(spark: SparkSession, base: str) -> DataFrame:
+def artist_ranking_complete(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The artist ranking maintained in complete mode and ranked after each batch."""
-    return _complete_view(spark, base, "artist_ranking").select("position", "artista", "plays").orderBy("position")
+    return _complete_view(spark, base, "artist_ranking", options).select("position", "artista", "plays").orderBy("position")
 
 
-def multi_view_fanout(spark: SparkSession, base: str) -> DataFrame:
+def multi_view_fanout(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The three views fed from one source; their final results tagged by view."""
     work = run_dir(spark, "multi_view_fanout")
-    run_views(play_views(topic_stream(spark, base)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
+    run_views(play_views(topic_stream(spark, base, options=options)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
     return _long_views(spark, f"{work}/results")
 
 
-def replay_rebuild(spark: SparkSession, base: str) -> DataFrame:
+def replay_rebuild(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """Two launches without a kept checkpoint: each rebuilds the totals from the
     start of the log, so the second launch's totals equal the first's."""
     for _ in range(2):
         work = run_dir(spark, "replay_rebuild")
-        run_views(play_views(topic_stream(spark, base)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
+        run_views(play_views(topic_stream(spark, base, options=options)), keep_latest(f"{work}/results"), f"{work}/checkpoints")
     return _long_views(spark, f"{work}/results")
 
 
-def console_sink(spark: SparkSession, base: str) -> DataFrame:
+def console_sink(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The three views through Spark's console sink (untruncated, 20 rows shown).
 
     Returns, per view and batch, the number of result rows the sink received,
@@ -492,21 +519,21 @@ def console_sink(spark: SparkSession, base: str) -> DataFrame:
     """
     work = run_dir(spark, "console_sink")
     rows = []
-    for view in play_views(topic_stream(spark, base)):
+    for view in play_views(topic_stream(spark, base, options=options)):
         frame = view.frame.orderBy(*view.print_order) if view.print_order else view.frame
-        query = run_to_end(to_console(frame, "complete", checkpoint=f"{work}/{view.name}"), spark, view.state_partitions)
-        for p in query.recentProgress:
-            if p["numInputRows"] or p["sink"]["numOutputRows"] > 0:
-                rows.append((view.name, int(p["batchId"]), int(p["sink"]["numOutputRows"])))
+        writer = to_console(frame, "complete", checkpoint=f"{work}/{view.name}")
+        with all_progress(spark) as reports:
+            run_to_end(writer, spark, view.state_partitions)
+        rows += [(view.name, batch, shown) for batch, read, shown in reports if read or shown > 0]
     return spark.createDataFrame(rows, "view string, epoch bigint, output_rows bigint")
 
 
-def collection_append(spark: SparkSession, base: str) -> DataFrame:
+def collection_append(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
     """The documents the three views append to the collection: ``_id``, writer
     ``query``, batch ``epoch`` and the document text."""
     work = run_dir(spark, "collection_append")
     store = CollectionStore(f"{work}/collection")
-    run_collection_views(spark, topic_stream(spark, base), store, f"{work}/checkpoints")
+    run_collection_views(spark, topic_stream(spark, base, options=options), store, f"{work}/checkpoints")
     return spark.read.parquet(f"{work}/collection").select("_id", "query", "epoch", "doc")
 
 

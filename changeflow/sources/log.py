@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from changeflow.schemas import LOG_COLUMNS, LOG_SCHEMA, MUSIC_TOPIC
 
 
+#: The most that a batch takes from a backlog, unless the caller names a limit.
+BATCH_LIMITS = {"kafka": {"maxOffsetsPerTrigger": "50000000"}, "files": {"maxFilesPerTrigger": "1000"}}
+
+
 def _topic_filter(df: DataFrame, topic: str | None) -> DataFrame:
     return df if topic is None else df.where(F.col("topic") == topic)
 
@@ -62,6 +66,14 @@ def read_change_log(
     return spread(_topic_filter(df.select(*LOG_COLUMNS), topic))
 
 
+def rate_limited(fmt: str, options: Mapping[str, str] | None) -> dict[str, str]:
+    """Source options, with a limit on the size of a batch unless they name one."""
+    given = dict(options or {})
+    if any(name.lower().startswith("max") and name.lower().endswith("pertrigger") for name in given):
+        return given
+    return BATCH_LIMITS["kafka" if fmt == "kafka" else "files"] | given
+
+
 def read_change_stream(
     spark: SparkSession,
     path: str | None = None,
@@ -75,20 +87,21 @@ def read_change_stream(
     """Subscribes to a topic from ``starting`` and delivers its records without end.
 
     With ``fmt="kafka"`` this is Spark's Kafka source; otherwise a file stream
-    over landed log files, which picks up new files as they arrive. Rate limits
-    (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``) pass through ``options``.
+    over landed log files, which picks up new files as they arrive. A backlog is worked
+    off in batches of limited size: see ``BATCH_LIMITS``, or name a limit in ``options``
+    (``maxOffsetsPerTrigger``, ``maxFilesPerTrigger``, ``maxBytesPerTrigger``).
     ``min_partitions`` splits Kafka's offset ranges into at least that many tasks;
     files are decoded in the tasks that read them.
     """
     if fmt == "kafka":
-        reader = spark.readStream.format("kafka").options(**(options or {}))
+        reader = spark.readStream.format("kafka").options(**rate_limited(fmt, options))
         if topic is not None:
             reader = reader.option("subscribe", topic)
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
         df = reader.option("startingOffsets", starting).load()
         return df.select(*LOG_COLUMNS)
-    df = spark.readStream.schema(LOG_SCHEMA).options(**(options or {})).format(fmt).load(path)
+    df = spark.readStream.schema(LOG_SCHEMA).options(**rate_limited(fmt, options)).format(fmt).load(path)
     return _topic_filter(df.select(*LOG_COLUMNS), topic)
 
 

@@ -10,12 +10,13 @@ of the log.
 from __future__ import annotations
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 @dataclass
@@ -85,6 +86,42 @@ def run_job(
     return query
 
 
+class _Reports(StreamingQueryListener):
+    """Collects (batch, input rows, output rows) of every batch until a query ends."""
+
+    def __init__(self):
+        self.rows: list[tuple[int, int, int]] = []
+        self.ended = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        report = event.progress
+        self.rows.append((report.batchId, report.numInputRows, report.sink.numOutputRows))
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()
+
+
+@contextmanager
+def all_progress(spark: SparkSession) -> Iterator[list[tuple[int, int, int]]]:
+    """The reports of the one query that runs to its end inside, however many batches it has.
+
+    A query itself remembers only its last hundred.
+    """
+    reports = _Reports()
+    spark.streams.addListener(reports)
+    try:
+        yield reports.rows
+        reports.ended.wait(60)  # reports arrive in order, the end last
+    finally:
+        spark.streams.removeListener(reports)
+
+
 def to_console(
     stream: DataFrame,
     mode: str = "complete",
