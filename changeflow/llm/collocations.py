@@ -22,7 +22,6 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -44,7 +43,7 @@ _CLEAN = bytes.maketrans(
 )
 
 #: Bytes of text whose words a task numbers and counts at once.
-AT_ONCE = 2_000_000
+AT_ONCE = 1_000_000
 TABLE_BITS = 1 << 25
 _PART = 1 << 15  # bits that one row of Spark's bitmap functions holds
 
@@ -159,14 +158,15 @@ def _counts(numbered: DataFrame, size: int, wanted: Wanted | None = None) -> Dat
 def _table(phrases: DataFrame, size: int) -> np.ndarray:
     """A bit table of (lang, phrase), all of ``size`` words. Its size is fixed, however many there are."""
 
-    @F.pandas_udf("long")
-    def slot(langs: pd.Series, phrases: pd.Series) -> pd.Series:
-        found = pd.Series(0, phrases.index, "i8")
-        for lang, some in phrases.groupby(langs):
-            words = [word for phrase in some for word in phrase.encode().split(b" ")]
-            hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words)).reshape(-1, size)
-            found[some.index] = _slot(lang, list(hashes.T)).view("i8")
-        return found
+    @F.arrow_udf("long")
+    def slot(langs: pa.Array, phrases: pa.Array) -> pa.Array:
+        langs, found = np.array(langs.to_pylist(), object), np.zeros(len(phrases), "i8")
+        words = [word for phrase in phrases.to_pylist() for word in phrase.encode().split(b" ")]
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), "u8", len(words)).reshape(-1, size)
+        for lang in set(langs):
+            here = langs == lang
+            found[here] = _slot(lang, list(hashes[here].T)).view("i8")
+        return pa.array(found)
 
     slots = phrases.select(slot("lang", "phrase").alias("slot"))
     parts = slots.groupBy(F.floor(F.col("slot") / _PART).alias("part")).agg(
