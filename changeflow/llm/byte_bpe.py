@@ -218,6 +218,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def ids(texts: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what the last batch needed
         return pa.array(_encoder(path).encode(x.as_py() or "" for x in texts), pa.binary())
 
     return ids(text)
@@ -229,6 +230,7 @@ def decode(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def content(packed: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # what the last batch needed
         run = _encoder(path).decode
         return pa.array((run(x.as_py()) if x.is_valid else None for x in packed), pa.binary())
 
