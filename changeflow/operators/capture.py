@@ -114,13 +114,20 @@ def route_topics(changes: DataFrame, prefix: str = TOPIC_PREFIX, out: str = "top
 
 
 def encode_messages(
-    events: DataFrame, topic: str = MUSIC_TOPIC, key: str = KEY, with_schema: bool = True
+    events: DataFrame,
+    topic: str = MUSIC_TOPIC,
+    key: str = KEY,
+    with_schema: bool = True,
+    lsn: Column | None = None,
+    ms: Column | None = None,
 ) -> DataFrame:
     """Turns events into key and value bytes; tombstones get a null value.
 
     ``topic`` names the record types in the embedded schema part, as the JSON
-    converter does (``<topic>.Key``, ``<topic>.Envelope``).
+    converter does (``<topic>.Key``, ``<topic>.Envelope``). ``lsn`` and ``ms`` are the
+    changes' place in the database's log and their commit time, where known.
     """
+    unknown = F.lit(None).cast("bigint")
     idc = F.col(key)
     after = F.when(F.col("op").isin("r", "c", "u"), env.row_struct())
     before = F.when(F.col("op") == "d", env.key_only_struct(idc))
@@ -128,13 +135,13 @@ def encode_messages(
         F.lit("changeflow").alias("version"),
         F.lit("postgresql").alias("connector"),
         F.lit(TOPIC_PREFIX).alias("name"),
-        F.lit(None).cast("bigint").alias("ts_ms"),
+        (unknown if ms is None else ms).alias("ts_ms"),
         F.when(F.col("op") == "r", F.lit("true")).otherwise(F.lit("false")).alias("snapshot"),
         F.col("db").alias("db"),
         F.col("schema").alias("schema"),
         F.col("table").alias("table"),
         F.lit(None).cast("bigint").alias("txId"),
-        F.lit(None).cast("bigint").alias("lsn"),
+        (unknown if lsn is None else lsn).alias("lsn"),
     )
     value = env.encode_value(F.col("op"), before, after, source, F.lit(None).cast("bigint"), topic, with_schema)
     return events.withColumns(
@@ -155,8 +162,13 @@ def assign_log_positions(messages: DataFrame, partitions: int = 8, key: str = KE
     parted = messages.withColumn(
         "partition", F.pmod(F.xxhash64(F.col(key)), F.lit(partitions)).cast("int")
     )
+    return number_in_partitions(parted, key)
+
+
+def number_in_partitions(messages: DataFrame, key: str = KEY) -> DataFrame:
+    """Adds an ``offset`` from 0 in each ``partition``, by ``phase``, key and ``seq``."""
     order = [F.col("phase"), F.col(key), F.col("seq")]
-    return with_positions(parted, order, out="offset", group="partition", start=0, sort_result=False)
+    return with_positions(messages, order, out="offset", group="partition", start=0, sort_result=False)
 
 
 def log_records(positioned: DataFrame, timestamp: Column | None = None) -> DataFrame:

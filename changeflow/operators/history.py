@@ -23,8 +23,8 @@ CHANGE_OPS = ("r", "c", "u", "d")
 LSN_BUCKET = 1 << 30
 
 
-def decoded_changes(log: DataFrame, with_offset: bool = True) -> DataFrame:
-    """Envelopes (wrapped or bare) with a change op, typed.
+def decoded_changes(log: DataFrame, with_offset: bool = True, any_op: bool = False) -> DataFrame:
+    """Envelopes (wrapped or bare) with a change op, or with ``any_op`` all messages, typed.
 
     Columns: ``partition, offset, id, op, lsn, ms`` and the five after-image
     fields. ``id`` is the after-image id, or the before-image id of a delete.
@@ -39,7 +39,7 @@ def decoded_changes(log: DataFrame, with_offset: bool = True) -> DataFrame:
     }
     parsed = env.with_envelope(log, fields)
     keep = ["partition", "offset"] if with_offset else []
-    return parsed.where(F.col("op").isin(*CHANGE_OPS)).select(
+    return (parsed if any_op else parsed.where(F.col("op").isin(*CHANGE_OPS))).select(
         *keep,
         env.change_id(F.col("op"), F.col("after_id"), F.col("before_id")).alias("id"),
         "op",

@@ -8,11 +8,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import history as hist
-from changeflow.operators import live_views
+from changeflow.operators import live_views, repair
+from changeflow.operators.capture import decode_log
 from changeflow.plans.common import CHANGES_CTE, music_log, table
-from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS
-from changeflow.session import job_paths, materialize
-from changeflow.sources.log import read_change_stream
+from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS, VALUE_FIELDS
+from changeflow.session import job_paths, materialize, run_dir
+from changeflow.sources.log import publish_log, read_change_stream
+from changeflow.sources.tables import VersionedTable
 from changeflow.streaming.views import many_keys_partitions, run_job
 
 DEFAULT_AS_OF = datetime(2026, 4, 10, tzinfo=timezone.utc)
@@ -45,17 +47,27 @@ def log_table_merge_job(
     checkpoint: str | None = None,
     finite: bool = True,
     options: Mapping[str, str] | None = None,
+    publish_every: int = 100,
 ) -> DataFrame:
-    """Follows the source table by merging the change stream into a state table.
+    """Follows the source table: ``target`` holds a copy of it, as a ``VersionedTable``.
 
-    Each micro-batch is merged into the state table at ``target``, and the checkpoint
-    records the offsets already applied, so a restart with the same ``target`` resumes
-    after the last merged batch. Returns the table's rows once the stream has ended.
+    Each micro-batch is merged into the changes kept beside it, at ``<target>.changes``. After
+    every ``publish_every`` batches, and when the stream ends, the copy is replaced by a new
+    version. The checkpoint records the offsets already merged, so a restart with the same
+    ``target`` resumes after the last merged batch. Returns the copy once the stream has ended.
     """
     target, checkpoint = job_paths(spark, "log_table_merge_job", target, checkpoint)
-    writer = _changes(spark, base, options).writeStream.foreachBatch(lambda df, _epoch: hist.merge_changes(df, target))
+    changes, copy = f"{target}.changes", VersionedTable(spark, target)
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        hist.merge_changes(batch, changes)
+        if (epoch + 1) % publish_every == 0:
+            copy.replace(hist.read_state(spark, changes))
+
+    writer = _changes(spark, base, options).writeStream.foreachBatch(merge)
     run_job(writer.option("checkpointLocation", checkpoint), spark, many_keys_partitions(spark), finite)
-    return hist.read_state(spark, target)
+    copy.replace(hist.read_state(spark, changes))
+    return copy.read()
 
 
 def log_verification_job(spark: SparkSession, base: str) -> DataFrame:
@@ -66,6 +78,23 @@ def log_verification_job(spark: SparkSession, base: str) -> DataFrame:
     return materialize(report, "log_verification_job", "report")
 
 
+def log_repair_job(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Appends to the change log what its replay lacks to give the table again.
+
+    The messages go to the landed log at ``target``, by default to a new folder, to be
+    appended later. Before that they are read back and checked: a row that the log can't hold
+    raises an error and nothing is appended. Returns the messages' id, op and values. A
+    second run over the mended log returns none.
+    """
+    music = table(spark, base, "music", ROW_FIELDS)
+    messages, state = repair.missing_messages(music_log(spark, base), music)
+    left = repair.remaining_differences(state, messages, music).select("id").take(10)
+    if left:
+        raise ValueError(f"the log can't hold the rows with these ids, among others: {[row.id for row in left]}")
+    publish_log(messages, target or f"{run_dir(spark, 'log_repair_job')}/log")
+    return decode_log(messages).select("id", "op", *VALUE_FIELDS)
+
+
 def live_table_views_job(
     spark: SparkSession,
     base: str,
@@ -99,6 +128,16 @@ _LATEST = f"""{CHANGES_CTE}, l AS (
 
 LOG_TABLE_MERGE_JOB_SQL = f"WITH {_LATEST} SELECT * FROM logged"
 
+LOG_REPAIR_JOB_SQL = f"""WITH {_LATEST}, wrong AS (
+  SELECT m.id IS NULL AS gone, COALESCE(m.id, g.id) AS id, m.usuario, m.nome, m.artista, m.duracao, m.genero
+  FROM music m FULL JOIN logged g ON m.id = g.id
+  WHERE m.id IS NULL OR g.id IS NULL
+     OR (m.usuario, m.nome, m.artista, m.duracao, m.genero)
+        IS DISTINCT FROM (g.usuario, g.nome, g.artista, g.duracao, g.genero)
+)
+SELECT id, CASE WHEN gone THEN 'd' ELSE 'r' END AS op, usuario, nome, artista, duracao, genero FROM wrong
+UNION ALL SELECT id, NULL, NULL, NULL, NULL, NULL, NULL FROM wrong WHERE gone"""
+
 LIVE_TABLE_VIEWS_JOB_SQL = f"""WITH {_LATEST}
 SELECT 'genre' AS view, genero AS group_value, COUNT(*) AS plays, CAST(NULL AS BIGINT) AS total_duration
 FROM logged GROUP BY genero

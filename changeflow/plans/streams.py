@@ -25,7 +25,7 @@ from changeflow.schemas import LOG_COLUMNS, MUSIC_TOPIC, VALUE_FIELDS
 from changeflow.session import job_paths, run_dir
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
-from changeflow.sources.tables import upsert_rows
+from changeflow.sources.tables import VersionedTable, upsert_rows
 from changeflow.streaming.views import (
     View,
     all_progress,
@@ -311,15 +311,23 @@ def log_decode_landing_job(
     return spark.read.parquet(target)
 
 
-def hourly_genre_plays_stream(spark: SparkSession, base: str, options: SourceOptions = None) -> DataFrame:
+def hourly_genre_plays_stream(
+    spark: SparkSession,
+    base: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    finite: bool = True,
+    options: SourceOptions = None,
+) -> DataFrame:
     """Plays per genre per hour of commit time, late records counted in their hour.
 
     The windowed count runs in update mode without a watermark, so a record
     arriving hours late still updates its hour; each batch's updated windows
-    replace their rows in the output table (partitioned by day).
+    replace their rows in the ``VersionedTable`` at ``target``. A restart with the
+    same ``target`` goes on after the last batch.
     """
-    work = run_dir(spark, "hourly_genre_plays_stream")
-    target = f"{work}/windows"
+    target, checkpoint = job_paths(spark, "hourly_genre_plays_stream", target, checkpoint)
+    windows = VersionedTable(spark, target)
     parsed = env.with_envelope(
         topic_stream(spark, base, options=options), {"ms": "source.ts_ms", "genero": "after.genero"}, unwrapped=False
     )
@@ -330,15 +338,11 @@ def hourly_genre_plays_stream(spark: SparkSession, base: str, options: SourceOpt
     rows = counts.select(F.col("window.start").alias("window_start"), "genero", "plays")
 
     def write(df: DataFrame, _epoch: int) -> None:
-        dated = df.withColumn("day", F.to_date(F.col("window_start")))
-        upsert_rows(dated, target, ["window_start", "genero"], "day")
+        upsert_rows(df, windows, ["window_start", "genero"])
 
-    run_to_end(
-        rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint"),
-        spark,
-        few_keys_partitions(spark),
-    )
-    return spark.read.parquet(target).select("window_start", "genero", "plays")
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    run_job(writer, spark, few_keys_partitions(spark), finite)
+    return windows.read()
 
 
 def session_plays(stream: DataFrame) -> DataFrame:

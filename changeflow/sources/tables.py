@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,30 +30,55 @@ def read_table(
     return df.select(*columns) if columns else df
 
 
-def upsert_rows(batch: DataFrame, target: str, keys, partition_col: str) -> None:
-    """Writes ``batch`` into the Parquet table at ``target``, replacing stored rows
-    with the same ``keys``; only the ``partition_col`` partitions the batch
-    touches are rewritten (dynamic partition overwrite). Applying the same
-    batch twice leaves the same table.
+class VersionedTable:
+    """A Parquet table that is replaced as a whole, without ever overwriting stored rows.
+
+    Each version is a folder ``version=N`` below ``target``. Readers take the newest one
+    that is complete, so a write that stops half way changes nothing for them. Versions
+    that this object wrote itself are deleted once ``keep`` newer ones are complete;
+    others are left to the table's owner. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, keep: int = 2):
+        self.spark, self.target, self.keep = spark, target.rstrip("/"), keep
+        self._written: list[str] = []
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(self.target).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _folder(self, number: int) -> str:
+        return f"{self.target}/version={number}"
+
+    def _numbers(self) -> list[int]:
+        if not self._files.exists(self._path(self.target)):
+            return []
+        names = [found.getPath().getName() for found in self._files.listStatus(self._path(self.target))]
+        return sorted(int(name.removeprefix("version=")) for name in names if name.startswith("version="))
+
+    def read(self) -> DataFrame | None:
+        """The newest complete version; None if there is none yet."""
+        for number in reversed(self._numbers()):
+            if self._files.exists(self._path(f"{self._folder(number)}/_SUCCESS")):
+                return self.spark.read.parquet(self._folder(number))
+        return None
+
+    def replace(self, rows: DataFrame) -> None:
+        """Writes ``rows``, which may come from the table itself, as its next version."""
+        folder = self._folder(max(self._numbers(), default=0) + 1)
+        rows.write.parquet(folder)
+        self._written.append(folder)
+        while len(self._written) > self.keep:
+            self._files.delete(self._path(self._written.pop(0)), True)
+
+
+def upsert_rows(batch: DataFrame, table: VersionedTable, keys) -> None:
+    """Puts ``batch`` into a table, replacing stored rows with the same ``keys``.
+
+    A null key equals a null key. Applying the same batch twice leaves the same rows. Every
+    call writes the whole table anew, so this suits tables of totals, not of events.
     """
-    spark = batch.sparkSession
-    try:
-        current = spark.read.parquet(target)
-    except AnalysisException:  # first write: no table yet
-        current = None
-    rows = batch
+    rows, current = batch, table.read()
     if current is not None:
-        # distinct partition values of one batch: bounded by the batch's key range
-        touched = batch.select(F.col(partition_col).alias("_touched")).distinct()
         given = batch.select(*[F.col(k).alias(f"_given_{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"_given_{k}")) for k in keys]  # null is a key like any other
-        stored = current.join(
-            F.broadcast(touched), F.col(partition_col).eqNullSafe(F.col("_touched")), "left_semi"
-        ).join(given, same, "left_anti")
-        rows = batch.unionByName(stored.select(*batch.columns))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
+        same = [F.col(k).eqNullSafe(F.col(f"_given_{k}")) for k in keys]
+        rows = batch.unionByName(current.join(given, same, "left_anti").select(*batch.columns))
+    table.replace(rows)

@@ -18,6 +18,7 @@ CASES = [
     (hp.table_state_as_of, hp.TABLE_STATE_AS_OF_SQL),
     (hp.log_table_merge_job, hp.LOG_TABLE_MERGE_JOB_SQL),
     (hp.log_verification_job, hp.LOG_VERIFICATION_JOB_SQL),
+    (hp.log_repair_job, hp.LOG_REPAIR_JOB_SQL),
 ]
 
 
@@ -42,3 +43,37 @@ def test_reconcile_counts_surplus(spark):
     b = spark.createDataFrame([(1, "x"), (2, None), (3, "y")], "id int, v string")
     out = rows_of(hist.reconcile(a, b, ["id", "v"]))
     assert sorted(out, key=str) == sorted([(1, "x", "missing", 1), (3, "y", "extra", 1)], key=str)
+
+
+def test_mended_log_gives_the_table(spark, small):
+    """Appended to the log, the messages make its replay equal the table, and nothing is left to mend."""
+    base = tempfile.mkdtemp(prefix="run-")
+    log = spark.read.parquet(f"{small}/change_log.parquet")
+    lossy = log.where(F.pmod(F.xxhash64("offset", "partition"), F.lit(3)) > 0)  # a third of the messages is lost
+    lossy.write.parquet(f"{base}/change_log.parquet")
+    music = spark.read.parquet(f"{small}/music.parquet").where("id % 5 > 0")  # and rows that only the log knows
+    music.write.parquet(f"{base}/music.parquet")
+    before = {(r.partition, r.offset) for r in lossy.where("topic like '%.music'").collect()}
+
+    sent = rows_of(hp.log_repair_job(spark, base, f"{base}/change_log.parquet"))
+    ops = [row[1] for row in sent]
+    assert ops.count("r") > 0 and ops.count("d") == ops.count(None) > 0
+    mended = music_log(spark, base)
+    state = hist.present_rows(hist.latest_changes(hist.decoded_changes(mended)))
+    assert_same_rows(rows_of(state), rows_of(music.select(*state.columns)))
+    assert rows_of(hp.log_repair_job(spark, base)) == []
+
+    places = {(r.partition, r.offset): r for r in mended.collect()}
+    added = places.keys() - before
+    assert len(added) == len(sent)
+    for partition, offset in added:
+        assert offset > max((o for p, o in before if p == partition), default=-1)
+        if places[partition, offset].value is None:
+            assert places[partition, offset - 1].key == places[partition, offset].key
+
+
+def test_merged_copy_is_a_plain_table(spark, small):
+    target = tempfile.mkdtemp(prefix="run-") + "/copy"
+    found = rows_of(hp.log_table_merge_job(spark, small, target, publish_every=1))
+    newest = max(os.listdir(target), key=lambda name: int(name.removeprefix("version=")))
+    assert_same_rows(rows_of(spark.read.parquet(f"{target}/{newest}")), found)

@@ -13,7 +13,7 @@ from changeflow.operators import collection as coll
 from changeflow.plans import capture, history, play_views, streams
 from changeflow.sources.collection import CollectionStore
 from changeflow.sources.log import read_change_stream
-from changeflow.sources.tables import upsert_rows
+from changeflow.sources.tables import VersionedTable, upsert_rows
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 from tests.golden import ARTIST_COMPLETE, GENRE_UPDATES, USER_UPDATES, write_golden_log
 
@@ -159,16 +159,33 @@ def test_results_do_not_depend_on_the_batches(spark, small):
 
 
 def test_upsert_replaces_rows_with_null_keys(spark):
-    target = tempfile.mkdtemp(prefix="run-") + "/table"
-    for plays in (1, 2):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="run-") + "/table")
+    for plays in (1, 2, 3):
         rows = [(None, "d1", plays), ("rock", "d1", plays), ("rock", None, plays)]
-        upsert_rows(spark.createDataFrame(rows, "genero string, day string, plays int"), target, ["genero", "day"], "day")
-    assert sorted(r.plays for r in spark.read.parquet(target).collect()) == [2, 2, 2]
+        upsert_rows(spark.createDataFrame(rows, "genero string, day string, plays int"), table, ["genero", "day"])
+    assert sorted(r.plays for r in table.read().collect()) == [3, 3, 3]
+
+
+def test_write_that_stops_half_way_loses_nothing(spark):
+    target = tempfile.mkdtemp(prefix="run-") + "/table"
+    rows = spark.range(0, 100, 1, 4).selectExpr("id", "id as plays")
+    upsert_rows(rows, VersionedTable(spark, target), ["id"])
+    failing = spark.range(0, 200, 1, 4).selectExpr("id", "if(id = 150, raise_error('stopped'), 0L) as plays")
+    with pytest.raises(Exception, match="stopped"):
+        upsert_rows(failing, VersionedTable(spark, target), ["id"])
+    # A writer that was ended while it moved its files leaves a folder without a mark of success.
+    os.makedirs(f"{target}/version=7")
+    rows.limit(1).write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/version=7")
+    assert_same_rows(rows_of(VersionedTable(spark, target).read()), rows_of(rows))
+    upsert_rows(spark.createDataFrame([(5, 0)], "id long, plays long"), VersionedTable(spark, target), ["id"])
+    found = {r.id: r.plays for r in VersionedTable(spark, target).read().collect()}
+    assert found == {i: i * (i != 5) for i in range(100)}
 
 
 @pytest.mark.parametrize(
     "job",
-    [streams.change_stream_scan, streams.stream_dedup_messages, streams.log_decode_landing_job, history.log_table_merge_job],
+    [streams.change_stream_scan, streams.stream_dedup_messages, streams.log_decode_landing_job, history.log_table_merge_job,
+     streams.hourly_genre_plays_stream],
 )
 def test_stopped_job_goes_on_where_it_was(spark, small, job):
     log = pq.read_table(os.path.join(small, "change_log.parquet"))
