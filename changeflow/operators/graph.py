@@ -1,16 +1,14 @@
 """Graph analytics over the user-artist play graph.
 
 The graph is bipartite: a user and an artist are linked when a row holds
-both. Everything here works on the distinct (user, artist) edges and never
-materializes artist-artist pairs through a shared user (a shared account with
-thousands of artists would square its degree):
+both. Everything here works on the distinct (user, artist) edges; a shared account
+with thousands of artists never falls to one task:
 
 * components: min-label propagation alternating between the two sides;
 * PageRank over the co-listening graph: the weights w(a, b) = shared users
   factor through the edges, so each step is two aggregations over edges;
-* Jaccard neighbours: a blocked sparse product. Artists are cut into blocks;
-  each pair of blocks is one task that counts shared users for its artists
-  and keeps only each artist's best candidates.
+* Jaccard neighbours: a user's artists are cut into lists of limited size, and
+  each two lists meet in a task of their own, which counts its pairs at once.
 
 Iterations write their small state (one row per node) to the shared folder,
 which keeps lineage short and lets a lost executor recompute one step only.
@@ -18,11 +16,8 @@ which keeps lineage short and lets a lost executor recompute one step only.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from changeflow.functions.components import connected_components
 from changeflow.functions.ordering import with_positions
@@ -128,136 +123,52 @@ def pagerank(
     return ranks.select(F.col("a").alias("artista"), F.col("r").alias("pagerank"))
 
 
-# --- Jaccard neighbours by a blocked sparse product -------------------------------------------
-
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("artista", T.StringType()),
-        T.StructField("other", T.StringType()),
-        T.StructField("shared", T.LongType()),
-        T.StructField("jaccard", T.DoubleType()),
-    ]
-)
-# users handled per chunk when counting shared users inside one block pair
-_USER_CHUNK = 4096
-# left-side artists counted together: bounds the count matrix to SUB_BLOCK x block
-SUB_BLOCK = 2000
-
-
-def _best(names_a, names_b, sizes_a, sizes_b, counts, k: int, skip_diagonal_at: int | None = None) -> list[tuple]:
-    """Top-``k`` partners per row of ``counts``: Jaccard desc, shared desc, name asc."""
-    ia, ib = np.nonzero(counts)
-    if skip_diagonal_at is not None:
-        keep = ia + skip_diagonal_at != ib
-        ia, ib = ia[keep], ib[keep]
-    if len(ia) == 0:
-        return []
-    c = counts[ia, ib].astype(np.int64)
-    jac = c / (sizes_a[ia] + sizes_b[ib] - c)
-    order_b = np.argsort(np.argsort(np.array(names_b, dtype=object)))  # code point rank of b names
-    idx = np.lexsort((order_b[ib], -c, -jac, ia))
-    ia, ib, c, jac = ia[idx], ib[idx], c[idx], jac[idx]
-    first = np.r_[0, np.flatnonzero(np.diff(ia)) + 1]
-    rank = np.arange(len(ia)) - np.repeat(first, np.diff(np.r_[first, len(ia)]))
-    sel = rank < k
-    return [
-        (names_a[i], names_b[j], int(n), float(x))
-        for i, j, n, x in zip(ia[sel], ib[sel], c[sel], jac[sel])
-    ]
-
-
-def _shared_counts(lu, la, ru, ra, n_users: int, n_left: int, n_right: int) -> np.ndarray:
-    """Shared-user counts between left and right artists from (user, artist) pairs
-    sorted by user; users are taken in chunks to bound the pair arrays."""
-    counts = np.zeros((n_left, n_right), dtype=np.int32)
-    for start in range(0, n_users, _USER_CHUNK):
-        stop = start + _USER_CHUNK
-        l0, l1 = np.searchsorted(lu, [start, stop])
-        r0, r1 = np.searchsorted(ru, [start, stop])
-        cu, ca = lu[l0:l1], la[l0:l1]
-        du, da = ru[r0:r1], ra[r0:r1]
-        rstart = np.searchsorted(du, cu, side="left")
-        reps = np.searchsorted(du, cu, side="right") - rstart
-        total = int(reps.sum())
-        if total == 0:
-            continue
-        left_idx = np.repeat(ca, reps)
-        offs = np.repeat(rstart - np.r_[0, np.cumsum(reps)[:-1]], reps) + np.arange(total)
-        flat = np.bincount(left_idx * n_right + da[offs], minlength=counts.size)
-        counts += flat.reshape(counts.shape).astype(np.int32)
-    return counts
-
-
-def _block_pair(k: int, sub_block: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        left = pdf[pdf["side"] == "L"]
-        right = pdf[pdf["side"] == "R"]
-        same = right.empty
-        if same:
-            right = left
-        la, lnames = pd.factorize(left["a"], sort=False)
-        ra, rnames = pd.factorize(right["a"], sort=False)
-        lnames, rnames = list(lnames), list(rnames)
-        lsize = left.groupby("a")["la"].first().reindex(lnames).to_numpy(dtype=np.float64)
-        rsize = right.groupby("a")["la"].first().reindex(rnames).to_numpy(dtype=np.float64)
-        users = pd.Index(pd.unique(left["u"])).intersection(pd.Index(pd.unique(right["u"])))
-        out: list[tuple] = []
-        if len(users):
-            lu = users.get_indexer(left["u"])
-            ru = users.get_indexer(right["u"])
-            lmask, rmask = lu >= 0, ru >= 0
-            lu, la_, ru, ra_ = lu[lmask], la[lmask], ru[rmask], ra[rmask]
-            ro = np.argsort(ru, kind="stable")
-            ru, ra_ = ru[ro], ra_[ro]
-            for s0 in range(0, len(lnames), sub_block):
-                s1 = min(s0 + sub_block, len(lnames))
-                sel = (la_ >= s0) & (la_ < s1)
-                su, sa = lu[sel], la_[sel] - s0
-                so = np.argsort(su, kind="stable")
-                counts = _shared_counts(su[so], sa[so], ru, ra_, len(users), s1 - s0, len(rnames))
-                out += _best(lnames[s0:s1], rnames, lsize[s0:s1], rsize, counts, k, s0 if same else None)
-                if not same:
-                    out += _best(rnames, lnames[s0:s1], rsize, lsize[s0:s1], counts.T.copy(), k)
-        return pd.DataFrame(out, columns=["artista", "other", "shared", "jaccard"])
-
-    return run
-
-
-def jaccard_neighbours(
-    table: DataFrame, k: int = 10, min_block: int = 2000, max_blocks: int = 32, sub_block: int = SUB_BLOCK
-) -> DataFrame:
+# --- Jaccard neighbours -----------------------------------------------------------------------
+
+#: About how many of a user's artists stand in one list.
+LIST_SIZE = 256
+
+
+def _lists(edges: DataFrame, size: int) -> DataFrame:
+    """Each user's artists in lists of about ``size``: u, lists (of the user), list (its number), found."""
+    degrees = edges.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("lists"))
+    numbered = edges.join(degrees, "u").withColumn("list", F.pmod(F.xxhash64("idx"), F.col("lists")).cast("int"))
+    return numbered.groupBy("u", "lists", "list").agg(F.collect_list(F.struct("idx", "la")).alias("found"))
+
+
+def shared_listeners(edges: DataFrame, size: int = LIST_SIZE) -> DataFrame:
+    """How many users two artists share, for all that share any: x, y (x.idx < y.idx), shared.
+
+    Any two lists of a user meet under a key of their own, so a user with very many artists
+    is spread over the cluster. Tasks count their pairs before shuffling them.
+    """
+    lists = materialize(_lists(edges, size), "jaccard_neighbours", "lists")
+    to_last, from_first = F.sequence("list", F.col("lists") - 1), F.sequence(F.lit(0), "list")
+    lower = lists.select("u", F.col("list").alias("p"), F.explode(to_last).alias("q"), F.col("found").alias("xs"))
+    upper = lists.select("u", F.explode(from_first).alias("p"), F.col("list").alias("q"), F.col("found").alias("ys"))
+    met = lower.join(upper, ["u", "p", "q"]).select("p", "q", F.explode("xs").alias("x"), "ys")
+    pairs = met.select("p", "q", "x", F.explode("ys").alias("y"))
+    # Inside one list each pair comes up twice.
+    pairs = pairs.where((F.col("p") < F.col("q")) & (F.col("x.idx") != F.col("y.idx")) | (F.col("x.idx") < F.col("y.idx")))
+    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+    return ordered.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
+
+
+def jaccard_neighbours(table: DataFrame, k: int = 10, list_size: int = LIST_SIZE) -> DataFrame:
     """For each artist, the ``k`` artists whose listener sets overlap most.
 
-    Order: Jaccard descending, shared users descending, name ascending.
-    Artists are cut into at most ``max_blocks`` blocks (of at least
-    ``min_block`` artists), so each edge is copied to at most ``max_blocks``
-    block pairs; inside a pair, counting runs over sub-blocks of the left
-    side so the count matrix stays ``sub_block`` by block size.
+    Order: Jaccard descending, shared users descending, name ascending. Rows without a
+    user or artist don't count; an artist that shares no user has no rows.
     """
     edges = materialize(play_edges(table), "jaccard_neighbours", "edges")
     sizes = edges.groupBy("a").agg(F.count(F.lit(1)).alias("la"))
-    indexed = with_positions(sizes, [F.col("a").asc()], out="idx", start=0, sort_result=False)
-    n_artists = indexed.count()
-    block = max(min_block, -(-n_artists // max_blocks))
-    n_blocks = max(1, -(-n_artists // block))
-    blocks = indexed.select("a", "la", (F.col("idx") / F.lit(block)).cast("int").alias("b"))
-    tagged = edges.join(blocks, "a")
-    # every block meets every other block once: P <= Q, the lower block on side L
-    q = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("q")
-    spread = tagged.select("*", q).select(
-        "u",
-        "a",
-        "la",
-        F.least("b", "q").alias("P"),
-        F.greatest("b", "q").alias("Q"),
-        F.when(F.col("b") <= F.col("q"), "L").otherwise("R").alias("side"),
-    )
-    spread = spread.where(~((F.col("side") == "R") & (F.col("P") == F.col("Q"))))
-    candidates = spread.groupBy("P", "Q").applyInPandas(_block_pair(k, sub_block), _PAIR_SCHEMA)
-    w = Window.partitionBy("artista").orderBy(
-        F.col("jaccard").desc(), F.col("shared").desc(), F.col("other").asc()
-    )
-    # each artist has at most k candidates per block: a bounded window group
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("artista", F.col("rank").cast("int"), "other", "shared", "jaccard")
-
+    # Numbers in the order of the names stand for them while pairs are counted.
+    artists = materialize(with_positions(sizes, [F.col("a").asc()], out="idx", sort_result=False), "jaccard_neighbours", "artists")
+    pairs = shared_listeners(edges.join(artists, "a").select("u", "idx", "la"), list_size)
+    jaccard = F.col("shared") / (F.col("x.la") + F.col("y.la") - F.col("shared"))
+    ways = F.array(F.struct(F.col("x.idx").alias("a"), F.col("y.idx").alias("b")), F.struct(F.col("y.idx").alias("a"), F.col("x.idx").alias("b")))
+    scored = pairs.select(F.inline(ways), "shared", jaccard.alias("jaccard"))
+    order = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.desc("shared"), "b")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    names = [artists.select(F.col("idx").alias(key), F.col("a").alias(name)) for key, name in (("a", "artista"), ("b", "other"))]
+    return best.join(names[0], "a").join(names[1], "b").select("artista", "rank", "other", "shared", "jaccard")

@@ -87,13 +87,13 @@ def test_sessions_small_buckets(spark):
     assert [r for r in daily if r[0] == "edge"][0][3] == 5
 
 
-def test_jaccard_many_blocks(spark, medium):
+def test_jaccard_many_lists(spark, medium):
     from changeflow.operators import graph
     from tests.conftest import rows_of
 
     music = spark.read.parquet(f"{medium}/music.parquet").select("usuario", "artista")
     one = rows_of(graph.jaccard_neighbours(music))
-    many = rows_of(graph.jaccard_neighbours(music, min_block=40, max_blocks=32, sub_block=17))
+    many = rows_of(graph.jaccard_neighbours(music, list_size=4))
     assert sorted(many) == sorted(one)
 
 
