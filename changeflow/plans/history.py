@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.operators import history as hist
 from changeflow.operators import live_views, repair
 from changeflow.operators.capture import decode_log
-from changeflow.plans.common import CHANGES_CTE, music_log, table
-from changeflow.schemas import MUSIC_TOPIC, ROW_FIELDS, VALUE_FIELDS
+from changeflow.plans.common import CHANGES_CTE, music_log, table, topic_stream
+from changeflow.schemas import ROW_FIELDS, VALUE_FIELDS
 from changeflow.session import job_paths, materialize, run_dir
-from changeflow.sources.log import publish_log, read_change_stream
+from changeflow.sources.log import publish_log
 from changeflow.sources.tables import VersionedTable
 from changeflow.streaming.views import many_keys_partitions, run_job
 
@@ -36,8 +36,7 @@ def table_state_as_of(spark: SparkSession, base: str, as_of: datetime = DEFAULT_
 
 
 def _changes(spark: SparkSession, base: str, options: Mapping[str, str] | None) -> DataFrame:
-    options = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
-    return hist.decoded_changes(read_change_stream(spark, base, MUSIC_TOPIC, options=options))
+    return hist.decoded_changes(topic_stream(spark, base, options=options))
 
 
 def log_table_merge_job(

@@ -19,7 +19,7 @@ from changeflow.functions.sketches import distinct_sketch
 from changeflow.operators import collection as coll
 from changeflow.operators import plays
 from changeflow.operators.sessions import sessions
-from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, sql_env, sql_int, sql_long, sql_str
+from changeflow.plans.common import MSG_CTE, PLAYS_CTE, music_log, sql_env, sql_int, sql_long, sql_str, topic_stream
 from changeflow.plans.play_views import PLAY_STATS_FINAL_SQL
 from changeflow.schemas import LOG_COLUMNS, MUSIC_TOPIC, VALUE_FIELDS
 from changeflow.session import job_paths, run_dir
@@ -44,17 +44,6 @@ SourceOptions = Mapping[str, str] | None
 PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
 
 
-def topic_stream(
-    spark: SparkSession, base: str, topic: str | None = MUSIC_TOPIC, options: SourceOptions = None
-) -> DataFrame:
-    """The landed topic as a stream: the folder is watched for log files.
-
-    ``options`` are those of the stream's source, such as the size of a batch.
-    """
-    opts = {"pathGlobFilter": "change_log*.parquet", **(options or {})}
-    return read_change_stream(spark, base, topic, options=opts)
-
-
 # --- the three play views -----------------------------------------------------------
 
 
