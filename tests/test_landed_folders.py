@@ -16,6 +16,7 @@ CHANGES = [(1, "c", 1, "u", "A", 5, "rock"), (2, "c", 2, "v", "B", 7, "pop"), (3
 ALL_VIEWS = {("genre", "rock", 1, None), ("genre", "pop", 2, None), ("user", "u", None, 11), ("user", "v", None, 7), ("artist", "A", 2, None), ("artist", "B", 1, None)}
 JOBS = [
     (streams.approx_distinct_users_stream, "genero users", {("rock", 1), ("pop", 2)}),
+    (streams.artist_ranking_complete, "position artista plays", {(1, "A", 2), (2, "B", 1)}),
 ]
 
 
