@@ -17,6 +17,7 @@ ALL_VIEWS = {("genre", "rock", 1, None), ("genre", "pop", 2, None), ("user", "u"
 JOBS = [
     (streams.approx_distinct_users_stream, "genero users", {("rock", 1), ("pop", 2)}),
     (streams.artist_ranking_complete, "position artista plays", {(1, "A", 2), (2, "B", 1)}),
+    (streams.change_stream_scan, "partition offset", {(0, 0), (0, 1), (0, 2)}),
 ]
 
 
