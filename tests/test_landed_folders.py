@@ -18,6 +18,7 @@ JOBS = [
     (streams.approx_distinct_users_stream, "genero users", {("rock", 1), ("pop", 2)}),
     (streams.artist_ranking_complete, "position artista plays", {(1, "A", 2), (2, "B", 1)}),
     (streams.change_stream_scan, "partition offset", {(0, 0), (0, 1), (0, 2)}),
+    (streams.artist_ranking_history, "epoch position artista plays", {(0, 1, "A", 2), (0, 2, "B", 1)}),
 ]
 
 
