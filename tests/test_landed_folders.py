@@ -21,6 +21,7 @@ JOBS = [
     (streams.artist_ranking_history, "epoch position artista plays", {(0, 1, "A", 2), (0, 2, "B", 1)}),
     (streams.collection_append, "query epoch", {("genre_counts", 0), ("user_durations", 0), ("artist_ranking", 0)}),
     (streams.genre_counts_complete, "genero plays", {("rock", 1), ("pop", 2)}),
+    (streams.genre_counts_updates, "epoch genero plays", {(0, "rock", 1), (0, "pop", 2)}),
 ]
 
 
