@@ -22,6 +22,7 @@ JOBS = [
     (streams.collection_append, "query epoch", {("genre_counts", 0), ("user_durations", 0), ("artist_ranking", 0)}),
     (streams.genre_counts_complete, "genero plays", {("rock", 1), ("pop", 2)}),
     (streams.genre_counts_updates, "epoch genero plays", {(0, "rock", 1), (0, "pop", 2)}),
+    (streams.hourly_genre_plays_stream, "genero plays", {("rock", 1), ("pop", 2)}),
 ]
 
 
