@@ -13,36 +13,53 @@ import time
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_SHARE = ("genero", "artista", "usuario", "duracao", "known")
-_STATE = "lsn long, offset long, present boolean, genero string, artista string, usuario string, duracao long, known long"
+_SHARE = ["genero", "artista", "usuario", "duracao", "known"]
+_STATE = "versions binary"
 _DIFFERENCE = "genero string, artista string, usuario string, duracao long, known long, plays long"
 
+#: Rows with neighbouring ids share one entry of the state, so that a task handles them at once.
+IDS_PER_ENTRY = 1024
 
-def _newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keeps a row's newest version; yields the share that it loses and the one that it gains."""
-    old = tuple(state.get) if state.exists else None
-    new = old
+
+def _packed(versions: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(versions, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _newest(_key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keeps each row's newest version; yields the shares that rows lose and those that they gain."""
+    old = pa.ipc.open_stream(state.get[0]).read_pandas() if state.exists else None
+    new = None if old is None else old.assign(arrived=False)
     for batch in batches:
-        for version in batch.itertuples(index=False, name=None):
-            if new is None or version[:2] > new[:2]:
-                new = version
-    if new is old:
+        given = batch.drop(columns="entry").assign(arrived=True)
+        # Of equal places in the log the first stays.
+        known = given if new is None else pd.concat([new, given], ignore_index=True)
+        new = known.sort_values(["lsn", "offset"], ascending=False, kind="stable").drop_duplicates("id")
+    if new is None or not new["arrived"].any():
         return
-    lsn, offset, present, genre, artist, user, duration, known = new
-    state.update((int(lsn), int(offset), bool(present), genre, artist, user, int(duration), int(known)))
-    shares = [(*version[3:6], sign * version[6], sign * version[7], sign) for version, sign in ((old, -1), (new, 1)) if version and version[2]]
-    if shares:
-        yield pd.DataFrame(shares, columns=[*_SHARE, "plays"])
+    gained = new[new["arrived"]]
+    state.update((_packed(new.drop(columns="arrived")),))
+    shares = [gained[gained["present"]][_SHARE].assign(plays=1)]
+    if old is not None:
+        lost = old[old["present"] & old["id"].isin(gained["id"])][_SHARE].assign(plays=-1)
+        lost[["duracao", "known"]] *= -1
+        shares.append(lost)
+    yield from (share for share in shares if len(share))
 
 
 def row_differences(changes: DataFrame) -> DataFrame:
     """From a stream of decoded changes, what each row takes from and brings to its groups."""
     versions = changes.where("id is not null").select(
-        "id",
+        F.floor(F.col("id") / IDS_PER_ENTRY).alias("entry"),
+        F.col("id").cast("long").alias("id"),
         F.coalesce("lsn", F.lit(-1)).cast("long").alias("lsn"),
         F.col("offset").cast("long").alias("offset"),
         (F.col("op") != "d").alias("present"),
@@ -52,12 +69,7 @@ def row_differences(changes: DataFrame) -> DataFrame:
         F.coalesce("duracao", F.lit(0)).cast("long").alias("duracao"),
         F.col("duracao").isNotNull().cast("long").alias("known"),
     )
-    named = versions.select("id", F.struct(*versions.columns[1:]).alias("version")).select("id", "version.*")
-
-    def newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        return _newest(key, (batch.drop(columns="id") for batch in batches), state)
-
-    return named.groupBy("id").applyInPandasWithState(newest, _DIFFERENCE, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return versions.groupBy("entry").applyInPandasWithState(_newest, _DIFFERENCE, _STATE, "update", GroupStateTimeout.NoTimeout)
 
 
 def append_differences(differences: DataFrame, epoch: int, target: str) -> None:
