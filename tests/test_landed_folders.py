@@ -24,6 +24,7 @@ JOBS = [
     (streams.genre_counts_updates, "epoch genero plays", {(0, "rock", 1), (0, "pop", 2)}),
     (streams.hourly_genre_plays_stream, "genero plays", {("rock", 1), ("pop", 2)}),
     (history.live_table_views_job, "view group_value plays", {("genre", "pop", 2), ("artist", "A", 1), ("artist", "B", 1), ("user", "u", None), ("user", "v", None)}),
+    (streams.log_decode_landing_job, "offset op after_id", {(0, "c", 1), (1, "c", 2), (2, "u", 1)}),
 ]
 
 
