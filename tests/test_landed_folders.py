@@ -26,6 +26,7 @@ JOBS = [
     (history.live_table_views_job, "view group_value plays", {("genre", "pop", 2), ("artist", "A", 1), ("artist", "B", 1), ("user", "u", None), ("user", "v", None)}),
     (streams.log_decode_landing_job, "offset op after_id", {(0, "c", 1), (1, "c", 2), (2, "u", 1)}),
     (streams.listening_sessions, "usuario plays total_duration", {("u", 1, 5), ("v", 1, 7)}),
+    (streams.multi_view_fanout, "view group_value plays total_duration", ALL_VIEWS),
 ]
 
 
