@@ -27,6 +27,7 @@ JOBS = [
     (streams.log_decode_landing_job, "offset op after_id", {(0, "c", 1), (1, "c", 2), (2, "u", 1)}),
     (streams.listening_sessions, "usuario plays total_duration", {("u", 1, 5), ("v", 1, 7)}),
     (streams.multi_view_fanout, "view group_value plays total_duration", ALL_VIEWS),
+    (history.log_table_merge_job, "id genero duracao", {(1, "pop", 6), (2, "pop", 7)}),
 ]
 
 
