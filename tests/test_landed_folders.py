@@ -28,6 +28,7 @@ JOBS = [
     (streams.listening_sessions, "usuario plays total_duration", {("u", 1, 5), ("v", 1, 7)}),
     (streams.multi_view_fanout, "view group_value plays total_duration", ALL_VIEWS),
     (history.log_table_merge_job, "id genero duracao", {(1, "pop", 6), (2, "pop", 7)}),
+    (streams.play_stats_collection_job, "genero usuario artista plays total_duration", {("rock", None, None, 1, None), ("pop", None, None, 2, None), (None, "u", None, None, 11), (None, "v", None, None, 7), (None, None, "A", 2, None), (None, None, "B", 1, None)}),
 ]
 
 
