@@ -31,6 +31,7 @@ JOBS = [
     (streams.play_stats_collection_job, "genero usuario artista plays total_duration", {("rock", None, None, 1, None), ("pop", None, None, 2, None), (None, "u", None, None, 11), (None, "v", None, None, 7), (None, None, "A", 2, None), (None, None, "B", 1, None)}),
     (streams.play_stats_console_job, "view group_value plays total_duration", ALL_VIEWS),
     (streams.replay_rebuild, "view group_value plays total_duration", ALL_VIEWS),
+    (streams.user_durations_complete, "usuario total_duration", {("u", 11), ("v", 7)}),
 ]
 
 
