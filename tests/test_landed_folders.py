@@ -32,6 +32,7 @@ JOBS = [
     (streams.play_stats_console_job, "view group_value plays total_duration", ALL_VIEWS),
     (streams.replay_rebuild, "view group_value plays total_duration", ALL_VIEWS),
     (streams.user_durations_complete, "usuario total_duration", {("u", 11), ("v", 7)}),
+    (streams.stream_dedup_messages, "partition offset", {(0, 0), (0, 1), (0, 2)}),
 ]
 
 
