@@ -33,6 +33,7 @@ JOBS = [
     (streams.replay_rebuild, "view group_value plays total_duration", ALL_VIEWS),
     (streams.user_durations_complete, "usuario total_duration", {("u", 11), ("v", 7)}),
     (streams.stream_dedup_messages, "partition offset", {(0, 0), (0, 1), (0, 2)}),
+    (streams.user_durations_updates, "epoch usuario total_duration", {(0, "u", 11), (0, "v", 7)}),
 ]
 
 
