@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from changeflow.plans import audit as au
 from tests.conftest import assert_same_rows, rows_of, sql_rows
@@ -26,3 +27,12 @@ def test_matches_sql(spark, medium, plan, sql):
 
 def test_update_churn_order(spark, medium):
     assert rows_of(au.update_churn_per_row(spark, medium)) == sql_rows(medium, au.UPDATE_CHURN_PER_ROW_SQL)
+
+
+def test_quarantine_does_not_sort_whole_messages(spark, small, monkeypatch):
+    key, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a, **k: (seen.append(int(spark.conf.get(key))), write(*a, **k)))
+    au.malformed_message_quarantine(spark, small)
+    # A folder for each outcome stays open; with fewer, tasks sort their rows by outcome.
+    assert seen == [2] and spark.conf.get(key) == before
