@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from changeflow.operators.audit import op_kinds
 from changeflow.plans import audit as au
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 
@@ -36,3 +37,13 @@ def test_quarantine_does_not_sort_whole_messages(spark, small, monkeypatch):
     au.malformed_message_quarantine(spark, small)
     # A folder for each outcome stays open; with fewer, tasks sort their rows by outcome.
     assert seen == [2] and spark.conf.get(key) == before
+
+
+def test_op_is_read_without_the_rest_of_the_message(spark):
+    # made-up values; a field that comes twice in the row image says nothing about the op
+    values = {
+        "u": '{"payload":{"op":"u","after":{"id":1,"id":1}}}', "d": '{"payload":"x","op":"d"}',
+        "none": '{"op":"c","payload":{"a":1', "c": ' {"op":"c"}',
+    }
+    log = spark.createDataFrame([(kind, b"k", text.encode()) for kind, text in values.items()], "topic string, key binary, value binary")
+    assert {(r.topic, r.kind, r.records, r["keys"]) for r in op_kinds(log).collect()} == {(kind, kind, 1, 1) for kind in values}
