@@ -137,7 +137,8 @@ def _lists(edges: DataFrame, size: int) -> DataFrame:
 
 
 def shared_listeners(edges: DataFrame, size: int = LIST_SIZE) -> DataFrame:
-    """How many users two artists share, for all that share any: x, y (x.idx < y.idx), shared.
+    """How many users two artists share, for all that share any: x, y (their idx, x < y), shared
+    and listeners (the sum of both artists' la). An idx is below 2**31.
 
     Any two lists of a user meet under a key of their own, so a user with very many artists
     is spread over the cluster. Tasks count their pairs before shuffling them.
@@ -148,10 +149,16 @@ def shared_listeners(edges: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     upper = lists.select("u", F.explode(from_first).alias("p"), F.col("list").alias("q"), F.col("found").alias("ys"))
     met = lower.join(upper, ["u", "p", "q"]).select("p", "q", F.explode("xs").alias("x"), "ys")
     pairs = met.select("p", "q", "x", F.explode("ys").alias("y"))
+    x, y = F.col("x.idx"), F.col("y.idx")
     # Inside one list each pair comes up twice.
-    pairs = pairs.where((F.col("p") < F.col("q")) & (F.col("x.idx") != F.col("y.idx")) | (F.col("x.idx") < F.col("y.idx")))
-    ordered = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
-    return ordered.groupBy("x", "y").agg(F.count(F.lit(1)).alias("shared"))
+    pairs = pairs.where((F.col("p") < F.col("q")) & (x != y) | (x < y))
+    # Both numbers in one long: tasks add up pairs much faster by one plain number than by two rows.
+    pair = F.shiftleft(F.least(x, y), 32).bitwiseOR(F.greatest(x, y))
+    counted = pairs.select(pair.alias("pair"), (F.col("x.la") + F.col("y.la")).alias("listeners"))
+    counted = counted.groupBy("pair").agg(F.count(F.lit(1)).alias("shared"), F.max("listeners").alias("listeners"))
+    return counted.select(
+        F.shiftright("pair", 32).alias("x"), F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).alias("y"), "shared", "listeners"
+    )
 
 
 def jaccard_neighbours(table: DataFrame, k: int = 10, list_size: int = LIST_SIZE) -> DataFrame:
@@ -165,8 +172,8 @@ def jaccard_neighbours(table: DataFrame, k: int = 10, list_size: int = LIST_SIZE
     # Numbers in the order of the names stand for them while pairs are counted.
     artists = materialize(with_positions(sizes, [F.col("a").asc()], out="idx", sort_result=False), "jaccard_neighbours", "artists")
     pairs = shared_listeners(edges.join(artists, "a").select("u", "idx", "la"), list_size)
-    jaccard = F.col("shared") / (F.col("x.la") + F.col("y.la") - F.col("shared"))
-    ways = F.array(F.struct(F.col("x.idx").alias("a"), F.col("y.idx").alias("b")), F.struct(F.col("y.idx").alias("a"), F.col("x.idx").alias("b")))
+    jaccard = F.col("shared") / (F.col("listeners") - F.col("shared"))
+    ways = F.array(F.struct(F.col("x").alias("a"), F.col("y").alias("b")), F.struct(F.col("y").alias("a"), F.col("x").alias("b")))
     scored = pairs.select(F.inline(ways), "shared", jaccard.alias("jaccard"))
     order = Window.partitionBy("a").orderBy(F.desc("jaccard"), F.desc("shared"), "b")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -113,3 +113,12 @@ def test_components_follow_a_long_path(spark):
     rows = [*links, (None, "alone"), ("single", None)]
     found = graph.components(spark.createDataFrame(rows, "usuario string, artista string")).collect()
     assert {(r.component, r.component_size) for r in found} == {("a:a000", 261), ("a:alone", 1), ("u:single", 1)}
+
+
+def test_pairs_are_counted_by_plain_numbers(spark):
+    from changeflow.operators import graph
+
+    # made-up artists 1 to 3 with 2, 3 and 1 listeners
+    edges = spark.createDataFrame([("u", 1, 2), ("u", 2, 3), ("v", 1, 2), ("v", 2, 3), ("w", 2, 3), ("v", 3, 1)], "u string, idx long, la long")
+    pairs = graph.shared_listeners(edges).select("x", "y", "shared", "listeners")
+    assert {tuple(r) for r in pairs.collect()} == {(1, 2, 2, 5), (1, 3, 1, 3), (2, 3, 1, 4)}
