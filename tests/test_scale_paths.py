@@ -122,3 +122,13 @@ def test_pairs_are_counted_by_plain_numbers(spark):
     edges = spark.createDataFrame([("u", 1, 2), ("u", 2, 3), ("v", 1, 2), ("v", 2, 3), ("w", 2, 3), ("v", 3, 1)], "u string, idx long, la long")
     pairs = graph.shared_listeners(edges).select("x", "y", "shared", "listeners")
     assert {tuple(r) for r in pairs.collect()} == {(1, 2, 2, 5), (1, 3, 1, 3), (2, 3, 1, 4)}
+
+
+def test_recommendations_send_no_user_table_to_every_executor(spark, capsys):
+    from changeflow.operators.learning import recommend_artists
+
+    # made-up plays
+    plays = spark.createDataFrame([(f"u{i % 7}", f"a{i % 11}") for i in range(40)], "usuario string, artista string")
+    recommend_artists(plays).explain()
+    sent = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert all("_pid" in line for line in sent)
