similar_artists: count pairs in tasks of limited size

Symptom: similar_artists spilled to disk while it counted the listeners that two artists share.
Evidence: On 622,725 plays, 8 tasks made 68.4 million partial counts; they spilled 1173 MB, and one task held 789 MB. Their number followed from the bytes of the artist lists, which are tiny beside the pairs made from them.
Fix: The number of tasks now follows from the number of pairs. Users with many artists have their lists cut alike and meet in the same tasks, where most of their pairs are equal and add up before the shuffle.
Effect: at 1 GB of input CPU 2060 -> 1240 s, shuffle 4.53 -> 3.07 GB, spill 8.41 -> 0.00 GB, read 0.25 -> 0.31 GB, longest task 110 -> 16 s, peak JVM execution memory of a task 1545 -> 537 MB; at 6 GB of input CPU 7906 -> 4778 s, shuffle 14.46 -> 19.01 GB, spill 49.87 -> 3.92 GB, read 1.55 -> 1.92 GB, longest task 333 -> 15 s, peak JVM execution memory of a task 2257 -> 1393 MB; with hot keys, at 1 GB of input CPU 1726 -> 1374 s, shuffle 4.03 -> 2.56 GB, spill 6.55 -> 0.00 GB, read 0.23 -> 0.28 GB, longest task 87 -> 23 s, peak JVM execution memory of a task 1444 -> 537 MB.

@@ -7,8 +7,8 @@ with thousands of artists never falls to one task:
 * components: min-label propagation alternating between the two sides;
 * PageRank over the co-listening graph: the weights w(a, b) = shared users
   factor through the edges, so each step is two aggregations over edges;
-* Jaccard neighbours: a user's artists are cut into lists of limited size, and
-  each two lists meet in a task of their own, which counts its pairs at once.
+* Jaccard neighbours: a user's artists are cut into lists of limited size, and each
+  two lists meet in a task, which counts its pairs for many users before the shuffle.
 
 Iterations write their small state (one row per node) to the shared folder,
 which keeps lineage short and lets a lost executor recompute one step only.
@@ -16,6 +16,8 @@ which keeps lineage short and lets a lost executor recompute one step only.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,13 +129,30 @@ def pagerank(
 
 #: About how many of a user's artists stand in one list.
 LIST_SIZE = 256
+#: The most lists that a user's artists are cut into; beyond that the lists get longer.
+MOST_LISTS = 64
+#: About how many pairs a task counts, each once for every user who shares it.
+TASK_PAIRS = 2_000_000
+
 
+def _lists(edges: DataFrame, size: int) -> tuple[DataFrame, int]:
+    """Each user's artists in lists: u, list (its number), group (of users), found; and how many
+    tasks it takes to count their pairs.
 
-def _lists(edges: DataFrame, size: int) -> DataFrame:
-    """Each user's artists in lists of about ``size``: u, lists (of the user), list (its number), found."""
-    degrees = edges.groupBy("u").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("lists"))
-    numbered = edges.join(degrees, "u").withColumn("list", F.pmod(F.xxhash64("idx"), F.col("lists")).cast("int"))
-    return numbered.groupBy("u", "lists", "list").agg(F.collect_list(F.struct("idx", "la")).alias("found"))
+    A user with up to ``size`` artists has one list and is a group of their own. All others have
+    equally many lists, and an artist is in the list of the same number for each of them.
+    """
+    degrees = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    total = degrees.agg(F.sum(F.col("n") * F.col("n") / 2).alias("pairs"), F.max("n").alias("most")).first()
+    # Lists are small beside the pairs that they make, so their bytes don't tell how many tasks it takes.
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, math.ceil((total.pairs or 0) / TASK_PAIRS))
+    most = min(MOST_LISTS, math.ceil((total.most or 1) / size))
+    groups = math.ceil(tasks / (most * (most + 1) / 2))
+    many, user = F.col("n") > size, F.xxhash64("u")
+    number = F.when(many, F.pmod(F.xxhash64("idx"), F.lit(most))).otherwise(0).alias("list")
+    group = F.when(many, F.pmod(user, F.lit(groups))).otherwise(user).alias("group")
+    numbered = edges.join(degrees, "u").select("u", number, group, F.struct("idx", "la").alias("artist"))
+    return numbered.groupBy("u", "list", "group").agg(F.collect_list("artist").alias("found")), tasks
 
 
 def shared_listeners(edges: DataFrame, size: int = LIST_SIZE) -> DataFrame:
@@ -141,13 +160,15 @@ def shared_listeners(edges: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     and listeners (the sum of both artists' la). An idx is below 2**31.
 
     Any two lists of a user meet under a key of their own, so a user with very many artists
-    is spread over the cluster. Tasks count their pairs before shuffling them.
+    is spread over the cluster. Tasks count their pairs before shuffling them. The same two lists
+    of users with many artists meet in the same task, since they share most of their pairs.
     """
-    lists = materialize(_lists(edges, size), "jaccard_neighbours", "lists")
-    to_last, from_first = F.sequence("list", F.col("lists") - 1), F.sequence(F.lit(0), "list")
-    lower = lists.select("u", F.col("list").alias("p"), F.explode(to_last).alias("q"), F.col("found").alias("xs"))
-    upper = lists.select("u", F.explode(from_first).alias("p"), F.col("list").alias("q"), F.col("found").alias("ys"))
-    met = lower.join(upper, ["u", "p", "q"]).select("p", "q", F.explode("xs").alias("x"), "ys")
+    lists, tasks = _lists(edges, size)
+    lists = materialize(lists, "jaccard_neighbours", "lists")
+    lower = lists.select("u", "group", F.col("list").alias("p"), F.col("found").alias("xs"))
+    upper = lists.select("u", "group", F.col("list").alias("q"), F.col("found").alias("ys"))
+    met = lower.join(upper, ["u", "group"]).where("p <= q").select("group", "p", "q", "xs", "ys")
+    met = met.repartition(tasks, "group", "p", "q").select("p", "q", F.explode("xs").alias("x"), "ys")
     pairs = met.select("p", "q", "x", F.explode("ys").alias("y"))
     x, y = F.col("x.idx"), F.col("y.idx")
     # Inside one list each pair comes up twice.

@@ -124,6 +124,35 @@ def test_pairs_are_counted_by_plain_numbers(spark):
     assert {tuple(r) for r in pairs.collect()} == {(1, 2, 2, 5), (1, 3, 1, 3), (2, 3, 1, 4)}
 
 
+def test_tasks_follow_from_the_pairs_and_busy_users_share_them(spark, monkeypatch):
+    from changeflow.operators import graph
+
+    monkeypatch.setattr(graph, "TASK_PAIRS", 50)
+    # made-up edges: three users with 40 artists each, and one with 2
+    edges = spark.createDataFrame([(u, i, 3) for u in "abc" for i in range(40)] + [("d", 1, 3), ("d", 2, 3)], "u string, idx long, la long")
+    lists, tasks = graph._lists(edges, 10)
+    assert tasks >= 3 * 40 * 40 / 2 / 50
+    numbers = {}
+    for row in lists.where("u <> 'd'").collect():
+        for artist in row.found:
+            numbers.setdefault(artist.idx, set()).add(row.list)
+    assert len(numbers) == 40 and all(len(found) == 1 for found in numbers.values())
+    pairs = {(r.x, r.y): (r.shared, r.listeners) for r in graph.shared_listeners(edges, 10).collect()}
+    assert pairs == {(x, y): (4 if (x, y) == (1, 2) else 3, 6) for y in range(40) for x in range(y)}
+
+
+def test_neighbours_pass_over_nulls_repeats_and_empty_tables(spark):
+    from changeflow.operators import graph
+
+    # made-up plays
+    rows = [("u", "a"), ("u", "a"), ("u", ""), ("v", "a"), ("v", ""), ("v", "b"), (None, "a"), (None, "b"), ("w", None), ("x", "c")]
+    table = spark.createDataFrame(rows, "usuario string, artista string")
+    expected = {("", 1, "a", 2, 1.0), ("", 2, "b", 1, 0.5), ("a", 1, "", 2, 1.0), ("a", 2, "b", 1, 0.5), ("b", 1, "", 1, 0.5), ("b", 2, "a", 1, 0.5)}
+    assert {tuple(r) for r in graph.jaccard_neighbours(table).collect()} == expected
+    assert {tuple(r) for r in graph.jaccard_neighbours(table, list_size=1).collect()} == expected
+    assert graph.jaccard_neighbours(table.limit(0)).count() == 0
+
+
 def test_recommendations_send_no_user_table_to_every_executor(spark, capsys):
     from changeflow.operators.learning import recommend_artists
 
