stream_restart_resume: decode each increment once for all views

Symptom: The three play views each read the landed messages and parsed the same JSON, in both runs around the restart.
Evidence: Over 957,741 records, the job took 836 CPU seconds per GB of input; its longest stages were three that each parsed the same 646,293 messages.
Fix: A stream with a checkpoint of its own decodes new messages once into the four columns that the views use. The views read those rows and keep their own checkpoints, as before.
Effect: at 1 GB of input CPU 1514 -> 911 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 3.79 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7294 -> 3135 s, shuffle 0.40 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 54.41 -> 22.87 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 1562 -> 844 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 3.79 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -24,7 +24,7 @@ from changeflow.plans.play_views import PLAY_STATS_FINAL_SQL
 from changeflow.schemas import LOG_COLUMNS, MUSIC_TOPIC, VALUE_FIELDS
 from changeflow.session import job_paths, run_dir
 from changeflow.sources.collection import CollectionStore
-from changeflow.sources.log import read_change_stream
+from changeflow.sources.log import rate_limited, read_change_stream
 from changeflow.sources.tables import VersionedTable, upsert_rows
 from changeflow.streaming.views import (
     View,
@@ -50,10 +50,10 @@ PLAY_FIELDS = ("usuario", "artista", "duracao", "genero")
 def play_views(stream: DataFrame, modes=("complete", "complete", "complete"), decoded: bool = False) -> list[View]:
     """The live job's three views over one stream of change records.
 
-    ``decoded=True`` takes a stream of the typed change table written by
-    ``log_decode_landing_job`` (its after-image columns follow the same
-    decode rules), so a large log is parsed once for all views instead of
-    once per view.
+    ``decoded=True`` takes a stream of decoded rows, such as the typed change
+    table written by ``log_decode_landing_job`` (its after-image columns follow
+    the same decode rules), so a large log is parsed once for all views instead
+    of once per view.
     """
     spark = stream.sparkSession
     rows = stream.select(*PLAY_FIELDS) if decoded else env.play_rows(stream, PLAY_FIELDS)
@@ -140,11 +140,17 @@ def play_stats_console_job(
 
 
 def run_collection_views(
-    spark: SparkSession, stream: DataFrame, store: CollectionStore, checkpoints: str, names=None, finite: bool = True
+    spark: SparkSession,
+    stream: DataFrame,
+    store: CollectionStore,
+    checkpoints: str,
+    names=None,
+    finite: bool = True,
+    decoded: bool = False,
 ):
     """Genre and user views in update mode, the artist ranking in complete mode,
     each appended to the collection after every batch."""
-    views = play_views(stream, ("update", "update", "complete"))
+    views = play_views(stream, ("update", "update", "complete"), decoded)
     chosen = [v for v in views if names is None or v.name in names]
     for view in chosen:
         # Within a stream this is the batch's time, which the checkpoint keeps: a retried batch has the same ids.
@@ -557,7 +563,8 @@ def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
 
     The topic lands as two increments, split at the middle of its time range. The
     views run over the first, stop, and start again from their checkpoints after the
-    second has landed. Returns the totals in the last document of every group.
+    second has landed. Each increment is decoded once for all three. Returns the totals
+    in the last document of every group.
     """
     work = run_dir(spark, "stream_restart_resume")
     landing = f"{work}/topic"
@@ -567,10 +574,17 @@ def stream_restart_resume(spark: SparkSession, base: str) -> DataFrame:
     store = CollectionStore(f"{work}/collection")
     checkpoints = f"{work}/checkpoints"
 
+    def run_landed() -> None:
+        records = read_change_stream(spark, landing, options={"recursiveFileLookup": "true"})
+        rows = env.play_rows(records, PLAY_FIELDS)
+        land_stream(rows, f"{work}/plays", f"{work}/plays.checkpoint")
+        decoded = spark.readStream.schema(rows.schema).options(**rate_limited("parquet", None)).parquet(f"{work}/plays")
+        run_collection_views(spark, decoded, store, checkpoints, decoded=True)
+
     _stage(log, f"{landing}/part=0", True, cut)
-    run_collection_views(spark, read_change_stream(spark, landing, options={"recursiveFileLookup": "true"}), store, checkpoints)
+    run_landed()
     _stage(log, f"{landing}/part=1", False, cut)
-    run_collection_views(spark, read_change_stream(spark, landing, options={"recursiveFileLookup": "true"}), store, checkpoints)
+    run_landed()
 
     docs = coll.typed_documents(store.read(spark))
     tag = {"genre_counts": "genre", "user_durations": "user", "artist_ranking": "artist"}

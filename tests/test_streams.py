@@ -9,10 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.functions import envelope as env
 from changeflow.operators import collection as coll
+from changeflow.operators import plays
 from changeflow.plans import capture, history, play_views, streams
+from changeflow.plans.common import music_log
 from changeflow.sources.collection import CollectionStore
-from changeflow.sources.log import read_change_stream
+from changeflow.sources.log import read_change_log, read_change_stream
 from changeflow.sources.tables import VersionedTable, upsert_rows
 from tests.conftest import assert_same_rows, rows_of, sql_rows
 from tests.golden import ARTIST_COMPLETE, GENRE_UPDATES, USER_UPDATES, write_golden_log
@@ -195,3 +198,23 @@ def test_stopped_job_goes_on_where_it_was(spark, small, job):
         pq.write_table(part, f"{folder}/{name}.parquet")
         result = job(spark, folder, f"{target}/table")
     assert_same_rows(rows_of(result), rows_of(job(spark, small)))
+
+
+def test_restarted_views_share_one_decoding(spark, golden, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-")
+    log = read_change_log(spark, golden, options={"recursiveFileLookup": "true"})
+    spaced = log.withColumn("timestamp", F.timestamp_seconds(F.col("offset") * 60))
+    spaced.unionByName(spaced).write.parquet(f"{base}/change_log.parquet")
+    seen, run = [], streams.run_collection_views
+
+    def watched(spark, stream, *args, **kwargs):
+        seen.append(stream.columns)
+        return run(spark, stream, *args, **kwargs)
+
+    monkeypatch.setattr(streams, "run_collection_views", watched)
+    got = streams.stream_restart_resume(spark, base)
+    # Both times the views get rows without a message that each of them would parse again.
+    assert seen == [list(streams.PLAY_FIELDS)] * 2
+    # Nothing is lost or counted twice over the restart: repeated records, messages without a row and null groups included.
+    whole = plays.three_views(env.play_rows(music_log(spark, base), streams.PLAY_FIELDS))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, whole.collect()), key=str)
